@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
@@ -34,6 +35,9 @@ class ForestParams:
     subsampling_rate: float = 1.0
     bootstrap: bool = True
     seed: int = 42
+    # Execution settings: they change how trees are grown, not the recipe.
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
 
 
 def require_features(df: DataFrame, features: Sequence[str]) -> None:
@@ -54,16 +58,29 @@ def build_pipeline(features: Sequence[str] = MODEL_FEATURES, label_col: str = "l
         labelCol="label_id", featuresCol="features", numTrees=params.num_trees,
         maxDepth=params.max_depth, maxBins=params.max_bins, impurity=params.impurity,
         featureSubsetStrategy=params.feature_subset, subsamplingRate=params.subsampling_rate,
-        bootstrap=params.bootstrap, seed=params.seed)
+        bootstrap=params.bootstrap, seed=params.seed, maxMemoryInMB=params.max_memory_mb,
+        cacheNodeIds=params.cache_node_ids)
     return Pipeline(stages=[indexer, assembler, scaler, forest])
 
 
 def train_classifier(df: DataFrame, features: Sequence[str] = MODEL_FEATURES,
                      label_col: str = "label", params: ForestParams = ForestParams()) -> PipelineModel:
-    """Fit the recipe; non-finite and NULL feature values count as 0."""
+    """Fit the recipe; non-finite and NULL feature values count as 0.
+
+    The cleaned rows are read by every stage's fit and by each level of the
+    forest, so they are persisted for the fit. An input with fewer partitions
+    than the cluster has cores is spread out first; a large input keeps its own.
+    """
     require_features(df, features)
     clean = prepare_features(df, features).select(label_col, *features)
-    return build_pipeline(features, label_col, params).fit(clean)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if clean.rdd.getNumPartitions() < cores:
+        clean = clean.repartition(cores)
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return build_pipeline(features, label_col, params).fit(clean)
+    finally:
+        clean.unpersist()
 
 
 def save_classifier(model: PipelineModel, path: str) -> None:
