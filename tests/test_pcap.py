@@ -3,8 +3,6 @@
 import ipaddress
 import struct
 
-import pytest
-from pyspark.sql import functions as F
 
 from flowguard.sources.pcap import capture_report, decode_pcap, read_packets
 

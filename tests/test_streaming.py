@@ -2,7 +2,6 @@
 replays, and equality with the batch computation over the same lines."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowguard.config import ALERT_COLUMNS, SUMMARY_COLUMNS, DetectionConfig
 from flowguard.operators.alerts import latest_alerts
