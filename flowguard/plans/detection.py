@@ -129,29 +129,24 @@ def late_flows(spark: SparkSession, base: str, lateness_s: float = 600.0) -> Dat
 def flow_feature_quality(spark: SparkSession, base: str) -> DataFrame:
     """NULL, NaN, infinite, negative and fractional counts per measurement column.
 
-    One pass computes all 76 x 7 aggregates; a stack then gives one row per column.
+    The 76 columns are unpivoted into (column_name, value) pairs and reduced by
+    one narrow aggregation, which stays inside generated code and is combined
+    map-side to 76 rows per task before the shuffle.
     """
     flows = table(spark, base, "flow_records").select(*MEASUREMENTS)
+    entries = ", ".join(f"'{name}', `{name}`" for name in MEASUREMENTS)
+    pairs = flows.selectExpr(f"stack({len(MEASUREMENTS)}, {entries}) as (column_name, v)")
+    v = F.col("v")
     inf = F.lit(float("inf"))
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(MEASUREMENTS):
-        c = F.col(name)
-        finite = c.isNotNull() & ~F.isnan(c) & (F.abs(c) != inf)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            F.count_if(F.isnan(c)).alias(f"a{i}"),
-            F.count_if(F.abs(c) == inf).alias(f"i{i}"),
-            F.count_if(finite & (c < 0)).alias(f"g{i}"),
-            F.count_if(finite & (c != F.floor(c))).alias(f"f{i}"),
-            F.max(F.when(finite, c)).alias(f"m{i}"),
-        ]
-    wide = flows.agg(*aggs)
-    entries = ", ".join(
-        f"'{name}', _rows, n{i}, a{i}, i{i}, g{i}, f{i}, m{i}" for i, name in enumerate(MEASUREMENTS)
-    )
-    return wide.selectExpr(
-        f"stack({len(MEASUREMENTS)}, {entries}) as "
-        "(column_name, rows, nulls, nans, infinities, negatives, fractional, max_value)"
+    finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != inf)
+    return pairs.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(v.isNull()).alias("nulls"),
+        F.count_if(F.isnan(v)).alias("nans"),
+        F.count_if(F.abs(v) == inf).alias("infinities"),
+        F.count_if(finite & (v < 0)).alias("negatives"),
+        F.count_if(finite & (v != F.floor(v))).alias("fractional"),
+        F.max(F.when(finite, v)).alias("max_value"),
     )
 
 

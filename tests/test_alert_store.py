@@ -1,6 +1,8 @@
 """Alert table: stamping, NOT NULL set-aside, idempotent replays, JDBC and lookups."""
 
+import contextlib
 import datetime as dt
+import io
 import uuid
 
 import pytest
@@ -102,3 +104,22 @@ def test_host_lookup_null_parameters(spark):
     assert ops.alerts_by_hosts(df, "10.9.0.1", "10.40.0.21").count() == 4
     assert ops.alerts_by_hosts(df, "10.9.0.1", None).count() == 0
     assert ops.alerts_by_hosts(df, None).count() == 0
+
+
+def test_range_lookup_prunes_date_partitions(spark, tmp_path):
+    from flowguard.sources.alerts import read_alerts_between
+
+    target = AlertTarget(path=str(tmp_path / "alerts"))
+    write_alerts(alert_rows(spark), target, 0)
+    later = alert_rows(spark).withColumns({
+        "window_start": F.col("window_start") + F.expr("INTERVAL 3 DAYS"),
+        "window_end": F.col("window_end") + F.expr("INTERVAL 3 DAYS")})
+    write_alerts(later, target, 1)
+    start = dt.datetime(2026, 3, 8, tzinfo=UTC)
+    df = read_alerts_between(spark, target, start, start + dt.timedelta(days=1))
+    assert df.count() == 3 and {r.batch_id for r in df.collect()} == {1}
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    pruning = [ln for ln in buf.getvalue().splitlines() if "PartitionFilters: [" in ln]
+    assert pruning and all("alert_date" in ln for ln in pruning)
