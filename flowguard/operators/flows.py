@@ -180,8 +180,10 @@ def _stats(prefix: str, value: Column, cond: Column | None = None) -> list[Colum
     ]
 
 
-def _aggregate(fp: DataFrame, s: FlowSettings, aggs: list[Column]) -> DataFrame:
+def _aggregate(fp: DataFrame, s: FlowSettings, aggs: list[Column], raw: bool = False) -> DataFrame:
     grouped = fp.groupBy(*_flow_group(s)).agg(*aggs)
+    if raw:
+        return grouped
     rest = [c for c in grouped.columns if c not in _flow_group(s)]
     return grouped.select(*_flow_key_out(s), *rest)
 
@@ -194,19 +196,22 @@ def assemble_flows(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame
     ])
 
 
-def flow_volume(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
-    """Packets and bytes per direction, rates per second and the down/up ratio."""
+# Each single-level feature group is (aggregates by name, output columns over
+# them), so that one aggregation can compute any combination of groups.
+Parts = tuple[dict[str, Column], list[Column]]
+
+
+def _volume_parts() -> Parts:
     fwd, bwd = F.col("fwd"), ~F.col("fwd")
     length = F.col("payload_len").cast("long")
-    flows = fp.groupBy(*_flow_group(s)).agg(
-        F.count_if(fwd).alias("_nf"), F.count_if(bwd).alias("_nb"),
-        F.sum(F.when(fwd, length).otherwise(0)).alias("_lf"),
-        F.sum(F.when(bwd, length).otherwise(0)).alias("_lb"),
-        (F.max("ts_us") - F.min("ts_us")).alias("_dur"),
-    )
+    aggs = {
+        "_nf": F.count_if(fwd), "_nb": F.count_if(bwd),
+        "_lf": F.sum(F.when(fwd, length).otherwise(0)),
+        "_lb": F.sum(F.when(bwd, length).otherwise(0)),
+        "_dur": F.max("ts_us") - F.min("ts_us"),
+    }
     secs = F.col("_dur") / F.lit(float(US))
-    return flows.select(
-        *_flow_key_out(s),
+    out = [
         F.col("_nf").cast("double").alias("tot_fwd_pkts"),
         F.col("_nb").cast("double").alias("tot_bwd_pkts"),
         F.col("_lf").cast("double").alias("totlen_fwd_pkts"),
@@ -216,40 +221,46 @@ def flow_volume(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
         _div(F.col("_nf"), secs).alias("fwd_pkts_s"),
         _div(F.col("_nb"), secs).alias("bwd_pkts_s"),
         _div(F.col("_nb"), F.col("_nf")).alias("down_up_ratio"),
-    )
+    ]
+    return aggs, out
 
 
-def flow_packet_lengths(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
-    """Payload length max, min, mean and deviation per direction and overall."""
+def _named(cols: list[tuple[str, Column]]) -> Parts:
+    return dict(cols), [F.col(name) for name, _ in cols]
+
+
+def _stat_parts(prefix: str, value: Column, cond: Column | None = None) -> list[tuple[str, Column]]:
+    v = F.when(cond, value) if cond is not None else value
+    return [(f"{prefix}_max", _z(F.max(v))), (f"{prefix}_min", _z(F.min(v))),
+            (f"{prefix}_mean", _z(F.avg(v))), (f"{prefix}_std", _z(F.stddev_pop(v)))]
+
+
+def _length_parts() -> Parts:
     length = F.col("payload_len").cast("double")
-    out = _aggregate(fp, s, [
-        *_stats("fwd_pkt_len", length, F.col("fwd")),
-        *_stats("bwd_pkt_len", length, ~F.col("fwd")),
-        *_stats("pkt_len", length),
-        _z(F.var_pop(length)).alias("pkt_len_var"),
+    aggs, out = _named([
+        *_stat_parts("fwd_pkt_len", length, F.col("fwd")),
+        *_stat_parts("bwd_pkt_len", length, ~F.col("fwd")),
+        *_stat_parts("pkt_len", length),
+        ("pkt_len_var", _z(F.var_pop(length))),
     ])
-    return out.withColumns({
-        "pkt_size_avg": F.col("pkt_len_mean"),
-        "fwd_seg_size_avg": F.col("fwd_pkt_len_mean"),
-        "bwd_seg_size_avg": F.col("bwd_pkt_len_mean"),
-    })
+    out += [F.col("pkt_len_mean").alias("pkt_size_avg"),
+            F.col("fwd_pkt_len_mean").alias("fwd_seg_size_avg"),
+            F.col("bwd_pkt_len_mean").alias("bwd_seg_size_avg")]
+    return aggs, out
 
 
-def _iat(prefix: str, gap: Column, total: bool) -> list[Column]:
-    cols = [
-        _z(F.avg(gap)).alias(f"{prefix}_mean"), _z(F.stddev_pop(gap)).alias(f"{prefix}_std"),
-        _z(F.max(gap)).alias(f"{prefix}_max"), _z(F.min(gap)).alias(f"{prefix}_min"),
-    ]
+def _iat(prefix: str, gap: Column, total: bool) -> list[tuple[str, Column]]:
+    cols = [(f"{prefix}_mean", _z(F.avg(gap))), (f"{prefix}_std", _z(F.stddev_pop(gap))),
+            (f"{prefix}_max", _z(F.max(gap))), (f"{prefix}_min", _z(F.min(gap)))]
     if total:
-        cols.insert(0, _z(F.sum(gap)).alias(f"{prefix}_tot"))
+        cols.insert(0, (f"{prefix}_tot", _z(F.sum(gap))))
     return cols
 
 
-def flow_inter_arrival(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
-    """Gaps between consecutive packets of the flow and of each direction."""
+def _iat_parts() -> Parts:
     gap = F.col("gap").cast("double")
     dgap = F.col("dir_gap").cast("double")
-    return _aggregate(fp, s, [
+    return _named([
         *_iat("flow_iat", gap, False),
         *_iat("fwd_iat", F.when(F.col("fwd"), dgap), True),
         *_iat("bwd_iat", F.when(~F.col("fwd"), dgap), True),
@@ -262,41 +273,93 @@ TCP_FLAG_BITS: tuple[tuple[str, int], ...] = (
 )
 
 
-def flow_tcp_flags(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
-    """Packets with each TCP flag set; PSH and URG also per direction."""
+def _flag_parts() -> Parts:
     flags = F.coalesce(F.col("tcp_flags"), F.lit(0))
 
     def has(bit: int) -> Column:
         return flags.bitwiseAND(F.lit(bit)) != 0
 
     fwd = F.col("fwd")
-    return _aggregate(fp, s, [
-        *[F.count_if(has(bit)).cast("double").alias(name) for name, bit in TCP_FLAG_BITS],
-        F.count_if(fwd & has(8)).cast("double").alias("fwd_psh_flags"),
-        F.count_if(~fwd & has(8)).cast("double").alias("bwd_psh_flags"),
-        F.count_if(fwd & has(32)).cast("double").alias("fwd_urg_flags"),
-        F.count_if(~fwd & has(32)).cast("double").alias("bwd_urg_flags"),
+    return _named([
+        *[(name, F.count_if(has(bit)).cast("double")) for name, bit in TCP_FLAG_BITS],
+        ("fwd_psh_flags", F.count_if(fwd & has(8)).cast("double")),
+        ("bwd_psh_flags", F.count_if(~fwd & has(8)).cast("double")),
+        ("fwd_urg_flags", F.count_if(fwd & has(32)).cast("double")),
+        ("bwd_urg_flags", F.count_if(~fwd & has(32)).cast("double")),
     ])
 
 
-def flow_headers(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
-    """Header bytes per direction, smallest forward header, forward data
-    packets and the first TCP window of each direction."""
+def _header_parts() -> Parts:
     fwd = F.col("fwd")
     hdr = F.col("header_len").cast("long")
     order = F.struct("ts_us", "packet_id")
     first_win = F.struct(order.alias("o"), F.col("tcp_window").alias("w"))
-    return _aggregate(fp, s, [
-        _z(F.sum(F.when(fwd, hdr))).alias("fwd_header_len"),
-        _z(F.sum(F.when(~fwd, hdr))).alias("bwd_header_len"),
-        _z(F.min(F.when(fwd, hdr))).alias("fwd_seg_size_min"),
-        F.count_if(fwd & (F.col("payload_len") > 0)).cast("double").alias("fwd_act_data_pkts"),
-        _z(F.min(F.when(fwd, first_win)).getField("w")).alias("init_fwd_win_byts"),
-        _z(F.min(F.when(~fwd, first_win)).getField("w")).alias("init_bwd_win_byts"),
+    return _named([
+        ("fwd_header_len", _z(F.sum(F.when(fwd, hdr)))),
+        ("bwd_header_len", _z(F.sum(F.when(~fwd, hdr)))),
+        ("fwd_seg_size_min", _z(F.min(F.when(fwd, hdr)))),
+        ("fwd_act_data_pkts", F.count_if(fwd & (F.col("payload_len") > 0)).cast("double")),
+        ("init_fwd_win_byts", _z(F.min(F.when(fwd, first_win)).getField("w"))),
+        ("init_bwd_win_byts", _z(F.min(F.when(~fwd, first_win)).getField("w"))),
     ])
 
 
-def flow_active_idle(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+def _subflow_parts(s: FlowSettings) -> Parts:
+    aggs, _ = _volume_parts()
+    aggs = {k: aggs[k] for k in ("_nf", "_nb", "_lf", "_lb")}
+    aggs["_subflows"] = F.count_if(F.col("gap") > F.lit(s.subflow_gap_us)) + 1
+    n = F.col("_subflows")
+    return aggs, [
+        _div(F.col("_nf"), n).alias("subflow_fwd_pkts"),
+        _div(F.col("_nb"), n).alias("subflow_bwd_pkts"),
+        _div(F.col("_lf"), n).alias("subflow_fwd_byts"),
+        _div(F.col("_lb"), n).alias("subflow_bwd_byts"),
+    ]
+
+
+def _aggregate_parts(fp: DataFrame, s: FlowSettings, *parts: Parts) -> DataFrame:
+    aggs: dict[str, Column] = {}
+    out: list[Column] = []
+    for a, o in parts:
+        aggs.update(a)
+        out += o
+    grouped = fp.groupBy(*_flow_group(s)).agg(*[c.alias(n) for n, c in aggs.items()])
+    return grouped.select(*_flow_key_out(s), *out)
+
+
+def flow_volume(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+    """Packets and bytes per direction, rates per second and the down/up ratio."""
+    return _aggregate_parts(fp, s, _volume_parts())
+
+
+def flow_packet_lengths(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+    """Payload length max, min, mean and deviation per direction and overall."""
+    return _aggregate_parts(fp, s, _length_parts())
+
+
+def flow_inter_arrival(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+    """Gaps between consecutive packets of the flow and of each direction."""
+    return _aggregate_parts(fp, s, _iat_parts())
+
+
+def flow_tcp_flags(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+    """Packets with each TCP flag set; PSH and URG also per direction."""
+    return _aggregate_parts(fp, s, _flag_parts())
+
+
+def flow_headers(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+    """Header bytes per direction, smallest forward header, forward data
+    packets and the first TCP window of each direction."""
+    return _aggregate_parts(fp, s, _header_parts())
+
+
+def flow_subflows(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+    """Packets and bytes per direction divided by 1 + gaps above the subflow gap."""
+    return _aggregate_parts(fp, s, _subflow_parts(s))
+
+
+def flow_active_idle(fp: DataFrame, s: FlowSettings = FlowSettings(), raw: bool = False
+                     ) -> DataFrame:
     """Active periods (runs between idle gaps, last minus first time) and idle
     periods (gaps above the active gap), each as max, min, mean and deviation.
 
@@ -309,10 +372,11 @@ def flow_active_idle(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFra
         (F.max("ts_us") - F.col("run_start")).cast("double").alias("_active"),
         F.max(idle_gap).cast("double").alias("_idle"),
     )
-    return _aggregate(runs, s, [*_stats("active", F.col("_active")), *_stats("idle", F.col("_idle"))])
+    return _aggregate(runs, s, [*_stats("active", F.col("_active")), *_stats("idle", F.col("_idle"))],
+                      raw)
 
 
-def flow_bulk(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+def flow_bulk(fp: DataFrame, s: FlowSettings = FlowSettings(), raw: bool = False) -> DataFrame:
     """Bytes and packets per bulk and bulk byte rate, per direction.
 
     A bulk is a run of at least ``bulk_min_packets`` consecutive payload
@@ -345,23 +409,33 @@ def flow_bulk(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
             _div(F.coalesce(byts, zero), F.coalesce(secs, F.lit(0.0))).alias(f"{prefix}_blk_rate_avg"),
         ]
 
-    return _aggregate(both, s, [*per(1, "fwd"), *per(0, "bwd")])
+    return _aggregate(both, s, [*per(1, "fwd"), *per(0, "bwd")], raw)
 
 
-def flow_subflows(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
-    """Packets and bytes per direction divided by 1 + gaps above the subflow gap."""
-    fwd = F.col("fwd")
-    length = F.col("payload_len").cast("long")
-    flows = fp.groupBy(*_flow_group(s)).agg(
-        (F.count_if(F.col("gap") > F.lit(s.subflow_gap_us)) + 1).alias("_n"),
-        F.count_if(fwd).alias("_nf"), F.count_if(~fwd).alias("_nb"),
-        F.sum(F.when(fwd, length).otherwise(0)).alias("_lf"),
-        F.sum(F.when(~fwd, length).otherwise(0)).alias("_lb"),
-    )
-    return flows.select(
-        *_flow_key_out(s),
-        _div(F.col("_nf"), F.col("_n")).alias("subflow_fwd_pkts"),
-        _div(F.col("_nb"), F.col("_n")).alias("subflow_bwd_pkts"),
-        _div(F.col("_lf"), F.col("_n")).alias("subflow_fwd_byts"),
-        _div(F.col("_lb"), F.col("_n")).alias("subflow_bwd_byts"),
-    )
+def extract_flows(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+    """Full flow records: the 82 flow columns in the flow meter's order.
+
+    The single-level features come from one aggregation; active/idle and bulk
+    statistics need a second level. The three per-flow results are unioned and
+    reduced per flow (each column is set by exactly one side), which keeps flows
+    whose key holds a NULL port and needs no join.
+    """
+    from functools import reduce
+
+    from flowguard.schema import SNAKE_NAMES
+
+    group = _flow_group(s)
+    duration = _named([("flow_duration", (F.max("ts_us") - F.min("ts_us")).cast("double"))])
+    aggs: dict[str, Column] = {}
+    outs: list[Column] = []
+    for a, o in (duration, _volume_parts(), _length_parts(), _iat_parts(), _flag_parts(),
+                 _header_parts(), _subflow_parts(s)):
+        aggs.update(a)
+        outs += o
+    main = fp.groupBy(*group).agg(*[c.alias(n) for n, c in aggs.items()]).select(*group, *outs)
+    sides = [main, flow_active_idle(fp, s, raw=True), flow_bulk(fp, s, raw=True)]
+    features = [c for side in sides for c in side.columns if c not in group]
+    both = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), sides)
+    per_flow = both.groupBy(*group).agg(*[F.max(c).alias(c) for c in features])
+    keyed = per_flow.select(*_flow_key_out(s), *features)
+    return keyed.select(*(["capture_file"] if s.per_file else []), *SNAKE_NAMES)

@@ -75,3 +75,9 @@ def flow_bulk(spark: SparkSession, base: str) -> DataFrame:
 def flow_subflows(spark: SparkSession, base: str) -> DataFrame:
     fp, s = _flow_packets(spark, base)
     return ops.flow_subflows(fp, s)
+
+
+def extract_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Full 82-column flow records assembled from stored packets."""
+    fp, s = _flow_packets(spark, base)
+    return ops.extract_flows(fp, s)

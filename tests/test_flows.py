@@ -94,3 +94,24 @@ def test_random_packets_match_reference_sql(spark, tmp_path, bucket_s):
     per_file = ops.FlowSettings(bucket_us=bucket_s * S, per_file=True)
     fpf = ops.flow_packets(spark.read.parquet(f"{folder}/captured_packets.parquet"), per_file)
     assert_same(ops.assemble_flows(fpf, per_file), folder, reference_sql("assemble_flows_per_file"))
+
+
+def test_full_records_agree_with_each_feature_group(spark, tmp_path):
+    from flowguard.schema import SNAKE_NAMES
+
+    settings = ops.FlowSettings(bucket_us=5 * S)
+    fp = ops.flow_packets(packets(spark, random_packets(11)), settings).persist()
+    full = ops.extract_flows(fp, settings)
+    assert full.columns == list(SNAKE_NAMES)
+    key = ["src_ip", "src_port", "dst_ip", "dst_port", "protocol", "timestamp"]
+    rows = {tuple(r[k] for k in key): r.asDict() for r in full.collect()}
+    assert len(rows) == ops.assemble_flows(fp, settings).count()
+    for name in FEATURES[1:]:
+        for r in getattr(ops, name)(fp, settings).collect():
+            d = r.asDict()
+            got = rows[tuple(d[k] for k in key)]
+            for col, value in d.items():
+                if isinstance(value, float):
+                    assert got[col] == pytest.approx(value), (name, col)
+                else:
+                    assert got[col] == value, (name, col)
