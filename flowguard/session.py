@@ -21,6 +21,10 @@ def build_session(master: str | None = None, app: str = "flowguard", **conf: str
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.ui.enabled": "false",
+        # Window state of a long stream without a watermark keeps growing; the
+        # RocksDB store keeps it off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     settings.update(conf)
     for key, value in settings.items():

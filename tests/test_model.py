@@ -133,3 +133,14 @@ def test_stream_scores_equal_batch_scores(spark, fitted, tmp_path, labelled):
                                   "file_name string, content string")
     batch = ml.score_flows(read_flow_files(files), loaded, features, labels)
     assert streamed == sorted(tuple(r) for r in batch.select("file_name", "prediction", "attack_name").collect())
+
+
+def test_model_without_assembler_is_rejected(spark, tmp_path):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StringIndexer
+
+    df = spark.createDataFrame([("a",), ("b",)], "label string")
+    model = Pipeline(stages=[StringIndexer(inputCol="label", outputCol="i")]).fit(df)
+    ml.save_classifier(model, str(tmp_path / "m"))
+    with pytest.raises(ValueError, match="assembler"):
+        ml.load_classifier(str(tmp_path / "m"))
