@@ -72,6 +72,9 @@ def _carry(df: DataFrame, keys: list[str], order: list[str],
     carried = per_bucket.select(
         *part, *[F.max(f"_v_{name}").over(earlier).alias(f"_v_{name}") for name in specs],
         F.lit(0).alias("_row"))
+    # A bucket needs a leading row only if earlier buckets hold some value.
+    carried = carried.where(reduce(lambda a, b: a | b,
+                                   [F.col(f"_v_{name}").isNotNull() for name in specs]))
     rows = df.withColumns({f"_v_{name}": expr for name, (expr, _) in specs.items()}).withColumn(
         "_row", F.lit(1))
     both = rows.unionByName(carried, allowMissingColumns=True)
