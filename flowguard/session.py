@@ -21,6 +21,10 @@ def build_session(master: str | None = None, app: str = "flowguard", **conf: str
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.ui.enabled": "false",
+        # Input splits and post-shuffle partitions sized for executors with a
+        # few GiB per core; adaptive execution coalesces small ones.
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         # Window state of a long stream without a watermark keeps growing; the
         # RocksDB store keeps it off the JVM heap.
         "spark.sql.streaming.stateStore.providerClass":
