@@ -386,36 +386,32 @@ def flow_bulk(fp: DataFrame, s: FlowSettings = FlowSettings(), raw: bool = False
     """Bytes and packets per bulk and bulk byte rate, per direction.
 
     A bulk is a run of at least ``bulk_min_packets`` consecutive payload
-    packets of one direction with no gap above ``bulk_gap_us``. Every flow
-    appears, with zeros where it has no bulk, without a join: one row per flow
-    (its first packet) is unioned with the bulk rows before the final aggregate.
+    packets of one direction with no gap above ``bulk_gap_us``. Packets are
+    grouped by (flow, run start); packets without payload share the NULL run,
+    so every flow reaches the second level, with zeros where it has no bulk.
     """
-    group = _flow_group(s)
-    runs = fp.where(F.col("bulk_start").isNotNull()).groupBy(*group, "bulk_start").agg(
+    runs = fp.groupBy(*_flow_group(s), "bulk_start").agg(
         F.count(F.lit(1)).alias("_pkts"),
         F.sum(F.col("payload_len").cast("long")).alias("_bytes"),
         (F.max("ts_us") - F.min("ts_us")).alias("_dur"),
         F.max(F.col("fwd").cast("int")).alias("_fwd"),
-    ).where(F.col("_pkts") >= s.bulk_min_packets).drop("bulk_start")
+    )
+    is_bulk = F.col("bulk_start").isNotNull() & (F.col("_pkts") >= s.bulk_min_packets)
     zero = F.lit(0).cast("long")
-    starts = fp.where(F.col("gap").isNull()).select(
-        *group, zero.alias("_pkts"), zero.alias("_bytes"), zero.alias("_dur"),
-        F.lit(None).cast("int").alias("_fwd"))
-    both = runs.unionByName(starts)
 
     def per(direction: int, prefix: str) -> list[Column]:
-        on = F.col("_fwd") == direction
+        on = is_bulk & (F.col("_fwd") == direction)
         n = F.count_if(on)
-        byts = F.sum(F.when(on, F.col("_bytes")))
-        pkts = F.sum(F.when(on, F.col("_pkts")))
-        secs = F.sum(F.when(on, F.col("_dur"))) / F.lit(float(US))
+        byts = F.coalesce(F.sum(F.when(on, F.col("_bytes"))), zero)
+        pkts = F.coalesce(F.sum(F.when(on, F.col("_pkts"))), zero)
+        secs = F.coalesce(F.sum(F.when(on, F.col("_dur"))) / F.lit(float(US)), F.lit(0.0))
         return [
-            _div(F.coalesce(byts, zero), n).alias(f"{prefix}_byts_b_avg"),
-            _div(F.coalesce(pkts, zero), n).alias(f"{prefix}_pkts_b_avg"),
-            _div(F.coalesce(byts, zero), F.coalesce(secs, F.lit(0.0))).alias(f"{prefix}_blk_rate_avg"),
+            _div(byts, n).alias(f"{prefix}_byts_b_avg"),
+            _div(pkts, n).alias(f"{prefix}_pkts_b_avg"),
+            _div(byts, secs).alias(f"{prefix}_blk_rate_avg"),
         ]
 
-    return _aggregate(both, s, [*per(1, "fwd"), *per(0, "bwd")], raw)
+    return _aggregate(runs, s, [*per(1, "fwd"), *per(0, "bwd")], raw)
 
 
 def extract_flows(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:

@@ -60,7 +60,9 @@ def dedupe_alert_log(spark: SparkSession, base: str) -> DataFrame:
 
 def alert_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """Daily counts per attack name over the current alerts."""
-    return ops.alert_daily_counts(ops.latest_alerts(_log(spark, base)))
+    log = _log(spark, base).select("id", "batch_id", "window_start", "src_ip", "dst_ip",
+                                   "rule_attack_name", "flow_count")
+    return ops.alert_daily_counts(ops.latest_alerts(log))
 
 
 def top_alert_sources(spark: SparkSession, base: str) -> DataFrame:
