@@ -8,8 +8,9 @@ Order-dependent values (the previous packet, the start of the current flow,
 run starts for active periods and bulks) are computed without sending a whole
 conversation to one task: each conversation is cut into time buckets, values
 are computed within a bucket with window functions, and what earlier buckets
-contribute is carried in through a small per-bucket table. A flood on one
-endpoint pair is therefore spread over as many tasks as it has buckets.
+contribute is carried in through a small per-bucket table joined back on
+(conversation, bucket). A flood on one endpoint pair is therefore spread over
+as many tasks as it has buckets.
 
 Times are microseconds, rates per second, lengths payload bytes; deviations
 are population deviations; an empty set or a zero divisor gives 0.
@@ -49,8 +50,27 @@ class FlowSettings:
 
 
 def _conversation_keys(s: FlowSettings) -> list[str]:
-    keys = ["_lo_ip", "_lo_port", "_hi_ip", "_hi_port", "protocol"]
-    return (["capture_file"] + keys) if s.per_file else keys
+    keys = ["_k_lo_ip", "_k_lo_port", "_k_hi_ip", "_k_hi_port", "_k_nulls", "protocol"]
+    return (["_k_file"] + keys) if s.per_file else keys
+
+
+def _key_columns(s: FlowSettings) -> dict[str, Column]:
+    """Conversation key columns that are never NULL: a NULL address becomes ''
+    and a NULL port -1, and a bit mask records which were NULL, so keys stay
+    exact and can be joined with plain equality."""
+    nulls = (F.col("_lo_ip").isNull().cast("int") + F.col("_lo_port").isNull().cast("int") * 2
+             + F.col("_hi_ip").isNull().cast("int") * 4 + F.col("_hi_port").isNull().cast("int") * 8)
+    cols = {
+        "_k_lo_ip": F.coalesce(F.col("_lo_ip"), F.lit("")),
+        "_k_lo_port": F.coalesce(F.col("_lo_port"), F.lit(-1)),
+        "_k_hi_ip": F.coalesce(F.col("_hi_ip"), F.lit("")),
+        "_k_hi_port": F.coalesce(F.col("_hi_port"), F.lit(-1)),
+    }
+    if s.per_file:
+        cols["_k_file"] = F.coalesce(F.col("capture_file"), F.lit(""))
+        nulls = nulls + F.col("capture_file").isNull().cast("int") * 16
+    cols["_k_nulls"] = nulls
+    return cols
 
 
 def _carry(df: DataFrame, keys: list[str], order: list[str],
@@ -59,33 +79,34 @@ def _carry(df: DataFrame, keys: list[str], order: list[str],
     conversation (and over the row itself when the flag is True).
 
     Every expression must grow with the order (a time, or a struct led by
-    one), so the maximum is the most recent value. What earlier buckets hold
-    is summarised per bucket, carried forward over the (small) bucket table,
-    and put back as one leading row per bucket; window partitioning treats
-    NULL key values as equal, so no join on nullable keys is needed.
+    one), so the maximum is the most recent value. Rows are partitioned by
+    (conversation, bucket) and the running value is taken within the bucket;
+    what earlier buckets hold is summarised per bucket (no shuffle: the rows
+    are already partitioned that way), carried forward over the small bucket
+    table, and joined back on (conversation, bucket), which shuffles only the
+    bucket table.
     """
     part = [*keys, "_bucket"]
-    per_bucket = df.groupBy(*part).agg(
-        *[F.max(expr).alias(f"_v_{name}") for name, (expr, _) in specs.items()])
+    w = Window.partitionBy(*part).orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumns({
+        f"_l_{name}": F.max(expr).over(upto if incl else before)
+        for name, (expr, incl) in specs.items()
+    })
+    per_bucket = local.groupBy(*part).agg(
+        *[F.max(expr).alias(f"_b_{name}") for name, (expr, _) in specs.items()])
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     carried = per_bucket.select(
-        *part, *[F.max(f"_v_{name}").over(earlier).alias(f"_v_{name}") for name in specs],
-        F.lit(0).alias("_row"))
-    # A bucket needs a leading row only if earlier buckets hold some value.
+        *part, *[F.max(f"_b_{name}").over(earlier).alias(f"_c_{name}") for name in specs])
+    # Only buckets with something before them need a carried row.
     carried = carried.where(reduce(lambda a, b: a | b,
-                                   [F.col(f"_v_{name}").isNotNull() for name in specs]))
-    rows = df.withColumns({f"_v_{name}": expr for name, (expr, _) in specs.items()}).withColumn(
-        "_row", F.lit(1))
-    both = rows.unionByName(carried, allowMissingColumns=True)
-    w = Window.partitionBy(*part).orderBy("_row", *order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = both.withColumns({
-        name: F.max(f"_v_{name}").over(upto if incl else before)
-        for name, (_, incl) in specs.items()
-    })
-    return out.where(F.col("_row") == 1).drop("_row", *[f"_v_{n}" for n in specs])
+                                   [F.col(f"_c_{name}").isNotNull() for name in specs]))
+    joined = local.join(carried, on=part, how="left")
+    return joined.withColumns({
+        name: F.greatest(F.col(f"_l_{name}"), F.col(f"_c_{name}")) for name in specs
+    }).drop(*[f"_l_{n}" for n in specs], *[f"_c_{n}" for n in specs])
 
 
 def flow_packets(packets: DataFrame, settings: FlowSettings = FlowSettings()) -> DataFrame:
@@ -108,6 +129,7 @@ def flow_packets(packets: DataFrame, settings: FlowSettings = FlowSettings()) ->
         "_side": F.when(F.col("_a").eqNullSafe(F.col("_lo")), 0).otherwise(1),
         "_bucket": F.floor(F.col("ts_us") / F.lit(s.bucket_us)).cast("long"),
     }).drop("_a", "_lo", "_hi")
+    p = p.withColumns(_key_columns(s))
     keys = _conversation_keys(s)
     order = ["ts_us", "packet_id"]
     ts = F.col("ts_us")
