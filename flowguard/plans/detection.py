@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from flowguard.config import VOTE_COUNTERS, Thresholds
 from flowguard.functions import parse_event_time
 from flowguard.functions.columns import floor_to_long
-from flowguard.operators.prepare import filter_targets, service_flags as flag_services
+from flowguard.operators.detect import timed_targets
+from flowguard.operators.prepare import service_flags as flag_services
 from flowguard.operators.rules import apply_rules, select_alerts
 from flowguard.operators.windows import rule_inputs, summarize_windows
 from flowguard.schema import MEASUREMENTS
@@ -23,10 +24,7 @@ TUNED_THRESHOLDS = Thresholds(
 def timed_target_flows(spark: SparkSession, base: str, source: str = "flow_records") -> DataFrame:
     """Flows with a readable event time sent to a monitored target."""
     ensure_utc(spark)
-    flows = table(spark, base, source)
-    hosts = table(spark, base, "protected_hosts")
-    flows = filter_targets(flows, hosts)
-    return flows.withColumn("ts", parse_event_time("timestamp")).where(F.col("ts").isNotNull())
+    return timed_targets(table(spark, base, source), table(spark, base, "protected_hosts"))
 
 
 def window_summary(spark: SparkSession, base: str) -> DataFrame:
