@@ -201,11 +201,7 @@ def _div(num: Column, den: Column) -> Column:
 
 
 def _stats(prefix: str, value: Column, cond: Column | None = None) -> list[Column]:
-    v = F.when(cond, value) if cond is not None else value
-    return [
-        _z(F.max(v)).alias(f"{prefix}_max"), _z(F.min(v)).alias(f"{prefix}_min"),
-        _z(F.avg(v)).alias(f"{prefix}_mean"), _z(F.stddev_pop(v)).alias(f"{prefix}_std"),
-    ]
+    return [c.alias(n) for n, c in _stat_parts(prefix, value, cond)]
 
 
 def _aggregate(fp: DataFrame, s: FlowSettings, aggs: list[Column], raw: bool = False) -> DataFrame:
