@@ -1,6 +1,6 @@
 """Run one job from the command line and store or show its result.
 
-    spark-submit --py-files flowguard.zip -m flowguard window_summary /data/ids --output /data/out/ws
+    spark-submit --py-files flowguard.zip flowguard/__main__.py window_summary /data/ids --output /data/out/ws
     python -m flowguard latest_alerts /data/ids --show 20
 """
 
