@@ -82,7 +82,7 @@ def mix_sources(docs: DataFrame, folder: str, seed: int = 1, weights: tuple[int,
     ``docs`` needs doc_id, text and source; other columns are ignored. Returns doc_id,
     size (words of the text), source_size, target (as in ``source_targets``), copies
     and taken (size times copies). The words taken from a source differ from its
-    target by less than one document. Each document is taken the whole number below
+    target by at most half a document. Each document is taken the whole number below
     or above its expected copies. Texts without words (NULL, empty) have size 0
     and take the whole number below. Tables are written under ``folder``.
     """
@@ -122,7 +122,7 @@ def mix_sources(docs: DataFrame, folder: str, seed: int = 1, weights: tuple[int,
     settled = rounded.select("source_key", F.explode("state.done").alias("x")).select(
         "source_key", "x.doc_id", "x.size", (F.col("x.part") > 0.5).cast("int").alias("up")).unionByName(
         last.select("source_key", "x.doc_id", "x.size",
-                    (_chance(F.col("x"), seed - 1) < F.col("x.part")).cast("int").alias("up")))
+                    (F.col("x.part") >= 0.5).cast("int").alias("up")))
     empty = sizes.filter("size = 0").select(
         F.xxhash64(F.col("source").isNull(), "source").alias("source_key"), "doc_id", "size", F.lit(0).alias("up"))
     return settled.unionByName(empty).join(targets, "source_key").select(

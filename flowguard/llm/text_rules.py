@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 SPACES = " \t\n\u000b\f\r"
 GAP = r"[\x20\x09-\x0D]+"
-#: Half the width, in transformed units, below which a group's spread counts as no spread.
-FLOORS = {"length": 0.1, "signs": 0.1, "lines": 0.1, "repeats": 0.15, "capitals": 0.1}
+#: Standard deviations, in transformed units, that every group is granted at least: a repeated line is common.
+FLOORS = {"length": 0.1, "signs": 0.07, "lines": 0.2, "repeats": 0.2, "capitals": 0.1}
 STATISTICS = list(FLOORS)
 #: Median of the chi-square distribution with as many degrees of freedom as statistics.
 CHI_MEDIAN = 4.351
@@ -97,7 +97,7 @@ def _factored(estimate: DataFrame) -> DataFrame:
     return estimate.drop(*[f"c_{i}_{j}" for i in range(len(STATISTICS)) for j in range(i + 1)])
 
 
-def judge_texts(docs: DataFrame, folder: str, core: float = 0.75, steps: int = 3, cutoff: float = 60.0,
+def judge_texts(docs: DataFrame, folder: str, core: float = 0.75, steps: int = 3, cutoff: float = 65.0,
                 least_rows: int = 50) -> DataFrame:
     """doc_id, the counts of ``text_statistics``, base_failed, distance and kept for every row.
 
