@@ -20,6 +20,7 @@ from flowguard.llm.word_hashes import shingles, word_hashes
 
 DEPTH = 8
 BLOCK = 512
+FILTER_BITS = 1 << 24
 
 
 def prefix_length(threshold: float, trees: int, recall: float, depth: int = DEPTH) -> int:
@@ -69,6 +70,26 @@ def _signed(size: int, trees: int, length: int):
     return sign
 
 
+def _key_bits(keys: DataFrame) -> np.ndarray:
+    """A bitmap of FILTER_BITS bits with one bit set for each text_key; its size is fixed."""
+    place = F.pmod(F.xxhash64("text_key"), F.lit(FILTER_BITS))
+    words = keys.select(F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit")).groupBy("word").agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))).alias("bits")).toPandas()
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[words["word"].to_numpy(np.int64)] = words["bits"]
+    return out.view(np.uint64)
+
+
+def _possibly(shared):
+    """Texts whose bit is set: all wanted ones and few others, so that few texts are shuffled."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("place").to_numpy().astype(np.uint64)
+            hit = shared.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)
+            yield batch.filter(pa.array(hit == 1)).select(["text_key", "text"])
+    return choose
+
+
 def _shingled(size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,7 +205,10 @@ def similar_texts(docs: DataFrame, folder: str, threshold: float = 0.8, size: in
     needed = groups.select("group", "tree", "a", "b", F.explode("members").alias("m")).select(
         "group", "tree", "a", "b", "m.*")
     wanted = needed.select("text_key").distinct()
-    (keyed.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text_key", "text")
+    likely = keyed.filter("text IS NOT NULL").select(
+        "text_key", "text", F.pmod(F.xxhash64("text_key"), F.lit(FILTER_BITS)).alias("place")).mapInArrow(
+        _possibly(spark.sparkContext.broadcast(_key_bits(wanted))), "text_key binary, text string")
+    (likely.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
      .mapInArrow(_shingled(size), "text_key binary, shingles binary").write.parquet(f"{folder}/shingles"))
     sets = spark.read.parquet(f"{folder}/shingles").join(texts, "text_key")
     full = needed.join(sets, "text_key").groupBy("group", "tree", "a", "b").agg(
