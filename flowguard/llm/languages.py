@@ -107,8 +107,8 @@ class LanguageModel:
                 letter = letter[:n]
                 found = flat[state[:n] * width + letter]
                 lost = np.flatnonzero(found == 0)
-                count[lost] += 1
                 found[lost] = flat[letter[lost]]
+                count[lost] += (state[lost] > 0) + (found[lost] == 0).astype(np.int32)
                 state[:n] = found
             out[:, j] = np.bincount(owner, count + (state > 0), len(texts))
         return out

@@ -67,11 +67,11 @@ class GradeModel:
         return above.sum(axis=1), above[:, -1]
 
 
-def fit_grades(texts: list[str | None], grades: list[int], steps: int = 250, penalty: float = 2e-4,
+def fit_grades(texts: list[str | None], grades: list[int], steps: int = 250, penalty: float = 1e-3,
                support: int = 5) -> GradeModel:
-    """Fit by gradient steps on the mean log likelihood, less a quadratic penalty.
+    """Fit by gradient steps on the mean log likelihood, less ``penalty`` times the weights' sizes.
 
-    Features of fewer than ``support`` texts keep weight 0.
+    That keeps the weights of features without a clear effect at 0. Features of fewer than ``support`` texts keep weight 0.
     """
     text, feature, start = [], [], 0
     for rows, found, count in text_features(pa.array(texts, pa.string())):
@@ -103,10 +103,13 @@ def fit_grades(texts: list[str | None], grades: list[int], steps: int = 250, pen
         to_threshold = np.array([(((grade == k) * slope[:, k + 1] - (grade == k + 1) * slope[:, k + 1]) / chance).mean()
                                  for k in range(levels)])
         to_place = np.cumsum(to_threshold[::-1])[::-1] * np.concatenate([[1.0], np.exp(place[1:])])
-        gradient = np.concatenate([np.bincount(feature, to_sum[text], 1 << BITS) + penalty * weights, -to_place])
+        gradient = np.concatenate([np.bincount(feature, to_sum[text], 1 << BITS), -to_place])
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient ** 2
-        values -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+        pace = 0.1 * (1 - step / (steps + 1)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-4)
+        values -= pace * mean / (1 - 0.9 ** step)
+        shrunk = np.abs(values[:-levels]) - pace[:-levels] * penalty
+        values[:-levels] = np.sign(values[:-levels]) * np.maximum(shrunk, 0)
     place = values[-levels:]
     return GradeModel(values[:-levels].astype(np.float32), np.cumsum(np.concatenate([place[:1], np.exp(place[1:])])))
 
