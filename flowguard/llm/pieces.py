@@ -154,6 +154,12 @@ class PieceEncoder:
         return np.array(ids, "<u4").tobytes()
 
 
+@lru_cache(1)
+def shared_encoder(model_path: str) -> PieceEncoder:
+    """The encoder of this Python worker, whose known words serve all its tasks."""
+    return PieceEncoder(model_path)
+
+
 def _array(ids: list[bytes]) -> pa.Array:
     offsets = np.cumsum([0] + [len(x) // 4 for x in ids]).astype(np.int32)
     values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
@@ -162,7 +168,7 @@ def _array(ids: list[bytes]) -> pa.Array:
 
 def _short(model_path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model_path)
+        encoder = shared_encoder(model_path)
         for batch in batches:
             texts = batch.column("text").fill_null("").to_pylist()
             for low, high in portions(texts):
@@ -188,7 +194,7 @@ def _cut(reach: int, chunk: int):
 
 def _matrices(model_path: str):
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(model_path)
+        encoder = shared_encoder(model_path)
         for batch in batches:
             found = [encoder.matrix(x.text, x.low, x.high, x.place == 0, x.final) for x in batch.itertuples()]
             yield batch.assign(matrix=[x.tobytes() for x in found], width=[x.shape[1] for x in found])
@@ -215,7 +221,7 @@ def _paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _traced(model_path: str):
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(model_path)
+        encoder = shared_encoder(model_path)
         for batch in batches:
             ids = [encoder.trace(x.text, x.low, x.high, x.place == 0, x.final, x.enter, x.leave)
                    for x in batch.itertuples()]
@@ -255,7 +261,7 @@ def encode_pieces(docs: DataFrame, model_path: str, folder: str, chunk: int = CH
 
 def _decoded(model_path: str):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model_path)
+        encoder = shared_encoder(model_path)
         for batch in batches:
             ids = batch.column("ids")
             values = ids.values.to_numpy(zero_copy_only=False)

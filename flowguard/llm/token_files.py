@@ -10,6 +10,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,9 +67,15 @@ class ByteLevelEncoder:
         return [np.array(head, "<u4").tobytes() + tail for head, tail in zip(heads, tails)]
 
 
+@lru_cache(1)
+def shared_encoder(tokenizer_path: str) -> ByteLevelEncoder:
+    """The encoder of this Python worker, whose known words serve all its tasks."""
+    return ByteLevelEncoder(tokenizer_path)
+
+
 def _encoded(tokenizer_path: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = ByteLevelEncoder(tokenizer_path), 0
+        encoder, start = shared_encoder(tokenizer_path), 0
         end = np.array([end_id], "<u4").tobytes()
         part = TaskContext.get().partitionId()
         for batch in batches:
@@ -79,9 +86,9 @@ def _encoded(tokenizer_path: str, end_id: int):
                 values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[low:high], pa.array(np.full(len(ids), part, np.int32)),
-                     pa.array(offsets[:-1] + start),
+                     pa.array(offsets[:-1] + start), pa.array(offsets[1:] + start),
                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)],
-                    ["doc_id", "part", "start_in_part", "ids"])
+                    ["doc_id", "part", "start_in_part", "end_in_part", "ids"])
                 start += int(offsets[-1])
     return encode
 
@@ -92,20 +99,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     ``docs`` needs doc_id (integer) and text; other columns are ignored. Each document
     ends with ``end_id``; a NULL text counts as empty. Rows that repeat a doc_id follow
     each other, ordered by text; a NULL doc_id comes first. Columns written: doc_id,
-    part (the file's place in the order), start_in_part (ids before the document in
-    its file) and ids. An empty table writes an empty file set.
+    part (the file's place in the order), start_in_part and end_in_part (ids in its file
+    before and up to the end of the document) and ids. An empty table writes an empty file set.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(_encoded(tokenizer_path, end_id),
-                 f"doc_id {kind}, part int, start_in_part bigint, ids array<int>")
+                 f"doc_id {kind}, part int, start_in_part bigint, end_in_part bigint, "
+                 "ids array<int>")
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.compress", "ZSTD").orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents: doc_id, start (ids of all documents before it) and ids."""
     stored = spark.read.orc(path)
-    sizes = stored.groupBy("part").agg(F.max(F.col("start_in_part") + F.size("ids")).alias("size"))
+    sizes = stored.groupBy("part").agg(F.max("end_in_part").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
     return stored.join(starts, "part").select(
@@ -133,7 +141,7 @@ def token_file_digests(spark: SparkSession, path: str) -> DataFrame:
     kind = stored.schema["doc_id"].dataType.simpleString()
     digests = stored.mapInArrow(_summed, f"doc_id {kind}, part int, start_in_part bigint, "
                                          "n_tokens bigint, ids_crc32 bigint")
-    sizes = stored.groupBy("part").agg(F.max(F.col("start_in_part") + F.size("ids")).alias("size"))
+    sizes = stored.groupBy("part").agg(F.max("end_in_part").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
     return digests.join(starts, "part").select(

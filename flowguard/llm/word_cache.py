@@ -12,7 +12,7 @@ class WordCache:
     words are kept; beyond that the memory starts afresh, which costs time only.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 1_200_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 700_000):
         self.encode, self.limit, self.known = encode, limit, {}
 
     def joined(self, texts: list[list[str]]) -> list[bytes]:
