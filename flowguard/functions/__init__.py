@@ -1,6 +1,6 @@
 """Column expressions shared by the operators."""
 
-from flowguard.functions.columns import finite_or_zero, resolve_column, truncate_to_int
+from flowguard.functions.columns import finite_or_zero, resolve_column
 from flowguard.functions.time import EVENT_TIME_FORMATS, parse_event_time
 
 __all__ = [
@@ -8,5 +8,4 @@ __all__ = [
     "finite_or_zero",
     "parse_event_time",
     "resolve_column",
-    "truncate_to_int",
 ]

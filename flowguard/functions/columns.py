@@ -28,15 +28,7 @@ def finite_or_zero(col: Column) -> Column:
     return F.when(is_finite(c), c).otherwise(F.lit(0.0))
 
 
-def truncate_to_int(col: Column) -> Column:
-    """Integer part toward zero; NULL, NaN, infinite or out-of-range give 0."""
-    c = col.cast("double")
-    ok = is_finite(c) & (F.abs(c) < F.lit(2147483648.0))
-    return F.when(ok, c.cast("int")).otherwise(F.lit(0))
-
-
 def floor_to_long(col: Column) -> Column:
-    """floor() as a 64-bit integer; NULL, NaN, infinite or out-of-range give 0."""
+    """floor() as a 64-bit integer; NULL, NaN and infinite give 0, larger values the nearest limit."""
     c = col.cast("double")
-    ok = is_finite(c) & (F.abs(c) < F.lit(9.2e18))
-    return F.when(ok, F.floor(c).cast("long")).otherwise(F.lit(0).cast("long"))
+    return F.when(is_finite(c), F.floor(c)).otherwise(F.lit(0).cast("long"))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 # expression the whole text must match and the Spark pattern that reads it.
 # Text is read as UTC whatever the session time zone is.
 EVENT_TIME_FORMATS: tuple[tuple[str, str], ...] = (
-    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$", "dd/MM/yyyy HH:mm:ss"),
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
-    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}$", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}\z", "dd/MM/yyyy HH:mm:ss"),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", "yyyy-MM-dd HH:mm:ss"),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z", "yyyy-MM-dd'T'HH:mm:ss"),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}\z", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
 )
 
 

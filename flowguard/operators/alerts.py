@@ -21,9 +21,14 @@ WINDOW_KEY = ("window_start", "src_ip", "dst_ip")
 CONTENT_COLUMNS = tuple(c for c in ALERT_LOG_COLUMNS if c not in ("id", "inserted_at"))
 
 
-def recent_alerts(alerts: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` alerts with the largest id, newest first."""
-    return alerts.orderBy(F.col("id").desc()).limit(n).select(
+# Row order of a log whose ids grow, and of one written by this package, whose ids are hashes.
+ID_ORDER = ("id",)
+WRITTEN_ORDER = ("inserted_at", "batch_id", "window_start", "id")
+
+
+def recent_alerts(alerts: DataFrame, n: int = 20, order: Iterable[str] = ID_ORDER) -> DataFrame:
+    """The ``n`` alerts that come last in ``order``, newest first."""
+    return alerts.orderBy(*[F.col(c).desc() for c in order]).limit(n).select(
         "id", "window_start", "src_ip", "dst_ip", "rule_attack_name", "flow_count", "pkt_count")
 
 
@@ -99,14 +104,14 @@ def top_alert_sources(alerts: DataFrame, n: int = 10) -> DataFrame:
                       "first_window", "last_window")
 
 
-def alert_reemissions(alerts: DataFrame) -> DataFrame:
+def alert_reemissions(alerts: DataFrame, order: Iterable[str] = ID_ORDER) -> DataFrame:
     """Per alerted window: log rows, batches, retries and whether the label changed."""
     content = [c for c in alerts.columns if c not in ("id", "inserted_at")]
     # First level: one row per distinct content, so retries collapse map-side.
     distinct_rows = alerts.groupBy(*content).agg(
         F.count(F.lit(1)).alias("_copies"),
-        F.min("id").alias("_min_id"),
-        F.max("id").alias("_max_id"),
+        F.min(F.struct(*order)).alias("_min_id"),
+        F.max(F.struct(*order)).alias("_max_id"),
     )
     per_window = distinct_rows.groupBy(*WINDOW_KEY).agg(
         F.sum("_copies").cast("long").alias("rows"),

@@ -155,7 +155,7 @@ def flow_packets(packets: DataFrame, settings: FlowSettings = FlowSettings()) ->
         "_flow": (F.when(F.col("_is_start"), me), True),
         "_run_start": (F.when(F.col("_is_start") | (F.col("_gap") > F.lit(s.active_gap_us)), ts),
                        True),
-        "_bulk_start": (F.when(has_payload & bulk_edge, ts), True),
+        "_bulk_start": (F.when(has_payload & bulk_edge, me), True),
     })
 
     fwd = F.col("_side") == F.col("_flow.side")

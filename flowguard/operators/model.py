@@ -23,6 +23,10 @@ from flowguard.operators.prepare import prepare_features
 from flowguard.schema import MODEL_FEATURES
 
 
+#: Training rows that one partition holds on average, from eight partitions on.
+ROWS_PER_PARTITION = 50_000
+
+
 @dataclass(frozen=True)
 class ForestParams:
     """Random forest settings of the training recipe."""
@@ -68,15 +72,15 @@ def train_classifier(df: DataFrame, features: Sequence[str] = MODEL_FEATURES,
     """Fit the recipe; non-finite and NULL feature values count as 0.
 
     The cleaned rows are read by every stage's fit and by each level of the
-    forest, so they are persisted for the fit. An input with fewer partitions
-    than the cluster has cores is spread out first; a large input keeps its own.
+    forest, so they are persisted for the fit. The forest draws its samples per
+    partition, so the rows are dealt and ordered by their own values into a number
+    of partitions that follows from their count: the same rows give the same model
+    on any cluster and from any file layout.
     """
     require_features(df, features)
     clean = prepare_features(df, features).select(label_col, *features)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if clean.rdd.getNumPartitions() < cores:
-        clean = clean.repartition(cores)
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    partitions = max(8, -(-clean.count() // ROWS_PER_PARTITION))
+    clean = clean.repartition(partitions, *clean.columns).sortWithinPartitions(*clean.columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return build_pipeline(features, label_col, params).fit(clean)
     finally:

@@ -10,14 +10,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.functions import parse_event_time, resolve_column
-from flowguard.functions.columns import finite_or_zero, floor_to_long, truncate_to_int
+from flowguard.functions.columns import finite_or_zero, floor_to_long
 from flowguard.schema import ALIASES, DISPLAY_OF, MODEL_FEATURES, SNAKE_OF
 
-# Hosts lists up to this size become an IN list that reaches the file scan;
-# longer lists are matched with a semi join instead.
-MAX_LITERAL_HOSTS = 1000
-
 
 def rename_present(df: DataFrame, pairs: dict[str, str]) -> DataFrame:
     """Rename old to new only where old exists and new does not."""
@@ -45,15 +40,6 @@ def normalize_names(df: DataFrame, dialect: str = "snake") -> DataFrame:
     return df
 
 
-def with_event_time(df: DataFrame, text_col: str = "timestamp", out: str = "ts") -> DataFrame:
-    """Add ``ts`` parsed from the event-time text (NULL when unreadable)."""
-    return df.withColumn(out, parse_event_time(resolve_column(df, text_col, "Timestamp")))
-
-
-def drop_untimed(df: DataFrame, ts: str = "ts") -> DataFrame:
-    return df.where(F.col(ts).isNotNull())
-
-
 def host_list(hosts: DataFrame, roles: Iterable[str] = ("target",)) -> DataFrame:
     """Monitored protected hosts with one of ``roles``, as ``host_ip`` rows."""
     return (
@@ -64,39 +50,24 @@ def host_list(hosts: DataFrame, roles: Iterable[str] = ("target",)) -> DataFrame
     )
 
 
-def _literal_hosts(hosts: DataFrame) -> list[str] | None:
-    rows = hosts.limit(MAX_LITERAL_HOSTS + 1).collect()
-    if len(rows) > MAX_LITERAL_HOSTS:
-        return None
-    return [r["host_ip"] for r in rows]
-
-
 def filter_targets(df: DataFrame, hosts: DataFrame, roles: Iterable[str] = ("target",),
                    col: str = "dst_ip") -> DataFrame:
     """Keep rows whose ``col`` is a monitored host of the given roles (exact text).
 
-    A short host list is inlined so the filter is pushed into the scan; a long
-    one is applied as a left semi join, so nothing unbounded is collected.
+    A left semi join for host lists of any size; Spark broadcasts a small one.
     """
-    wanted = host_list(hosts, roles)
-    ips = _literal_hosts(wanted)
-    if ips is not None:
-        return df.where(F.col(col).isin(ips)) if ips else df.where(F.lit(False))
-    return df.join(wanted.withColumnRenamed("host_ip", col), on=col, how="left_semi")
+    wanted = host_list(hosts, roles).withColumnRenamed("host_ip", "_host")
+    return df.join(wanted, F.col(col) == F.col("_host"), "left_semi")
 
 
 def filter_either_end(df: DataFrame, hosts: DataFrame, roles: Iterable[str]) -> DataFrame:
     """Keep rows where ``src_ip`` or ``dst_ip`` is a monitored host of ``roles``."""
     wanted = host_list(hosts, roles)
-    ips = _literal_hosts(wanted)
-    if ips is not None:
-        if not ips:
-            return df.where(F.lit(False))
-        return df.where(F.col("src_ip").isin(ips) | F.col("dst_ip").isin(ips))
-    by_src = df.join(wanted.withColumnRenamed("host_ip", "src_ip"), "src_ip", "left_semi")
-    by_dst = df.join(wanted.withColumnRenamed("host_ip", "dst_ip"), "dst_ip", "left_semi")
-    both = by_dst.join(wanted.withColumnRenamed("host_ip", "src_ip"), "src_ip", "left_anti")
-    return by_src.unionByName(both)
+    src = wanted.withColumnRenamed("host_ip", "_src_host")
+    dst = wanted.withColumnRenamed("host_ip", "_dst_host")
+    met = df.join(src, F.col("src_ip") == F.col("_src_host"), "left").join(
+        dst, F.col("dst_ip") == F.col("_dst_host"), "left")
+    return met.where("_src_host IS NOT NULL OR _dst_host IS NOT NULL").select(df.columns)
 
 
 def add_missing_features(df: DataFrame, features: Iterable[str] = MODEL_FEATURES) -> DataFrame:
@@ -119,19 +90,16 @@ def prepare_features(df: DataFrame, features: Iterable[str] = MODEL_FEATURES) ->
 
 
 def packet_total(df: DataFrame) -> Column:
-    """floor(forward) + floor(backward) packets as a 64-bit count (0 if absent)."""
+    """floor(forward) + floor(backward) packets as a 64-bit count (0 if absent).
+
+    A sum beyond 64 bits counts as the limit.
+    """
     have = set(df.columns)
     if "tot_fwd_pkts" not in have or "tot_bwd_pkts" not in have:
         return F.lit(0).cast("long")
-    return floor_to_long(F.col("tot_fwd_pkts")) + floor_to_long(F.col("tot_bwd_pkts"))
-
-
-def port_and_protocol(df: DataFrame) -> DataFrame:
-    """Destination port and protocol as integers, NULL counted as 0."""
-    return df.withColumns({
-        "dst_port": truncate_to_int(F.col("dst_port")),
-        "protocol": truncate_to_int(F.col("protocol")),
-    })
+    total = F.try_add(floor_to_long(F.col("tot_fwd_pkts")), floor_to_long(F.col("tot_bwd_pkts")))
+    limit = F.when(F.col("tot_fwd_pkts") > 0, F.lit(2 ** 63 - 1)).otherwise(F.lit(-2 ** 63))
+    return F.coalesce(total, limit)
 
 
 def service_flags(df: DataFrame) -> DataFrame:

@@ -143,7 +143,7 @@ def flow_feature_quality(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(F.isnan(v)).alias("nans"),
         F.count_if(F.abs(v) == inf).alias("infinities"),
         F.count_if(finite & (v < 0)).alias("negatives"),
-        F.count_if(finite & (v != F.floor(v))).alias("fractional"),
+        F.count_if(finite & (v != F.rint(v))).alias("fractional"),
         F.max(F.when(finite, v)).alias("max_value"),
     )
 
