@@ -7,27 +7,27 @@ Bloom filter on doc_id let a reader skip stripes, and stripes are read in parall
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from flowguard.llm.word_cache import WordCache, portions
-
 #: White space before a space: there, splitting at spaces could change the tokens.
-RAGGED = re.compile(r"\s ")
+RAGGED = r"[\t-\r\x1c- \x{85}\p{Z}] "
+#: Words joined into one text for the tokenizer.
+JOINED_WORDS = 50_000
 
 
 class ByteLevelEncoder:
     """Encodes texts with a byte-level BPE file of the tokenizers library, word by word.
 
-    Such a tokenizer never joins a space to what stands before it, so each word is
-    encoded with its leading space, once. Texts with runs of white space are encoded whole.
+    Such a tokenizer never joins a space to what stands before it, so each distinct word
+    is encoded with its leading space, once. Texts with runs of white space are encoded whole.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -38,58 +38,74 @@ class ByteLevelEncoder:
         self.tokenizer.encode_special_tokens = True
         pieces = (self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size()))
         self.begins = np.array([piece.startswith("Ġ") for piece in pieces])
-        self.words = WordCache(self._words)
 
-    def ids(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> pa.ListArray:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([x.ids for x in found], pa.list_(pa.int32()))
 
-    def _words(self, words: list[str]) -> list[bytes]:
+    def _spaced(self, words: list[str]) -> pa.ListArray:
         """Ids of each word with its leading space, from one text of all words.
 
-        The token that holds the space shows where a word begins. Words with white
-        space at an end could merge with their neighbours and are encoded alone.
+        The token that holds the space shows where a word begins.
         """
-        plain = [w for w in words if w and w == w.strip()]
-        ids = np.array(self.ids(["".join([" " + w for w in plain])])[0], "<u4")
-        first = [*(np.flatnonzero(self.begins[ids]) * 4).tolist(), ids.nbytes]
-        raw = ids.tobytes()
-        found = {w: raw[a:b] for w, a, b in zip(plain, first, first[1:])}
-        alone = [w for w in words if w not in found]
-        found.update(zip(alone, (np.array(x, "<u4").tobytes() for x in self.ids([" " + w for w in alone]))))
-        return [found[w] for w in words]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        whole = [bool(RAGGED.search(text)) for text in texts]
-        split = [[] if w else text.split(" ") for w, text in zip(whole, texts)]
-        heads = self.ids([text if w else words[0] for w, text, words in zip(whole, texts, split)])
-        tails = self.words.joined([words[1:] for words in split])
-        return [np.array(head, "<u4").tobytes() + tail for head, tail in zip(heads, tails)]
+        ids = self._ids(["".join([" " + w for w in words])]).values
+        first = np.flatnonzero(self.begins[ids.to_numpy()])
+        return pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)), pa.int32()), ids)
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """Ids of each text (none of them NULL), with ``end_id`` after them."""
+        ragged = pc.match_substring_regex(texts, RAGGED)
+        split = pc.split_pattern(pc.if_else(ragged, pa.scalar("", texts.type), texts), " ")
+        starts = split.offsets.to_numpy()
+        heads = pc.if_else(ragged, texts, split.values.take(split.offsets[:-1]))
+        words = split.values.dictionary_encode()
+        names = words.dictionary.to_pylist()
+        # Words with white space at an end could merge with their neighbours and are encoded alone.
+        plain = np.array([w != "" and w == w.strip() for w in names], bool)
+        order = np.argsort(~plain, kind="stable")
+        names = [names[i] for i in order]
+        joined, alone = names[:plain.sum()], names[plain.sum():]
+        known = pa.concat_arrays([
+            *(self._spaced(joined[i:i + JOINED_WORDS]) for i in range(0, len(joined), JOINED_WORDS)),
+            self._ids([" " + w for w in alone]), self._ids(heads.to_pylist()),
+            pa.array([[end_id]], pa.list_(pa.int32()))])
+        place = np.argsort(order)[words.indices.to_numpy()]
+        place[starts[:-1]] = len(names) + np.arange(len(texts))
+        place = np.insert(place, starts[1:], len(known) - 1)
+        ids = known.take(pa.array(place))
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(starts + np.arange(len(starts)))), ids.values)
+
+
+def portions(lengths: np.ndarray, characters: int = 1 << 25) -> list[tuple[int, int]]:
+    """Ranges of rows with at most so many characters each, but one row at least."""
+    out, start, total = [], 0, np.append(0, np.cumsum(lengths, dtype=np.int64))
+    while start < len(lengths):
+        end = max(start + 1, int(np.searchsorted(total, total[start] + characters, "right")) - 1)
+        out.append((start, end))
+        start = end
+    return out
 
 
 @lru_cache(1)
 def shared_encoder(tokenizer_path: str) -> ByteLevelEncoder:
-    """The encoder of this Python worker, whose known words serve all its tasks."""
+    """The encoder of this Python worker, which serves all its tasks."""
     return ByteLevelEncoder(tokenizer_path)
 
 
 def _encoded(tokenizer_path: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, start = shared_encoder(tokenizer_path), 0
-        end = np.array([end_id], "<u4").tobytes()
         part = TaskContext.get().partitionId()
         for batch in batches:
-            texts = batch.column("text").fill_null("").to_pylist()
-            for low, high in portions(texts):
-                ids = [x + end for x in encoder.encode(texts[low:high])]
-                offsets = np.cumsum([0] + [len(x) // 4 for x in ids])
-                values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
+            texts = batch.column("text").fill_null("")
+            for low, high in portions(pc.utf8_length(texts).to_numpy()):
+                ids = encoder.encode(texts[low:high], end_id)
+                ends = ids.offsets.to_numpy().astype(np.int64) + start
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[low:high], pa.array(np.full(len(ids), part, np.int32)),
-                     pa.array(offsets[:-1] + start), pa.array(offsets[1:] + start),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)],
+                     pa.array(ends[:-1]), pa.array(ends[1:]), ids],
                     ["doc_id", "part", "start_in_part", "end_in_part", "ids"])
-                start += int(offsets[-1])
+                start = int(ends[-1])
     return encode
 
 

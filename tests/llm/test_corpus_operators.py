@@ -90,6 +90,16 @@ def test_token_files_hold_all_ids_in_order(spark, odd_docs):
         == {x[:3] for x in expected}
 
 
+def test_texts_encoded_by_words_equal_whole_texts():
+    encoder = token_files.ByteLevelEncoder(jobs.tokenizer_file("byte_bpe_50k.json"))
+    texts = ["", " ", "  ", "a", " a", " a b ", "a\n b", "a \nb", "\xa0x \xa0y", "a\x85 b", "a\x1c b", "x\u3000 y",
+             "<|endoftext|> a <|endoftext|>", "it's 'll don 's", "a " * 5, "\n\n", "é è\t", "Ġ b Ġa Ġ", "word " * 9000]
+    whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert encoder.encode(pa.array(texts), 2).to_pylist() == [x.ids + [2] for x in whole]
+    assert token_files.portions(np.array([3, 9, 1, 1, 0]), 4) == [(0, 1), (1, 2), (2, 5)]
+    assert token_files.portions(np.array([], int)) == []
+
+
 def test_similar_texts_equal_all_pairs(spark):
     rng = random.Random(9)
     texts = []
