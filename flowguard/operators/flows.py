@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.schema import SNAKE_NAMES
+from flowguard.session import stored
 
 US = 1_000_000
 FLOW_KEY = ("src_ip", "src_port", "dst_ip", "dst_port", "protocol", "timestamp")
@@ -435,11 +436,14 @@ def flow_bulk(fp: DataFrame, s: FlowSettings = FlowSettings(), raw: bool = False
 def extract_flows(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
     """Full flow records: the 82 flow columns in the flow meter's order.
 
+    The annotated packets are stored once, as three aggregations read them.
+
     The single-level features come from one aggregation; active/idle and bulk
     statistics need a second level. The three per-flow results are unioned and
     reduced per flow (each column is set by exactly one side), which keeps flows
     whose key holds a NULL port and needs no join.
     """
+    fp = stored(fp.select(*[c for c in fp.columns if not c.startswith("_")]), "flow-packets")
     group = _flow_group(s)
     duration = _named([("flow_duration", (F.max("ts_us") - F.min("ts_us")).cast("double"))])
     aggs: dict[str, Column] = {}

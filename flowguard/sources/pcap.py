@@ -16,6 +16,7 @@ from __future__ import annotations
 import ipaddress
 import struct
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowguard.operators.flows import FlowSettings, flow_packets
+from flowguard.session import stored
 
 # Classic pcap magic numbers as read little-endian: (byte order, nanosecond).
 PCAP_MAGIC: dict[bytes, tuple[str, bool]] = {
@@ -34,6 +36,7 @@ PCAP_MAGIC: dict[bytes, tuple[str, bool]] = {
 ETH_IPV4, ETH_IPV6, ETH_VLAN, ETH_QINQ = 0x0800, 0x86DD, 0x8100, 0x88A8
 IPV6_EXTENSIONS = {0, 43, 60}  # hop-by-hop, routing, destination options
 IPV6_FRAGMENT = 44
+BATCH_ROWS = 20_000
 
 PACKET_FIELDS = (
     ("path", pa.string()), ("packet_id", pa.int64()), ("ts_us", pa.int64()),
@@ -126,48 +129,55 @@ def decode_frame(frame: bytes) -> tuple | None:
     return None
 
 
-def decode_pcap(content: bytes) -> tuple[str, list[tuple]]:
-    """(status, packet rows) of one capture file.
-
-    Status is 'failed' for an unknown magic number, 'empty' when no complete
-    record exists, else 'ok'. Rows are (packet_id, ts_us, *decode_frame fields)
-    with packet_id the record position counted over all records.
-    """
+def _records(content: bytes) -> Iterator[tuple[int, int, int]]:
+    """(time in microseconds, first byte, end) of every complete record."""
     kind = PCAP_MAGIC.get(bytes(content[:4]))
     if kind is None:
-        return "failed", []
+        return
     order, nanos = kind
     header = struct.Struct(order + "IIII")
-    pos, index, rows = 24, 0, []
+    pos = 24
     while pos + 16 <= len(content):
-        sec, frac, incl, _orig = header.unpack_from(content, pos)
-        start = pos + 16
-        if start + incl > len(content):
-            break  # the last record was cut short
-        ts_us = sec * 1_000_000 + (frac // 1000 if nanos else frac)
-        decoded = decode_frame(bytes(content[start:start + incl]))
+        sec, frac, kept, _ = header.unpack_from(content, pos)
+        start, pos = pos + 16, pos + 16 + kept
+        if pos > len(content):
+            return  # the last record was cut short
+        yield sec * 1_000_000 + (frac // 1000 if nanos else frac), start, pos
+
+
+def capture_status(content: bytes) -> str:
+    """'failed' for an unknown magic number, 'empty' without a complete record, else 'ok'."""
+    if bytes(content[:4]) not in PCAP_MAGIC:
+        return "failed"
+    return "empty" if next(_records(content), None) is None else "ok"
+
+
+def capture_packets(content: bytes) -> Iterator[tuple]:
+    """(packet_id, ts_us, *decode_frame fields) of each TCP and UDP packet of one file.
+
+    packet_id is the record's position, counted over all records.
+    """
+    for index, (ts_us, start, end) in enumerate(_records(content)):
+        decoded = decode_frame(bytes(content[start:end]))
         if decoded is not None:
-            rows.append((index, ts_us, *decoded))
-        index += 1
-        pos = start + incl
-    return ("ok" if index else "empty"), rows
+            yield (index, ts_us, *decoded)
+
+
+def _file_rows(path: str | None, content: pa.BinaryScalar) -> Iterator[tuple]:
+    """One status row, then the packets."""
+    data = memoryview(content.as_buffer()) if content.is_valid else b""
+    yield (path, *([None] * 11), capture_status(data))
+    for row in capture_packets(data):
+        yield (path, *row, None)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packets leave in batches of bounded size, however many a file holds."""
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        cols: list[list] = [[] for _ in PACKET_FIELDS]
-        for path, content in zip(paths, contents):
-            status, rows = decode_pcap(content or b"")
-            # One status row per file, then its packets.
-            for i, v in enumerate((path, *([None] * 11), status)):
-                cols[i].append(v)
-            for row in rows:
-                for i, v in enumerate((path, *row, None)):
-                    cols[i].append(v)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, type=t) for c, (_, t) in zip(cols, PACKET_FIELDS)], schema=ARROW_SCHEMA)
+        rows = chain.from_iterable(map(_file_rows, batch.column("path").to_pylist(), batch.column("content")))
+        while part := list(islice(rows, BATCH_ROWS)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, type=t) for c, (_, t) in zip(zip(*part), PACKET_FIELDS)], schema=ARROW_SCHEMA)
 
 
 def decode_captures(chunks: DataFrame) -> DataFrame:
@@ -180,21 +190,15 @@ def read_packets(chunks: DataFrame) -> DataFrame:
     return decode_captures(chunks).where(F.col("packet_id").isNotNull()).select(*PACKET_COLUMNS)
 
 
-def read_capture_folder(spark, folder: str, glob: str = "*.pcap") -> DataFrame:
-    """Capture files of a folder as ``(path, content)`` rows for the decoder."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", True).load(folder).select("path", "content"))
-
-
 def capture_report(chunks: DataFrame, idle_timeout_us: int = 120_000_000) -> DataFrame:
     """One row per capture file: status ('ok', 'empty' or 'failed'), decoded
     packets and flows (flows never span files); NULL counts for failed files.
 
     Status rows, packet rows and flow-start rows are unioned and reduced per
     file in one aggregation, so no join is needed. The decoded rows feed both
-    the counts and the flow assembly, so they are persisted once.
+    the counts and the flow assembly, so they are stored once.
     """
-    decoded = decode_captures(chunks).persist()
+    decoded = stored(decode_captures(chunks), "decoded-captures")
     packets = decoded.where(F.col("packet_id").isNotNull())
     starts = flow_packets(
         packets.drop("status").withColumnRenamed("path", "capture_file"),

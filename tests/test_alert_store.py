@@ -53,6 +53,9 @@ def test_null_source_is_set_aside_not_written(spark, tmp_path):
     assert (valid.count(), rejected.count()) == (2, 1)
     target = AlertTarget(path=str(tmp_path / "alerts"))
     assert write_alerts(alert_rows(spark, null_source=True), target, 5) == 2
+    assert write_alerts(alert_rows(spark, null_source=True), target, 5) == 2
+    aside = spark.read.parquet(target.set_aside).collect()
+    assert [(x.src_ip, x.batch_id) for x in aside] == [(None, 5)]
 
 
 def test_jdbc_append(spark):

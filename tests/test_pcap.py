@@ -3,12 +3,18 @@
 import ipaddress
 import struct
 
+import pyarrow as pa
 
-from flowguard.sources.pcap import capture_report, decode_pcap, read_packets
+from flowguard.sources import pcap as decoder
+from flowguard.sources.pcap import capture_packets, capture_report, capture_status, read_packets
 
 from conftest import DATA_DIR
 
 
+def decode_pcap(content):
+    return capture_status(content), list(capture_packets(content))
+
+
 def ip_bytes(addr):
     return ipaddress.ip_address(addr).packed
 
@@ -85,6 +91,14 @@ def test_bad_magic_and_header_only():
     assert decode_pcap(b"") == ("failed", [])
 
 
+def test_large_files_leave_in_batches_of_bounded_size():
+    content = pcap([(i, frame("10.0.0.1", "10.0.0.2", 1000, 80)) for i in range(2 * decoder.BATCH_ROWS)])
+    files = pa.RecordBatch.from_pydict({"path": ["a", "b", None], "content": [content, b"", None]})
+    out = list(decoder._decode_batches(iter([files])))
+    assert [x.num_rows for x in out] == [decoder.BATCH_ROWS, decoder.BATCH_ROWS, 3]
+    assert out[0].column("status")[0].as_py() == "ok" and out[2].column("status").to_pylist()[1:] == ["failed"] * 2
+
+
 def test_report_keeps_going_past_bad_files(spark):
     good = pcap([(i * 1_000_000, frame("10.0.0.1", "10.0.0.2", 1000, 80)) for i in range(3)]
                 + [(500_000_000, frame("10.0.0.1", "10.0.0.2", 1000, 80))])

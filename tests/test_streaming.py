@@ -11,6 +11,9 @@ from flowguard.schema import SNAKE_NAMES
 from flowguard.sources.alerts import AlertTarget, read_alerts
 from flowguard.sources.flow_files import read_flow_files
 from flowguard.streaming import jobs
+from flowguard.streaming.__main__ import main
+
+from test_pcap import frame, pcap
 
 
 def line(src, second, port=80, packets=1, minute=0, hour=0):
@@ -116,3 +119,21 @@ def test_watermark_drops_very_late_flows(spark, tmp_path, hosts):
     jobs.window_updates(spark, str(incoming), hosts, ckpt, out, config).awaitTermination()
     srcs = {r.src_ip for r in jobs.latest_updates(spark, out).collect()}
     assert srcs == {"10.9.0.1"}
+
+
+def test_detector_runs_from_the_command_line(spark, tmp_path, hosts):
+    stage(tmp_path / "in", ARRIVALS[1])
+    hosts.write.parquet(f"{tmp_path}/hosts")
+    for limit, names in ((250, {"DoS_HighRate"}), (251, set())):
+        out = f"{tmp_path}/alerts-{limit}"
+        assert main(["detect", f"{tmp_path}/in", f"{tmp_path}/hosts", out, f"{tmp_path}/state-{limit}", "--once",
+                     "--dos-flows", str(limit)]) == 0
+        assert {x.rule_attack_name for x in read_alerts(spark, AlertTarget(path=out)).collect()} == names
+
+
+def test_converter_runs_from_the_command_line(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.pcap").write_bytes(pcap([(i, frame("10.0.0.1", "10.0.0.2", 9, 80)) for i in range(5)]))
+    assert main(["convert", f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/state", "--once"]) == 0
+    flows = spark.read.option("header", True).csv(f"{tmp_path}/out/batch=0").collect()
+    assert [(x.src_ip, float(x.tot_fwd_pkts)) for x in flows] == [("10.0.0.1", 5.0)]
