@@ -127,3 +127,29 @@ def alert_reemissions(alerts: DataFrame, order: Iterable[str] = ID_ORDER) -> Dat
         F.col("_last.rule_attack_name").alias("last_label"),
         (F.col("_first.rule_attack_name") != F.col("_last.rule_attack_name")).alias("label_changed"),
     )
+
+
+def alert_incidents(current: DataFrame, gap_s: int = 300) -> DataFrame:
+    """Alert windows of one host pair merged into incidents.
+
+    ``current`` holds one row per window and host pair, as ``latest_alerts`` gives. A
+    window that starts at most ``gap_s`` seconds after the latest end so far continues
+    the incident. The main attack is the one with the largest label id, the first by
+    name among equals. A pair has at most one row per window, so its rows grow with
+    the time the log spans, not with the traffic.
+    """
+    in_time = Window.partitionBy("src_ip", "dst_ip").orderBy("window_start")
+    latest_end = F.max("window_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("window_start") - F.unix_micros(latest_end) > gap_s * 1_000_000
+    numbered = current.withColumn("_new", F.coalesce(apart, F.lit(False)).cast("int")).withColumn(
+        "_incident", F.sum("_new").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    main = F.min(F.struct(-F.col("rule_label_id"), F.col("rule_attack_name").alias("name")))["name"]
+    return numbered.groupBy("src_ip", "dst_ip", "_incident").agg(
+        F.min("window_start").alias("started_at"),
+        F.max("window_end").alias("ended_at"),
+        F.count(F.lit(1)).alias("windows"),
+        F.sum("flow_count").cast("long").alias("flows"),
+        F.sum(F.coalesce("pkt_count", F.lit(0))).cast("long").alias("packets"),
+        F.count_distinct("rule_attack_name").alias("attack_names"),
+        main.alias("main_attack"),
+    ).drop("_incident")

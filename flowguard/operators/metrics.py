@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowguard.config import BENIGN
+
 
 def confusion_matrix(scored: DataFrame, actual: str = "label",
                      predicted: str = "attack_name") -> DataFrame:
@@ -52,3 +54,31 @@ def class_metrics(confusion: DataFrame, labels: DataFrame) -> DataFrame:
         .otherwise(F.lit(0.0)).alias("f1"),
         _ratio("fp", F.col("fp") + F.col("tn")).alias("false_positive_rate"),
     )
+
+
+def attack_coverage(flows: DataFrame, outcomes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per attack label, how its windows were reported: by that name, another or not at all.
+
+    ``flows`` are labelled flows (ts, src_ip, dst_ip, attack_name), ``outcomes`` their
+    10 s windows with rule_attack_name, and ``labels`` the labels to report (label). A
+    window with several attacks counts for each.
+    """
+    attacked = flows.where(F.col("attack_name") != BENIGN).groupBy(
+        F.window("ts", "10 seconds")["start"].alias("_start"), F.col("src_ip").alias("_src"),
+        F.col("dst_ip").alias("_dst"), F.col("attack_name").alias("label")).agg(F.count(F.lit(1)).alias("_flows"))
+    named = attacked.join(
+        outcomes.select("window_start", "src_ip", "dst_ip", "rule_attack_name"),
+        (F.col("_start") == F.col("window_start")) & F.col("_src").eqNullSafe(F.col("src_ip"))
+        & (F.col("_dst") == F.col("dst_ip")))
+    outcome = F.col("rule_attack_name")
+    missed = outcome == BENIGN
+    counts = named.groupBy("label").agg(
+        F.sum("_flows").alias("flows"),
+        F.count(F.lit(1)).alias("windows"),
+        F.count_if(outcome == F.col("label")).alias("same_name"),
+        F.count_if((outcome != F.col("label")) & ~missed).alias("other_name"),
+        F.count_if(missed).alias("missed"),
+        F.sum(F.when(missed, F.col("_flows"))).alias("missed_flows"),
+    )
+    wanted = labels.where(F.col("label") != BENIGN).select("label").distinct()
+    return wanted.join(counts, "label", "left").na.fill(0)

@@ -5,6 +5,7 @@ Each function takes and returns a DataFrame and works on a table or a stream.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -74,6 +75,8 @@ def add_missing_features(df: DataFrame, features: Iterable[str] = MODEL_FEATURES
     """Add each absent feature as 0.0."""
     have = set(df.columns)
     missing = {f: F.lit(0.0) for f in features if f not in have}
+    if missing:
+        logging.getLogger(__name__).warning("input lacks features, which count as 0: %s", ", ".join(missing))
     return df.withColumns(missing) if missing else df
 
 

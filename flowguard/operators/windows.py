@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.config import SERVICE_COUNTERS, VOTE_COUNTERS
+from flowguard.config import SERVICE_COUNTERS, VOTE_COUNTERS, Thresholds
 from flowguard.operators.prepare import packet_total
 
 
@@ -77,3 +77,19 @@ def summarize_windows(df: DataFrame, *, window: str = "10 seconds", distinct: st
     if votes and not prediction:
         out = out.withColumns({c: F.lit(0).cast("long") for c, _ in VOTE_COUNTERS})
     return out
+
+
+def target_floods(windows: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Windows in which a target reaches the high-rate rule over all its sources.
+
+    ``windows`` are the counters per window and host pair. ``one_source`` tells whether
+    some known source reaches a threshold alone, so that the rules per pair see it too.
+    """
+    high = (F.col("flow_count") >= thresholds.dos_flows) | (F.col("pkt_count") >= thresholds.dos_pkts)
+    return windows.groupBy("window_start", "window_end", "dst_ip").agg(
+        F.sum("flow_count").alias("flow_count"),
+        F.sum("pkt_count").alias("pkt_count"),
+        F.count(F.lit(1)).alias("sources"),
+        F.max("flow_count").alias("top_source_flows"),
+        F.bool_or(high & F.col("src_ip").isNotNull()).alias("one_source"),
+    ).where(high)

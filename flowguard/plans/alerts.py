@@ -75,6 +75,13 @@ def alert_reemissions(spark: SparkSession, base: str) -> DataFrame:
     return ops.alert_reemissions(_log(spark, base))
 
 
+def alert_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Current alerts of each host pair merged into incidents at most 300 s apart."""
+    log = _log(spark, base).select("id", "batch_id", "window_start", "window_end", "src_ip", "dst_ip",
+                                   "rule_attack_name", "rule_label_id", "flow_count", "pkt_count")
+    return ops.alert_incidents(ops.latest_alerts(log), 300)
+
+
 def write_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Store the label-driven alerts as batch 0 of a new table and read them back."""
     target = AlertTarget(path=new_run_dir(spark, "alert-table"))

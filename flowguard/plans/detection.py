@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowguard.config import VOTE_COUNTERS, Thresholds
 from flowguard.functions import parse_event_time
 from flowguard.functions.columns import floor_to_long
+from flowguard.operators import metrics
 from flowguard.operators.detect import timed_targets
 from flowguard.operators.prepare import service_flags as flag_services
 from flowguard.operators.rules import apply_rules, select_alerts
@@ -77,6 +78,13 @@ def rule_outcome_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def attack_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per attack label, the windows that the rules name correctly, otherwise or not."""
+    return metrics.attack_coverage(
+        labelled_target_flows(spark, base), apply_rules(label_window_summary(spark, base)),
+        table(spark, base, "labeled_flows"))
+
+
 def parse_flow_times(spark: SparkSession, base: str) -> DataFrame:
     """Flows whose event-time text is readable, with the parsed ``ts``."""
     ensure_utc(spark)
@@ -174,7 +182,7 @@ def portscan_threshold_disagreement(spark: SparkSession, base: str,
 
 __all__ = [
     "window_summary", "window_summary_approx", "volume_rule_alerts", "label_window_summary",
-    "label_rule_alerts", "tuned_rule_alerts", "rule_outcome_counts", "parse_flow_times",
+    "label_rule_alerts", "tuned_rule_alerts", "rule_outcome_counts", "attack_coverage", "parse_flow_times",
     "packet_totals", "service_flags", "label_vote_classes", "late_flows",
     "flow_feature_quality", "portscan_threshold_disagreement",
 ]

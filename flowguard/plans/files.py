@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from flowguard.session import ensure_utc, new_run_dir, table
+from flowguard.operators import feature_reports
+from flowguard.session import ensure_utc, new_run_dir, stored, table
 from flowguard.sources import flow_files as ff
 
 
@@ -30,3 +33,13 @@ def infer_flow_schema(spark: SparkSession, base: str) -> DataFrame:
     report = ff.infer_flow_schema(files).persist()
     ff.save_schema(spark, ff.schema_from_inference(report), new_run_dir(spark, "flow-schema"))
     return report
+
+
+def feature_supply(spark: SparkSession, base: str) -> DataFrame:
+    """How many arriving flow files lack each model feature; logs a warning that names them."""
+    report = stored(feature_reports.feature_supply(table(spark, base, "live_flow_files")), "feature-supply")
+    lacking = [r["feature"] for r in report.where("missing_files > 0").orderBy("position").collect()]
+    if lacking:
+        logging.getLogger(__name__).warning(
+            "flow files lack model features, which count as 0: %s", ", ".join(lacking))
+    return report
