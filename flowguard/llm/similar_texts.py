@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from flowguard.llm.connected import components
 from flowguard.llm.word_hashes import shingles, word_hashes
@@ -70,10 +70,15 @@ def _signed(size: int, trees: int, length: int):
     return sign
 
 
-def _key_bits(keys: DataFrame) -> np.ndarray:
-    """A bitmap of FILTER_BITS bits with one bit set for each text_key; its size is fixed."""
-    place = F.pmod(F.xxhash64("text_key"), F.lit(FILTER_BITS))
-    words = keys.select(F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit")).groupBy("word").agg(
+def _place(text_key: str, doc_id: str) -> Column:
+    """The bit that stands for one copy of a text."""
+    return F.pmod(F.xxhash64(text_key, doc_id), F.lit(FILTER_BITS))
+
+
+def _key_bits(copies: DataFrame) -> np.ndarray:
+    """A bitmap of FILTER_BITS bits with one bit set for each (text_key, doc_id); its size is fixed."""
+    place = _place("text_key", "doc_id")
+    words = copies.select(F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit")).groupBy("word").agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))).alias("bits")).toPandas()
     out = np.zeros(FILTER_BITS // 64, np.int64)
     out[words["word"].to_numpy(np.int64)] = words["bits"]
@@ -86,7 +91,7 @@ def _possibly(shared):
         for batch in batches:
             place = batch.column("place").to_numpy().astype(np.uint64)
             hit = shared.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)
-            yield batch.filter(pa.array(hit == 1)).select(["text_key", "text"])
+            yield batch.filter(pa.array(hit == 1)).select(["text_key", "copy", "text"])
     return choose
 
 
@@ -187,7 +192,8 @@ def similar_texts(docs: DataFrame, folder: str, threshold: float = 0.8, size: in
         "has_words boolean, prefixes array<bigint>",
     ).write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
-    texts = signed.filter("has_words").groupBy("text_key").agg(F.first("prefixes").alias("prefixes"))
+    texts = signed.filter("has_words").groupBy("text_key").agg(
+        F.first("prefixes").alias("prefixes"), F.min("doc_id").alias("doc_id"))
     paths = texts.select("text_key", F.posexplode("prefixes").alias("tree", "prefix"))
     met = paths.groupBy("prefix").agg(F.count("*").alias("n")).filter("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK)
@@ -204,13 +210,17 @@ def similar_texts(docs: DataFrame, folder: str, threshold: float = 0.8, size: in
     groups = spark.read.parquet(f"{folder}/groups")
     needed = groups.select("group", "tree", "a", "b", F.explode("members").alias("m")).select(
         "group", "tree", "a", "b", "m.*")
-    wanted = needed.select("text_key").distinct()
+    # Of the copies of a text only that with the smallest doc_id is read again, so that no text piles up in a task.
+    needed.select("text_key").distinct().join(texts.select("text_key", "doc_id"), "text_key").write.parquet(
+        f"{folder}/wanted")
+    wanted = spark.read.parquet(f"{folder}/wanted")
     likely = keyed.filter("text IS NOT NULL").select(
-        "text_key", "text", F.pmod(F.xxhash64("text_key"), F.lit(FILTER_BITS)).alias("place")).mapInArrow(
-        _possibly(spark.sparkContext.broadcast(_key_bits(wanted))), "text_key binary, text string")
-    (likely.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
+        "text_key", F.xxhash64("doc_id").alias("copy"), "text", _place("text_key", "doc_id").alias("place")).mapInArrow(
+        _possibly(spark.sparkContext.broadcast(_key_bits(wanted))), "text_key binary, copy bigint, text string")
+    (likely.join(wanted.select("text_key", F.xxhash64("doc_id").alias("copy")), ["text_key", "copy"], "left_semi")
+     .dropDuplicates(["text_key", "copy"]).select("text_key", "text")
      .mapInArrow(_shingled(size), "text_key binary, shingles binary").write.parquet(f"{folder}/shingles"))
-    sets = spark.read.parquet(f"{folder}/shingles").join(texts, "text_key")
+    sets = spark.read.parquet(f"{folder}/shingles").join(texts.drop("doc_id"), "text_key")
     full = needed.join(sets, "text_key").groupBy("group", "tree", "a", "b").agg(
         F.collect_list(F.struct("text_key", "block", "prefixes", "shingles")).alias("members"))
     full.drop("group").mapInArrow(
