@@ -2,13 +2,17 @@
 
 Every text gives a vector of transformed statistics. For each group, a minimum
 covariance determinant estimate is found by concentration steps: the mean and covariance of
-the half to three quarters of the texts nearest to the last estimate, again and again. Texts far
-from their group's estimate, by Mahalanobis distance, are rejected. All of it is
-built-in column expressions and aggregates; no step gathers a group in one task.
+the half of the texts nearest to the last estimate, again and again. They run from several
+starts, and the estimate with the smallest determinant stays, so that it withstands almost
+half of a group being poor. Texts far from their group's estimate, by Mahalanobis distance,
+are rejected. All of it is built-in column expressions and aggregates; no step gathers a
+group in one task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 SPACES = " \t\n\u000b\f\r"
@@ -16,8 +20,30 @@ GAP = r"[\x20\x09-\x0D]+"
 #: Standard deviations, in transformed units, that every group is granted at least: a repeated line is common.
 FLOORS = {"length": 0.1, "signs": 0.07, "lines": 0.2, "repeats": 0.2, "capitals": 0.1}
 STATISTICS = list(FLOORS)
-#: Median of the chi-square distribution with as many degrees of freedom as statistics.
-CHI_MEDIAN = 4.351
+#: Points of each statistic's distribution that the starts are read from: 0, 1/40, ..., 1.
+POINTS = 40
+
+
+def chi_square_share(value: float, degrees: int) -> float:
+    """Share of the chi-square distribution below ``value``, for odd ``degrees`` of freedom."""
+    share, term = math.erf(math.sqrt(value / 2)), math.sqrt(2 * value / math.pi) * math.exp(-value / 2)
+    for k in range(3, degrees + 1, 2):
+        share, term = share - term, term * value / k
+    return share
+
+
+def chi_square_quantile(share: float) -> float:
+    """Squared distance within which ``share`` of a normal sample of the statistics lies."""
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if chi_square_share(middle, len(STATISTICS)) < share else (low, middle)
+    return high
+
+
+def _widening(share: float) -> float:
+    """Covariance of a normal sample over that of the ``share`` of it nearest to the centre."""
+    return share / chi_square_share(chi_square_quantile(share), len(STATISTICS) + 2)
 
 
 def word_array(text: Column) -> Column:
@@ -97,18 +123,73 @@ def _factored(estimate: DataFrame) -> DataFrame:
     return estimate.drop(*[f"c_{i}_{j}" for i in range(len(STATISTICS)) for j in range(i + 1)])
 
 
-def judge_texts(docs: DataFrame, folder: str, core: float = 0.75, steps: int = 3, cutoff: float = 65.0,
+def _starts(rows: DataFrame, folder: str) -> DataFrame:
+    """Four first estimates of each pool, all with the spread of each statistic's shortest half.
+
+    Their centres are the middle of that half, the median and both quartiles.
+    """
+    half = POINTS // 2
+    points = rows.groupBy("pool").agg(*[
+        F.percentile_approx(c, [i / POINTS for i in range(POINTS + 1)], 10_000).alias(c) for c in STATISTICS])
+    points.write.parquet(f"{folder}/points")
+
+    def shortest_half(c: str) -> Column:
+        return F.array_min(F.transform(F.sequence(F.lit(0), F.lit(half)), lambda i: F.struct(
+            (F.get(c, i + half) - F.get(c, i)).alias("width"), ((F.get(c, i + half) + F.get(c, i)) / 2).alias("middle"))))
+
+    rows.sparkSession.read.parquet(f"{folder}/points").select(
+        "pool", *STATISTICS, *[shortest_half(c).alias(f"half_{c}") for c in STATISTICS]).write.parquet(f"{folder}/halves")
+    shortest = rows.sparkSession.read.parquet(f"{folder}/halves")
+    centres = [[F.col(f"half_{c}.middle") for c in STATISTICS],
+               *[[F.col(c)[at] for c in STATISTICS] for at in (half, half // 2, half + half // 2)]]
+    return shortest.select(
+        "pool", *[F.pow(F.col(f"half_{c}.width") / 1.349, 2).alias(f"c_{i}_{i}") for i, c in enumerate(STATISTICS)],
+        *[F.lit(0.0).alias(f"c_{i}_{j}") for i in range(len(STATISTICS)) for j in range(i)],
+        F.inline(F.array(*[F.struct(F.lit(start).alias("start"), *[
+            x.alias(f"mean_{c}") for c, x in zip(STATISTICS, centre)]) for start, centre in enumerate(centres)])))
+
+
+def _moments(near: DataFrame, share: float) -> DataFrame:
+    """Mean and covariance of each estimate's nearest texts, which are ``share`` of a normal sample."""
+    return near.groupBy("pool", "start").agg(*[F.avg(c).alias(f"mean_{c}") for c in STATISTICS], *[
+        (F.covar_samp(a, b) * _widening(share)).alias(f"c_{i}_{j}")
+        for i, a in enumerate(STATISTICS) for j, b in enumerate(STATISTICS[:i + 1])])
+
+
+def _pools(counted: DataFrame, key: Column, least_rows: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The pool that judges each source_group, and the source_groups whose texts make up each pool."""
+    spark = counted.sparkSession
+    language = F.xxhash64(F.col("lang"), F.col("lang").isNull(), F.lit("language"))
+    rest = F.xxhash64(F.col("lang"), F.col("lang").isNull(), F.lit("small sources"))
+    counted.filter("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("n")).select(
+        key.alias("source_group"), language.alias("language"), "n",
+        F.when(F.col("n") >= least_rows, key).otherwise(rest).alias("own")).write.parquet(f"{folder}/sizes")
+    sizes = spark.read.parquet(f"{folder}/sizes")
+    own = sizes.groupBy("own").agg(F.sum("n").alias("own_n"))
+    languages = sizes.groupBy("language").agg(F.sum("n").alias("language_n"))
+    everything = F.lit(0).cast("bigint")
+    sizes.join(own, "own").join(languages, "language").select(
+        "source_group", "own", "language", F.when(F.col("own_n") >= least_rows, F.col("own")).alias("pool"),
+    ).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    members = groups.select("source_group", F.explode(F.array("own", "language", everything)).alias("pool")).join(
+        groups.select("pool").distinct(), "pool", "left_semi")
+    return groups.select("source_group", "pool"), members
+
+
+def judge_texts(docs: DataFrame, folder: str, core: float = 0.5, steps: int = 4, cutoff: float = 65.0,
                 least_rows: int = 50) -> DataFrame:
     """doc_id, the counts of ``text_statistics``, base_failed, distance and kept for every row.
 
     ``docs`` needs doc_id, text, lang and source; other columns are ignored.
     base_failed: fewer than 50 words, or more than half of them in repeated windows.
     The others of a (lang, source) form a group, NULL counting as a value of its own;
-    groups with fewer than ``least_rows`` texts are joined within their language, and
-    what is still smaller keeps its texts. distance is the squared Mahalanobis distance,
-    scaled so that its median in the group is that of a normal sample; a text is
-    rejected beyond ``cutoff``. ``core`` is the share of a group that the estimate rests
-    on, ``steps`` the number of concentration steps. Tables are written under ``folder``.
+    groups with fewer than ``least_rows`` texts are joined within their language. What is
+    still smaller keeps its texts. distance is the squared Mahalanobis
+    distance; a text is rejected beyond ``cutoff``. ``core`` is the share of a group
+    that the estimate rests on, ``steps`` the number of concentration steps from each
+    start; the texts within the 97.5% quantile of the best one give the final estimate.
+    Tables are written under ``folder``.
     """
     spark = docs.sparkSession
     counted = text_statistics(docs).withColumn("base_failed", (F.col("n_words") < 50) | (
@@ -116,41 +197,30 @@ def judge_texts(docs: DataFrame, folder: str, core: float = 0.75, steps: int = 3
     counted.write.parquet(f"{folder}/counts")
     counted = spark.read.parquet(f"{folder}/counts")
     key = F.xxhash64(F.struct("lang", "source"), F.col("lang").isNull(), F.col("source").isNull())
-    rest = F.xxhash64(F.col("lang"), F.col("lang").isNull(), F.lit("small sources"))
-    sizes = counted.filter("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("n")).select(
-        key.alias("source_group"), F.when(F.col("n") >= least_rows, key).otherwise(rest).alias("pool"))
-    sizes.write.parquet(f"{folder}/groups")
-    rows = counted.filter("NOT base_failed").select(
-        "doc_id", key.alias("source_group"), *[v.alias(k) for k, v in _vector().items()]).join(
-        spark.read.parquet(f"{folder}/groups"), "source_group").drop("source_group")
-    middle = rows.groupBy("pool").agg(*[F.percentile_approx(c, 0.5, 10_000).alias(f"mean_{c}") for c in STATISTICS])
-    spread = rows.join(middle, "pool").groupBy("pool").agg(
-        F.count("*").alias("n"), *[F.first(f"mean_{c}").alias(f"mean_{c}") for c in STATISTICS],
-        *[F.pow(1.4826 * F.percentile_approx(F.abs(F.col(c) - F.col(f"mean_{c}")), 0.5, 10_000), 2).alias(f"c_{i}_{i}")
-          for i, c in enumerate(STATISTICS)])
-    for i in range(len(STATISTICS)):
-        for j in range(i):
-            spread = spread.withColumn(f"c_{i}_{j}", F.lit(0.0))
-    for step in range(steps + 1):
+    groups, members = _pools(counted, key, least_rows, folder)
+    counted.filter("NOT base_failed").select(
+        key.alias("source_group"), *[v.alias(k) for k, v in _vector().items()]).join(
+        members, "source_group").drop("source_group").write.parquet(f"{folder}/vectors")
+    rows = spark.read.parquet(f"{folder}/vectors")
+    spread = _starts(rows, folder)
+    for step in range(steps):
         _factored(spread).write.parquet(f"{folder}/estimate-{step}")
-        measured = _distance(rows.join(spark.read.parquet(f"{folder}/estimate-{step}"), "pool"))
-        cut = measured.groupBy("pool").agg(
-            F.percentile_approx("distance", core, 10_000).alias("cut"),
-            F.percentile_approx("distance", 0.5, 10_000).alias("middle"))
-        cut.write.parquet(f"{folder}/cut-{step}")
-        cut = spark.read.parquet(f"{folder}/cut-{step}")
-        if step < steps:
-            spread = measured.select("pool", "distance", *STATISTICS).join(cut, "pool").filter(
-                "distance <= cut").groupBy("pool").agg(
-                F.count("*").alias("n"), *[F.avg(c).alias(f"mean_{c}") for c in STATISTICS],
-                *[F.covar_samp(a, b).alias(f"c_{i}_{j}")
-                  for i, a in enumerate(STATISTICS) for j, b in enumerate(STATISTICS[:i + 1])])
-    estimate = spark.read.parquet(f"{folder}/estimate-{steps}").join(cut, "pool")
-    groups = spark.read.parquet(f"{folder}/groups").join(estimate, "pool", "left")
-    all_rows = counted.withColumn("source_group", key).join(groups, "source_group", "left")
-    scaled = F.col("distance") * CHI_MEDIAN / F.greatest(F.col("middle"), F.lit(CHI_MEDIAN / 4))
-    judged = _distance(all_rows.withColumns(_vector())).withColumn(
-        "distance", F.when(~F.col("base_failed") & (F.col("n") >= core * least_rows), scaled))
+        measured = _distance(rows.join(spark.read.parquet(f"{folder}/estimate-{step}"), "pool")).select(
+            "pool", "start", "distance", *STATISTICS)
+        measured.groupBy("pool", "start").agg(F.percentile_approx("distance", core, 10_000).alias("cut")).write.parquet(
+            f"{folder}/cut-{step}")
+        spread = _moments(measured.join(spark.read.parquet(f"{folder}/cut-{step}"), ["pool", "start"]).filter(
+            "distance <= cut"), core)
+    size = sum((F.log(f"l_{i}_{i}") for i in range(len(STATISTICS))), F.lit(0.0))
+    found = _factored(spread)
+    found.groupBy("pool").agg(F.min_by(F.struct(*[c for c in found.columns if c != "pool"]), F.struct(
+        size, "start")).alias("best")).select("pool", "best.*").write.parquet(f"{folder}/best")
+    near = _distance(rows.join(spark.read.parquet(f"{folder}/best"), "pool")).filter(
+        F.col("distance") <= chi_square_quantile(0.975))
+    _factored(_moments(near, 0.975)).write.parquet(f"{folder}/estimate")
+    judges = groups.join(spark.read.parquet(f"{folder}/estimate"), "pool")
+    judged = _distance(counted.withColumn("source_group", key).join(judges, "source_group", "left").withColumns(
+        _vector())).withColumn("distance", F.when(~F.col("base_failed"), F.col("distance")))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept"))

@@ -200,6 +200,31 @@ def test_outliers_are_rejected_and_their_columns_kept(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(200))
 
 
+@pytest.fixture(scope="module")
+def rejected(spark):
+    """Rejected and all doc_ids by kind of made-up text, from one table of several languages and sources."""
+    rng = random.Random(8)
+
+    def signed(text, root):
+        """The text with about the square of ``root`` of its letters replaced by signs."""
+        return "".join(rng.choice("#*$%&|<>") if c != " " and rng.random() < root ** 2 else c for c in text)
+
+    junk = [re.sub(" ", "*** ", t) for t in sentences(140, 80, 6)]
+    kinds = [("plain", "xx", "a", sentences(500, 80, 2)), ("small", "xx", "b", junk[:40]),
+             ("good", "yy", "a", sentences(120, 80, 4)), ("junk", "yy", "a", junk[40:120]),
+             ("wide", "zz", "a", [signed(t, rng.gauss(0.35, 0.08)) for t in sentences(300, 80, 5)]),
+             ("odd", "zz", "a", [signed(t, 0.35 + 6 * 0.08) for t in sentences(5, 80, 3)]), ("alone", "ww", "a", junk[120:])]
+    rows = [(f"{kind} {i}", t, lang, source) for kind, lang, source, texts in kinds for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string, source string")
+    found = text_rules.judge_texts(docs, new_run_dir(spark, "t")).filter("NOT kept").collect()
+    gone = Counter(r["doc_id"].split()[0] for r in found)
+    return {kind: (gone[kind], len(texts)) for kind, _, _, texts in kinds}
+
+
+def test_a_source_with_two_fifths_of_junk_loses_all_of_it(rejected):
+    assert rejected["junk"] == (80, 80) and rejected["good"][0] <= 2
+
+
 def test_urls_follow_rules_then_the_classifier(spark):
     urls = ["http://a.example.org/en/1?x", "https://EXAMPLE.org/en/2", "http://example.com/fr/3", "http://x.com/de/", None,
             "no host", "http://org", "http://casinonight.net/en", "http://garden.net/en", "http://xexample.org/es/1"]
