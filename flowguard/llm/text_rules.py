@@ -112,13 +112,13 @@ def _distance(table: DataFrame) -> DataFrame:
 
 
 def _factored(estimate: DataFrame) -> DataFrame:
-    """Cholesky factor l_i_j of each group's covariance c_i_j, with the floors added to its diagonal."""
+    """Cholesky factor l_i_j of each group's covariance c_i_j, with a diagonal of at least the floors."""
     for i, name in enumerate(STATISTICS):
         for j in range(i + 1):
             rest = F.coalesce(F.col(f"c_{i}_{j}"), F.lit(0.0))
             for k in range(j):
                 rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
-            value = F.sqrt(F.greatest(rest, F.lit(0.0)) + FLOORS[name] ** 2) if i == j else rest / F.col(f"l_{j}_{j}")
+            value = F.sqrt(F.greatest(rest, F.lit(FLOORS[name] ** 2))) if i == j else rest / F.col(f"l_{j}_{j}")
             estimate = estimate.withColumn(f"l_{i}_{j}", value)
     return estimate.drop(*[f"c_{i}_{j}" for i in range(len(STATISTICS)) for j in range(i + 1)])
 
@@ -177,7 +177,7 @@ def _pools(counted: DataFrame, key: Column, least_rows: int, folder: str) -> tup
     return groups.select("source_group", "pool"), members
 
 
-def judge_texts(docs: DataFrame, folder: str, core: float = 0.5, steps: int = 4, cutoff: float = 65.0,
+def judge_texts(docs: DataFrame, folder: str, core: float = 0.5, steps: int = 4, quantile: float = 0.999,
                 least_rows: int = 50) -> DataFrame:
     """doc_id, the counts of ``text_statistics``, base_failed, distance and kept for every row.
 
@@ -186,7 +186,8 @@ def judge_texts(docs: DataFrame, folder: str, core: float = 0.5, steps: int = 4,
     The others of a (lang, source) form a group, NULL counting as a value of its own;
     groups with fewer than ``least_rows`` texts are joined within their language. What is
     still smaller keeps its texts. distance is the squared Mahalanobis
-    distance; a text is rejected beyond ``cutoff``. ``core`` is the share of a group
+    distance; a text is rejected beyond the ``quantile`` of the chi-square distribution, which
+    a normal sample exceeds in one of a thousand texts. ``core`` is the share of a group
     that the estimate rests on, ``steps`` the number of concentration steps from each
     start; the texts within the 97.5% quantile of the best one give the final estimate.
     Tables are written under ``folder``.
@@ -223,7 +224,7 @@ def judge_texts(docs: DataFrame, folder: str, core: float = 0.5, steps: int = 4,
         _vector())).withColumn("distance", F.when(~F.col("base_failed"), F.col("distance")))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
-        (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept"))
+        (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= chi_square_quantile(quantile))).alias("kept"))
 
 
 def keep_good_texts(docs: DataFrame, folder: str, **options) -> DataFrame:

@@ -225,6 +225,11 @@ def test_a_source_with_two_fifths_of_junk_loses_all_of_it(rejected):
     assert rejected["junk"] == (80, 80) and rejected["good"][0] <= 2
 
 
+def test_cutoff_is_the_chi_square_quantile_in_groups_of_wide_spread(rejected):
+    assert text_rules.chi_square_quantile(0.999) == pytest.approx(20.515, abs=1e-3)
+    assert rejected["odd"] == (5, 5) and rejected["wide"][0] <= 6
+
+
 def test_urls_follow_rules_then_the_classifier(spark):
     urls = ["http://a.example.org/en/1?x", "https://EXAMPLE.org/en/2", "http://example.com/fr/3", "http://x.com/de/", None,
             "no host", "http://org", "http://casinonight.net/en", "http://garden.net/en", "http://xexample.org/es/1"]
