@@ -169,7 +169,8 @@ def _pools(counted: DataFrame, key: Column, least_rows: int, folder: str) -> tup
     languages = sizes.groupBy("language").agg(F.sum("n").alias("language_n"))
     everything = F.lit(0).cast("bigint")
     sizes.join(own, "own").join(languages, "language").select(
-        "source_group", "own", "language", F.when(F.col("own_n") >= least_rows, F.col("own")).alias("pool"),
+        "source_group", "own", "language", F.when(F.col("own_n") >= least_rows, F.col("own")).when(
+            F.col("language_n") >= least_rows, F.col("language")).otherwise(everything).alias("pool"),
     ).write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
     members = groups.select("source_group", F.explode(F.array("own", "language", everything)).alias("pool")).join(
@@ -185,7 +186,8 @@ def judge_texts(docs: DataFrame, folder: str, core: float = 0.5, steps: int = 4,
     base_failed: fewer than 50 words, or more than half of them in repeated windows.
     The others of a (lang, source) form a group, NULL counting as a value of its own;
     groups with fewer than ``least_rows`` texts are joined within their language. What is
-    still smaller keeps its texts. distance is the squared Mahalanobis
+    still smaller is judged by the estimate of its whole language, or by that of all
+    documents if the language has too few texts as well. distance is the squared Mahalanobis
     distance; a text is rejected beyond the ``quantile`` of the chi-square distribution, which
     a normal sample exceeds in one of a thousand texts. ``core`` is the share of a group
     that the estimate rests on, ``steps`` the number of concentration steps from each

@@ -230,6 +230,10 @@ def test_cutoff_is_the_chi_square_quantile_in_groups_of_wide_spread(rejected):
     assert rejected["odd"] == (5, 5) and rejected["wide"][0] <= 6
 
 
+def test_small_sources_are_judged_by_their_language_then_by_all(rejected):
+    assert rejected["small"] == (40, 40) and rejected["alone"] == (20, 20) and rejected["plain"][0] <= 5
+
+
 def test_urls_follow_rules_then_the_classifier(spark):
     urls = ["http://a.example.org/en/1?x", "https://EXAMPLE.org/en/2", "http://example.com/fr/3", "http://x.com/de/", None,
             "no host", "http://org", "http://casinonight.net/en", "http://garden.net/en", "http://xexample.org/es/1"]
