@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 #: Licence texts and notices by SPDX identifier, in their usual wording.
@@ -41,27 +44,49 @@ ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUT
 DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
 USE OR PERFORMANCE OF THIS SOFTWARE."""),
+    *[(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in sorted(
+        (files(__package__) / "licence_texts").iterdir(), key=lambda x: x.name) if file.name.endswith(".txt")],
 ]
 #: Spellings that count as the same word, after lower-casing.
 SPELLINGS = {"licence": "license", "sub-license": "sublicense", "non-infringement": "noninfringement",
              "merchantibility": "merchantability", "acknowledgement": "acknowledgment"}
-#: Every known text has one of these in its canonical form, and so in its original.
-ANCHOR = "(?i)licen[cs]e|permission"
+#: What follows the word copyright inside licence texts; anything else is the name of a holder.
+BODY = ("and|are|disclaimer|doctrines|holder|holders|if|interest|law|license|notice|notices|on|owner|"
+        "ownership|permission|statement|treaty")
+COPYRIGHT = (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|\d)|\(c\)|©|all rights reserved\W*$|copyright[^\S\n]+(?=\p{L})"
+             rf"(?!(?:{BODY})\b|the(?:\s+(?:software|library|program)\b|[^\S\n]*$))).*$")
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines and punctuation, with one spelling of each word."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright\s*(\(c\)|©|\d)|\(c\)|©).*$", " ")
+    """Lower case, without copyright lines, item numbers and punctuation, with one spelling of each word."""
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT, " "), r"(?m)^[^\S\n]*\d+\.[^\S\n]+", " ")
     for spelling, common in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(common))
     return F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
 
+def anchor(texts: list[str]) -> str:
+    """A pattern that the lower-case original of each of the canonical ``texts`` has: few, long words."""
+    left, words = [t for t in texts if t], set()
+    while left:
+        choice = {w for t in left for w in ([x for x in t.split() if len(x) > 6] or [max(t.split(), key=len)])}
+        best = max(choice, key=lambda w: (sum(w in t for t in left), len(w), w))
+        left = [t for t in left if best not in t]
+        words.add(best)
+    for spelling, common in reversed(SPELLINGS.items()):
+        words |= {w.replace(common, spelling) for w in words}
+    return "|".join(map(re.escape, sorted(words))) or "(?!)"
+
+
+def canonical_texts(spark: SparkSession, known: list[tuple[str, str]]) -> DataFrame:
+    """licence and canonical text of each known text that has words."""
+    rows = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in known])
+    return spark.range(1).select(F.inline(rows)).select("licence", canonical(F.col("text")).alias("text")).filter("text != ''")
+
+
 def known_digests(spark: SparkSession, known: list[tuple[str, str]]) -> DataFrame:
     """digest and licence of each known text; equal texts count for the identifier that sorts first."""
-    rows = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in known])
-    return spark.range(1).select(F.inline(rows)).groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest")).agg(
-        F.min("licence").alias("licence"))
+    return canonical_texts(spark, known).groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("licence").alias("licence"))
 
 
 def scan_licences(docs: DataFrame, known: list[tuple[str, str]] = KNOWN) -> DataFrame:
@@ -69,15 +94,16 @@ def scan_licences(docs: DataFrame, known: list[tuple[str, str]] = KNOWN) -> Data
 
     licence: the known text that the entire document is, or NULL. notices: the known
     texts that single lines of the document are, each once, in order of their names.
-    Case, punctuation, white space, copyright lines and equivalent spellings make no
+    Case, punctuation, white space, item numbers, copyright lines and equivalent spellings make no
     difference. NULL and empty texts match nothing. Rows that share a doc_id share their
     findings. ``known`` is a list of a few hundred texts at most.
     """
     digests = known_digests(docs.sparkSession, known)
-    likely = docs.filter(F.col("text").rlike(ANCHOR)).select("doc_id", "text")
+    pattern = anchor([row["text"] for row in canonical_texts(docs.sparkSession, known).collect()])
+    likely = docs.filter(F.lower("text").rlike(pattern)).select("doc_id", "text")
     whole = likely.select("doc_id", F.lit(True).alias("entire"), F.sha2(canonical(F.col("text")), 256).alias("digest"))
     lines = likely.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).filter(
-        F.col("line").rlike(ANCHOR)).select(
+        F.lower("line").rlike(pattern)).select(
         "doc_id", F.lit(False).alias("entire"), F.sha2(canonical(F.col("line")), 256).alias("digest"))
     found = whole.unionByName(lines).join(digests, "digest").groupBy("doc_id").agg(
         F.min(F.when(F.col("entire"), F.col("licence"))).alias("licence"),

@@ -301,6 +301,16 @@ def test_licences_of_texts_and_lines(spark, odd_docs):
     assert licences.scan_licences(odd_docs).count() == odd_docs.count()
 
 
+def test_full_licence_texts_match_with_any_copyright_line(spark):
+    full = [(name, text) for name, text in licences.KNOWN if len(text) > 500]
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= {n for n, _ in full}
+    docs = made_up_docs(spark, ["Copyright The Some Authors. All rights reserved.\n\n" + text for _, text in full] + ["Plain words."])
+    found = licences.scan_licences(docs).orderBy("doc_id").collect()
+    assert [r["licence"] for r in found] == [name for name, _ in full] + [None]
+    own = licences.scan_licences(docs, [("own", "plain WORDS")]).filter("licence = 'own'").collect()
+    assert [r["doc_id"] for r in own] == [len(full)]
+
+
 def test_operators_take_empty_tables(spark):
     none = made_up_docs(spark, ["x"]).limit(0)
     model = jobs.tokenizer_file("piece_bpe_32k.model")
