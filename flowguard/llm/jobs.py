@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowguard.llm import (
-    languages, licences, mixing, pieces, similar_texts, text_grades, text_rules, token_files, top_vectors, url_filter,
+    collocations, fingerprints, languages, licences, mixing, pieces, similar_texts, spellings, text_grades, text_rules,
+    token_files, top_vectors, url_filter,
 )
 from flowguard.session import new_run_dir, table
 
@@ -84,3 +85,19 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence texts and notices in every document."""
     return licences.scan_licences(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"), new_run_dir(spark, "collocations"))
+
+
+def copied_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with nearly the same SimHash fingerprint."""
+    return fingerprints.close_texts(table(spark, folder, "documents"), new_run_dir(spark, "fingerprints"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words with their more frequent one-letter variants."""
+    words = spellings.count_words(table(spark, folder, "documents"))
+    return spellings.spelling_variants(words, new_run_dir(spark, "spellings"))

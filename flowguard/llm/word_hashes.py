@@ -29,9 +29,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def powers(length: int) -> np.ndarray:
+    """At least ``length`` powers of BASE modulo 2 ** 64, from the zeroth on."""
     global _powers
     if len(_powers) < length:
-        _powers = np.cumprod(np.concatenate([[1], np.full(2 * length, BASE, np.uint64)]), dtype=np.uint64)
+        _powers = np.full(2 * length + 1, BASE, np.uint64)
+        _powers[0] = 1
+        np.cumprod(_powers, out=_powers)
     return _powers
 
 
@@ -56,7 +59,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return mix(np.add.reduceat(terms, first)), counts
 
 
-def _parts(data: np.ndarray) -> Iterator[np.ndarray]:
+def parts(data: np.ndarray) -> Iterator[np.ndarray]:
     """``data`` in pieces of about a slice, cut only at white space."""
     at = 0
     while at < len(data):
@@ -100,7 +103,7 @@ def word_hashes(texts: pa.Array, table: np.ndarray | None = None,
         end = min(end, len(texts))
         own = data[offsets[row]:offsets[end]]
         if len(own) > SLICE_BYTES:
-            hashes = np.concatenate([hashed(x, np.array([0, len(x)]))[0] for x in _parts(own)])
+            hashes = np.concatenate([hashed(x, np.array([0, len(x)]))[0] for x in parts(own)])
             yield hashes, np.array([len(hashes)])
         else:
             yield hashed(own, offsets[row:end + 1] - offsets[row])
