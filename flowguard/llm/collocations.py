@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from flowguard.llm.word_hashes import mix, parts, word_hashes
 
-PORTION_BYTES = 1 << 24
+PORTION_BYTES = 1 << 22
 TILE = 1024
 FILTER_BITS = 1 << 27
 GAP, STOP = 32, 10
@@ -148,7 +148,7 @@ def _count_phrases(data: np.ndarray, starts: np.ndarray, seen: int, size: int,
     words = coded.dictionary.take(pa.array(order))
     hashes, width = _hashes(words), len(words)
     ends = data == STOP
-    piece = np.cumsum(ends)[begins] + np.searchsorted(starts, np.flatnonzero(begins), "right")
+    piece = np.cumsum(ends, dtype=np.int32)[begins] + np.searchsorted(starts, np.flatnonzero(begins), "right")
     members, unit = [np.arange(width)], word      # the words of each phrase; the phrase at each place, or -1
     for length in range(2, size + 1):
         places = _phrase_places([hashes[m] for m in members])
