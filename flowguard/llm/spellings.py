@@ -20,20 +20,20 @@ from pyspark.sql import Column, DataFrame, functions as F
 from flowguard.llm.fingerprints import LOWER
 from flowguard.llm.word_hashes import BASE, SLICE_BYTES, mix, parts, powers
 
-# Letters a-z and U+00C0 to U+00FF, in UTF-8.
-RUN = re.compile(rb"(?:[a-z]+|\xc3[\x80-\xbf])+")
+RUN = re.compile("[a-z\u00c0-\u00ff]+")
 LONG = 40
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found: Counter[bytes] = Counter()
+        found: Counter[str] = Counter()
         for text in batch.column("text"):
             data = (text.as_py() or "").encode().translate(LOWER)
-            for part in [data] if len(data) <= SLICE_BYTES else parts(np.frombuffer(data, np.uint8)):
-                found.update(RUN.findall(part))
+            pieces = [data] if len(data) <= SLICE_BYTES else (x.tobytes() for x in parts(np.frombuffer(data, np.uint8)))
+            for piece in pieces:
+                found.update(RUN.findall(piece.decode()))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(found.keys(), pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+            [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
 
 def count_words(docs: DataFrame, shortest: int = 5, least: int = 3) -> DataFrame:
@@ -54,9 +54,15 @@ def _rest(text: Column) -> Column:
     return F.substring(text, 2, LONG)
 
 
-def _bit(letter: Column) -> Column:
-    """A bit for a letter, or for the end of a word."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter) % 63)
+def _bit(letters: Column) -> Column:
+    """A bit for the next letter, or for the end of a word."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letters) % 63)
+
+
+def _pair_bit(letters: Column) -> Column:
+    """A bit for the next two letters."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"),
+                           (F.ascii(letters) * 31 + F.ascii(F.substring(letters, 2, 1))) % 63)
 
 
 def _node(side: Column, path: Column) -> Column:
@@ -64,13 +70,17 @@ def _node(side: Column, path: Column) -> Column:
 
 
 def _trie(sided: DataFrame) -> DataFrame:
-    """Edges (node, letter, child, follows) below the second level; follows has a bit for each letter after the child."""
+    """Edges below the second level: node, letter and child, and bits for what follows the child.
+
+    ``follows`` has a bit for each next letter, ``pairs`` one for each two; different ones may share a bit.
+    """
     text, depth = F.col("text"), F.col("depth")
+    after = F.substr(text, depth + 2, F.lit(2))
     return sided.select("side", "text", F.explode(F.sequence(F.lit(2), F.length("text") - 1)).alias("depth")).groupBy(
         _node(F.col("side"), F.substr(text, F.lit(1), depth)).alias("node"),
         F.substr(text, depth + 1, F.lit(1)).alias("letter"),
         _node(F.col("side"), F.substr(text, F.lit(1), depth + 1)).alias("child"),
-    ).agg(F.bit_or(_bit(F.substr(text, depth + 2, F.lit(1)))).alias("follows"))
+    ).agg(F.bit_or(_bit(after)).alias("follows"), F.bit_or(_pair_bit(after)).alias("pairs"))
 
 
 def _state(rest: Column, node: Column, edits: int | Column) -> Column:
@@ -90,7 +100,8 @@ def _advanced(frontier: DataFrame, edges: DataFrame) -> DataFrame:
         F.when(~same & fresh, _state(rest, child, 1)),                                # insert a letter before it
     )
     possible = F.filter(steps, lambda s: s.isNotNull() & (
-        (s["edits"] == 0) | (F.col("follows").bitwiseAND(_bit(_first(s["rest"]))) != 0)))
+        (s["edits"] == 0) | ((F.col("follows").bitwiseAND(_bit(s["rest"])) != 0)
+                             & (F.col("pairs").bitwiseAND(_pair_bit(s["rest"])) != 0))))
     return frontier.join(edges, "node").select("word", F.inline(possible))
 
 
