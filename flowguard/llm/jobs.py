@@ -68,18 +68,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(table(spark, folder, "documents"), new_run_dir(spark, "mix"))
 
 
-def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, text and grade: 0 for poor texts, 1 for toxic ones, 2 for good ones."""
-    rated = labels.filter("quality IS NOT NULL").select("doc_id", F.when(F.col("quality") == 0, 0).when(
-        F.col("toxic") == 1, 1).otherwise(2).alias("grade"))
-    return docs.select("doc_id", "text").join(rated, "doc_id")
+def document_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id and grade of the rated documents: 0 for poor texts, 1 for toxic ones, 2 for good ones."""
+    return table(spark, folder, "labels").filter("quality IS NOT NULL").select(
+        "doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2).alias("grade"))
 
 
 def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document, learned from the rated ones."""
     docs = table(spark, folder, "documents")
-    model = text_grades.train_grades(rated_documents(docs, table(spark, folder, "labels")))
-    return text_grades.grade_texts(docs, model)
+    return text_grades.grade_texts(docs, text_grades.train_grades(docs, document_ratings(spark, folder)))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

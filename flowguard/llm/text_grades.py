@@ -67,21 +67,16 @@ class GradeModel:
         return above.sum(axis=1), above[:, -1]
 
 
-def fit_grades(texts: list[str | None], grades: list[int], steps: int = 250, penalty: float = 1e-3,
+def fit_grades(text: np.ndarray, feature: np.ndarray, grade: np.ndarray, steps: int = 250, penalty: float = 1e-3,
                support: int = 5) -> GradeModel:
-    """Fit by gradient steps on the mean log likelihood, less ``penalty`` times the weights' sizes.
+    """Fit to the grades of texts, given their (text, feature) pairs.
 
-    That keeps the weights of features without a clear effect at 0. Features of fewer than ``support`` texts keep weight 0.
+    Gradient steps on the mean log likelihood, less ``penalty`` times the weights' sizes, which keeps the
+    weights of features without a clear effect at 0. Features of fewer than ``support`` texts keep weight 0.
     """
-    text, feature, start = [], [], 0
-    for rows, found, count in text_features(pa.array(texts, pa.string())):
-        text.append(rows + start)
-        feature.append(found)
-        start += count
-    text, feature = np.concatenate(text), np.concatenate(feature)
     common = np.bincount(feature, minlength=1 << BITS) >= support
     text, feature = text[common[feature]], feature[common[feature]]
-    grade, n = np.array(grades), len(grades)
+    n = len(grade)
     levels = max(1, int(grade.max()))
     share = np.array([(grade <= k).mean() for k in range(levels)]).clip(1 / (n + 1), 1 - 1 / (n + 1))
     first = np.log(share / (1 - share))
@@ -114,16 +109,41 @@ def fit_grades(texts: list[str | None], grades: list[int], steps: int = 250, pen
     return GradeModel(values[:-levels].astype(np.float32), np.cumsum(np.concatenate([place[:1], np.exp(place[1:])])))
 
 
-def train_grades(rated: DataFrame, rows: int = 8_000, longest: int = 20_000) -> GradeModel | None:
-    """Fit on the first ``rows`` of ``rated`` (doc_id, text, grade) in the order of a hash of doc_id.
+def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = []
+        for text, feature, count in text_features(batch.column("text")):
+            ends = np.append(0, np.cumsum(np.bincount(text, minlength=count)))
+            lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(feature, pa.int32())))
+        features = pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("grade"), features], ["doc_id", "grade", "features"])
 
-    Texts of more than ``longest`` characters and rows without text or grade are no part
-    of the sample, so it is bounded. None if nothing is left.
+
+def train_grades(docs: DataFrame, grades: DataFrame, rows: int = 8_000, longest: int = 20_000) -> GradeModel | None:
+    """Fit on ``rows`` documents with a grade, the first in the order of a hash of doc_id.
+
+    ``docs`` needs doc_id and text, ``grades`` has doc_id and grade (0, 1, ...). Texts of more than
+    ``longest`` characters and rows without text or grade are no part of the sample, so it is bounded.
+    Of rows that repeat a doc_id one counts. None if nothing is left. The sample is chosen without its
+    texts; they are turned into features where they lie.
     """
-    sample = (rated.filter("text IS NOT NULL AND grade IS NOT NULL").filter(F.char_length("text") <= longest)
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("text", F.col("grade").cast("int").alias("grade"))
-              .collect())
-    return fit_grades([x["text"] for x in sample], [x["grade"] for x in sample]) if sample else None
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    usable = docs.filter(F.char_length("text") <= longest).select("doc_id", "text")
+    chosen = (usable.select("doc_id", F.xxhash64("text").alias("text_hash"))
+              .join(grades.filter("grade IS NOT NULL").select("doc_id", F.col("grade").cast("int").alias("grade")), "doc_id")
+              .groupBy("doc_id").agg(F.min(F.struct("text_hash", "grade")).alias("own"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("doc_id", "own.*").toArrow())
+    if not chosen.num_rows:
+        return None
+    # At most ``rows`` small rows, whatever the size of the tables.
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, f"doc_id {kind}, text_hash bigint, grade int"))
+    sample = (usable.withColumn("text_hash", F.xxhash64("text")).join(wanted, ["doc_id", "text_hash"])
+              .select("doc_id", "grade", "text").mapInArrow(_featured, f"doc_id {kind}, grade int, features array<int>")
+              .dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow().combine_chunks())
+    features = sample.column("features").combine_chunks()
+    text = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
+    return fit_grades(text, features.flatten().to_numpy(), sample.column("grade").to_numpy())
 
 
 def _graded(shared, columns: list[str], least: float | None):

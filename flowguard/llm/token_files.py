@@ -7,6 +7,7 @@ Bloom filter on doc_id let a reader skip stripes, and stripes are read in parall
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,7 +28,8 @@ class ByteLevelEncoder:
     """Encodes texts with a byte-level BPE file of the tokenizers library, word by word.
 
     Such a tokenizer never joins a space to what stands before it, so each distinct word
-    is encoded with its leading space, once. Texts with runs of white space are encoded whole.
+    is encoded with its leading space, once. Texts with runs of white space, or with one of the
+    tokenizer's added tokens (such as an end mark) in them, are encoded whole.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -35,7 +37,9 @@ class ByteLevelEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        #: What keeps a text from being encoded word by word.
+        self.whole = "|".join([RAGGED, *added])
         pieces = (self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size()))
         self.begins = np.array([piece.startswith("Ġ") for piece in pieces])
 
@@ -54,7 +58,7 @@ class ByteLevelEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """Ids of each text (none of them NULL), with ``end_id`` after them."""
-        ragged = pc.match_substring_regex(texts, RAGGED)
+        ragged = pc.match_substring_regex(texts, self.whole)
         split = pc.split_pattern(pc.if_else(ragged, pa.scalar("", texts.type), texts), " ")
         starts = split.offsets.to_numpy()
         heads = pc.if_else(ragged, texts, split.values.take(split.offsets[:-1]))

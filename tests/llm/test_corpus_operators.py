@@ -75,6 +75,18 @@ def test_top_vectors_equal_brute_force(spark):
     assert top_vectors.top_vectors(vectors.limit(0), vectors).count() == 0
 
 
+def test_token_ids_equal_those_of_the_library(spark):
+    """Also where a text spells out one of the tokenizer's added tokens."""
+    from tokenizers import Tokenizer
+
+    file = jobs.tokenizer_file("byte_bpe_50k.json")
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y z", "plain words here", "<|endoftext| >", ""]
+    library = Tokenizer.from_file(file)
+    expected = [library.encode(text, add_special_tokens=False).ids + [2] for text in texts]
+    assert 50256 in expected[0]
+    assert token_files.ByteLevelEncoder(file).encode(pa.array(texts), 2).to_pylist() == expected
+
+
 def test_token_files_hold_all_ids_in_order(spark, odd_docs):
     path, file = new_run_dir(spark, "t"), jobs.tokenizer_file("byte_bpe_50k.json")
     token_files.write_token_files(odd_docs.repartition(5), path, file, end_id=2)
@@ -275,8 +287,9 @@ def test_mix_meets_its_targets(spark, odd_docs):
 
 def test_grades_of_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    rated = jobs.rated_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    model = text_grades.train_grades(rated.filter("doc_id % 4 > 0"))
+    docs, grades = table(spark, folder, "documents"), jobs.document_ratings(spark, folder)
+    model = text_grades.train_grades(docs, grades.filter("doc_id % 4 > 0"))
+    rated = docs.select("doc_id", "text").join(grades, "doc_id")
     found = text_grades.grade_texts(rated.filter("doc_id % 4 = 0"), model).join(rated.select("doc_id", "grade"), "doc_id")
     right = found.filter((F.col("top_chance") >= 0.5) == (F.col("grade") == 2)).count()
     assert right >= 0.93 * found.count()
@@ -284,10 +297,14 @@ def test_grades_of_held_out_texts(spark):
 
 
 def test_grades_of_odd_texts(spark, odd_docs):
-    model = text_grades.fit_grades(["good text"] * 9 + [None, "bad"] * 9, [1] * 9 + [0, 0] * 9)
+    texts = ["good text"] * 9 + [None, "bad", ""] * 9 + ["long " * 5000]
+    rows = spark.createDataFrame([(i, t, int(i < 9)) for i, t in enumerate(texts)] * 2, "doc_id bigint, text string, grade int")
+    model = text_grades.train_grades(rows, rows)
+    good, bad = model.grades(pa.array(["good text", "bad"]))[0]
+    assert good > 0.5 > bad
     assert text_grades.grade_texts(odd_docs, model).count() == odd_docs.count()
     assert text_grades.select_texts(odd_docs, None).count() == odd_docs.count()
-    assert text_grades.train_grades(odd_docs.limit(0).withColumn("grade", F.lit(1))) is None
+    assert text_grades.train_grades(odd_docs, odd_docs.limit(0).select("doc_id", F.lit(1).alias("grade"))) is None
     assert len(model.grades(pa.array([], pa.string()))[0]) == 0
 
 
