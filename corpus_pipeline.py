@@ -20,8 +20,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are probably poor or toxic, by a model of the rated documents."""
-    rated = jobs.rated_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return text_grades.select_texts(docs, text_grades.train_grades(rated))
+    model = text_grades.train_grades(table(spark, folder, "documents"), jobs.document_ratings(spark, folder))
+    return text_grades.select_texts(docs, model)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
