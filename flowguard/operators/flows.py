@@ -4,13 +4,13 @@ Packets with the same protocol and the same unordered pair of (address, port)
 endpoints belong to one conversation; a gap longer than the idle timeout
 starts a new flow. The sender of a flow's first packet is its source.
 
-Order-dependent values (the previous packet, the start of the current flow,
-run starts for active periods and bulks) are computed without sending a whole
-conversation to one task: each conversation is cut into time buckets, values
-are computed within a bucket with window functions, and what earlier buckets
-contribute is carried in through a small per-bucket table joined back on
-(conversation, bucket). A flood on one endpoint pair is therefore spread over
-as many tasks as it has buckets.
+Packets are scanned and shuffled once. They are dealt by conversation and a
+short slice of time, and each slice becomes one segment: its first and last
+packet, counts and sums per side, and the payload runs that are still open at
+its two ends. A slice is shorter than every gap that ends a flow or a period,
+so all such gaps lie between segments. The segments of a conversation, at most
+one per slice however many packets it has, are then merged in order. A burst is
+spread over as many tasks as it has slices.
 
 Times are microseconds, rates per second, lengths payload bytes; deviations
 are population deviations; an empty set or a zero divisor gives 0.
@@ -18,14 +18,13 @@ are population deviations; an empty set or a zero divisor gives 0.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.schema import SNAKE_NAMES
-from flowguard.session import stored
 
 US = 1_000_000
 FLOW_KEY = ("src_ip", "src_port", "dst_ip", "dst_port", "protocol", "timestamp")
@@ -40,14 +39,14 @@ class FlowSettings:
     bulk_gap_us: int = 1 * US        # a longer gap ends a bulk
     subflow_gap_us: int = 1 * US     # a longer gap starts a subflow
     bulk_min_packets: int = 4
-    bucket_us: int = 10 * US         # time slice that bounds the work of one task
+    slice_us: int = US // 10         # time slice that bounds the work of one task
     per_file: bool = False           # flows never span capture files
 
     def __post_init__(self) -> None:
-        if not self.bulk_gap_us <= self.idle_timeout_us:
-            raise ValueError("the bulk gap may not exceed the idle timeout")
-        if self.bucket_us <= 0:
-            raise ValueError("bucket_us must be positive")
+        if not self.bulk_gap_us <= self.active_gap_us <= self.idle_timeout_us:
+            raise ValueError("bulk_gap_us must not exceed active_gap_us, nor that idle_timeout_us")
+        if not 0 < self.slice_us <= min(self.bulk_gap_us, self.subflow_gap_us):
+            raise ValueError("slice_us must be positive and not exceed any gap")
 
 
 def _conversation_keys(s: FlowSettings) -> list[str]:
@@ -74,122 +73,179 @@ def _key_columns(s: FlowSettings) -> dict[str, Column]:
     return cols
 
 
-def _carry(df: DataFrame, keys: list[str], order: list[str],
-           specs: dict[str, tuple[Column, bool]]) -> DataFrame:
-    """For each row, the maximum of each expression over earlier rows of its
-    conversation (and over the row itself when the flag is True).
+TCP_FLAG_BITS: tuple[tuple[str, int], ...] = (
+    ("fin_flag_cnt", 1), ("syn_flag_cnt", 2), ("rst_flag_cnt", 4), ("psh_flag_cnt", 8),
+    ("ack_flag_cnt", 16), ("urg_flag_cnt", 32), ("ece_flag_cnt", 64), ("cwr_flag_count", 128),
+)
+
+
+Measures = dict[str, tuple[Callable[[Column], Column], Column]]
+
+
+def _gap_measures(name: str, gap: Column) -> Measures:
+    """Number, sum, squares, largest and smallest of the gaps."""
+    return {f"{name}_n": (F.sum, gap.isNotNull().cast("long")), f"{name}_sum": (F.sum, gap),
+            f"{name}_sq": (F.sum, (gap * gap).cast("decimal(20,0)")), f"{name}_max": (F.max, gap),
+            f"{name}_min": (F.min, gap)}
 
-    Every expression must grow with the order (a time, or a struct led by
-    one), so the maximum is the most recent value. Rows are partitioned by
-    (conversation, bucket) and the running value is taken within the bucket;
-    what earlier buckets hold is summarised per bucket (no shuffle: the rows
-    are already partitioned that way), carried forward over the small bucket
-    table, and joined back on (conversation, bucket), which shuffles only the
-    bucket table.
+
+def _packet_measures() -> Measures:
+    """What is kept of packets: how values are merged, and the value of one packet.
+
+    Names ending in 0 or 1 hold one side of the conversation.
     """
-    part = [*keys, "_bucket"]
-    w = Window.partitionBy(*part).orderBy(*order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumns({
-        f"_l_{name}": F.max(expr).over(upto if incl else before)
-        for name, (expr, incl) in specs.items()
-    })
-    per_bucket = local.groupBy(*part).agg(
-        *[F.max(expr).alias(f"_b_{name}") for name, (expr, _) in specs.items()])
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    carried = per_bucket.select(
-        *part, *[F.max(f"_b_{name}").over(earlier).alias(f"_c_{name}") for name in specs])
-    # Only buckets with something before them need a carried row.
-    carried = carried.where(reduce(lambda a, b: a | b,
-                                   [F.col(f"_c_{name}").isNotNull() for name in specs]))
-    joined = local.join(carried, on=part, how="left")
-    return joined.withColumns({
-        name: F.greatest(F.col(f"_l_{name}"), F.col(f"_c_{name}")) for name in specs
-    }).drop(*[f"_l_{n}" for n in specs], *[f"_c_{n}" for n in specs])
-
-
-def flow_packets(packets: DataFrame, settings: FlowSettings = FlowSettings()) -> DataFrame:
-    """Annotate TCP and UDP packets with their flow.
-
-    Adds the flow key columns (``src_ip`` ... ``timestamp`` of the flow, as
-    ``f_src_ip`` and so on), ``fwd`` (sent by the flow's source), ``gap`` (to
-    the previous packet of the flow), ``dir_gap`` (to the previous packet of
-    the flow in the same direction), ``run_start`` (start of the active
-    period) and, for payload packets, ``bulk_start`` (start of their run).
+    ts, length, header = F.col("ts_us"), F.col("payload_len").cast("long"), F.col("header_len").cast("long")
+    flags = F.coalesce(F.col("tcp_flags"), F.lit(0))
+
+    def has(bit: int) -> Column:
+        return flags.bitwiseAND(F.lit(bit)) != 0
+
+    out: Measures = {f"{name}": (F.sum, has(bit).cast("long")) for name, bit in TCP_FLAG_BITS}
+    out["first"] = (F.min, F.struct(ts.alias("ts"), F.col("packet_id").alias("id"), F.col("_side").alias("side")))
+    out["last"] = (F.max, ts)
+    out.update(_gap_measures("gap", F.col("_gap")))
+    for side in (0, 1):
+        on = F.col("_side") == side
+        window = F.struct(ts.alias("ts"), F.col("packet_id").alias("id"), F.col("tcp_window").alias("size"))
+        out.update({
+            f"n{side}": (F.sum, on.cast("long")),
+            f"len_sum{side}": (F.sum, F.when(on, length)), f"len_sq{side}": (F.sum, F.when(on, length * length)),
+            f"len_max{side}": (F.max, F.when(on, length)), f"len_min{side}": (F.min, F.when(on, length)),
+            f"hdr_sum{side}": (F.sum, F.when(on, header)), f"hdr_min{side}": (F.min, F.when(on, header)),
+            f"data{side}": (F.sum, (on & (length > 0)).cast("long")), f"window{side}": (F.min, F.when(on, window)),
+            f"psh{side}": (F.sum, (on & has(8)).cast("long")), f"urg{side}": (F.sum, (on & has(32)).cast("long")),
+            f"first{side}": (F.min, F.when(on, ts)), f"last{side}": (F.max, F.when(on, ts)),
+            **_gap_measures(f"gap{side}", F.when(on, F.col("_side_gap"))),
+        })
+    return out
+
+
+def _merged(measures: Measures) -> list[Column]:
+    """The measures of several groups of packets together."""
+    return [merge(F.col(name)).alias(name) for name, (merge, _) in measures.items()]
+
+
+BULK = ("bulks", "bulk_pkts", "bulk_bytes", "bulk_us")
+
+
+def _bulk_sums(whole: Column, s: FlowSettings) -> dict[str, Column]:
+    """Sums over the payload runs that are ``whole`` and long enough to be bulks, per side."""
+    values = (F.lit(1), F.col("run_pkts"), F.col("run_bytes"), F.col("run_end") - F.col("run_start"))
+    out = {}
+    for side in (0, 1):
+        is_bulk = whole & (F.col("run_pkts") >= s.bulk_min_packets) & (F.col("run_side") == side)
+        out.update({f"{name}{side}": F.sum(F.when(is_bulk, value).otherwise(0)) for name, value in zip(BULK, values)})
+    return out
+
+
+def flow_segments(packets: DataFrame, settings: FlowSettings = FlowSettings()) -> DataFrame:
+    """TCP and UDP packets as one row per conversation and time slice.
+
+    Besides the measures, a segment has the sums of the bulks that lie within it, and
+    ``open_runs``: its first and last payload run, which may go on in its neighbours.
     """
     s = settings
-    p = packets.where(F.col("protocol").isin(6, 17))
     a = F.struct(F.col("src_ip").alias("ip"), F.col("src_port").alias("port"))
     b = F.struct(F.col("dst_ip").alias("ip"), F.col("dst_port").alias("port"))
-    p = p.withColumns({"_a": a, "_lo": F.least(a, b), "_hi": F.greatest(a, b)})
+    p = packets.where(F.col("protocol").isin(6, 17)).withColumns({"_a": a, "_lo": F.least(a, b), "_hi": F.greatest(a, b)})
     p = p.withColumns({
         "_lo_ip": F.col("_lo.ip"), "_lo_port": F.col("_lo.port"),
         "_hi_ip": F.col("_hi.ip"), "_hi_port": F.col("_hi.port"),
         "_side": F.when(F.col("_a").eqNullSafe(F.col("_lo")), 0).otherwise(1),
-        "_bucket": F.floor(F.col("ts_us") / F.lit(s.bucket_us)).cast("long"),
-    }).drop("_a", "_lo", "_hi")
-    p = p.withColumns(_key_columns(s))
-    keys = _conversation_keys(s)
-    order = ["ts_us", "packet_id"]
-    ts = F.col("ts_us")
-    me = F.struct(ts.alias("ts"), F.col("packet_id").alias("id"), F.col("_side").alias("side"))
-    has_payload = F.col("payload_len") > 0
-
-    # Pass 1: previous packet overall, per side, and previous payload packet.
-    p = _carry(p, keys, order, {
-        "_prev_ts": (ts, False),
-        "_prev_ts0": (F.when(F.col("_side") == 0, ts), False),
-        "_prev_ts1": (F.when(F.col("_side") == 1, ts), False),
-        "_prev_pay": (F.when(has_payload, me), False),
-    })
-    gap = ts - F.col("_prev_ts")
-    is_start = F.col("_prev_ts").isNull() | (gap > F.lit(s.idle_timeout_us))
-    pay_gap = ts - F.col("_prev_pay.ts")
-    bulk_edge = (F.col("_prev_pay").isNull() | (F.col("_prev_pay.side") != F.col("_side"))
-                 | (pay_gap > F.lit(s.bulk_gap_us)))
-    p = p.withColumns({"_gap": gap, "_is_start": is_start})
-
-    # Pass 2: start of the flow, of the active period and of the bulk run.
-    p = _carry(p, keys, order, {
-        "_flow": (F.when(F.col("_is_start"), me), True),
-        "_run_start": (F.when(F.col("_is_start") | (F.col("_gap") > F.lit(s.active_gap_us)), ts),
-                       True),
-        "_bulk_start": (F.when(has_payload & bulk_edge, me), True),
+        "_slice": F.floor(F.col("ts_us") / F.lit(s.slice_us)).cast("long"),
     })
-
-    fwd = F.col("_side") == F.col("_flow.side")
-    src_is_lo = F.col("_flow.side") == 0
-    same_side_prev = F.when(F.col("_side") == 0, F.col("_prev_ts0")).otherwise(F.col("_prev_ts1"))
-    in_flow = same_side_prev >= F.col("_flow.ts")
-    out = p.withColumns({
-        "f_src_ip": F.when(src_is_lo, F.col("_lo_ip")).otherwise(F.col("_hi_ip")),
-        "f_src_port": F.when(src_is_lo, F.col("_lo_port")).otherwise(F.col("_hi_port")),
-        "f_dst_ip": F.when(src_is_lo, F.col("_hi_ip")).otherwise(F.col("_lo_ip")),
-        "f_dst_port": F.when(src_is_lo, F.col("_hi_port")).otherwise(F.col("_lo_port")),
-        "f_start_us": F.col("_flow.ts"),
-        "fwd": fwd,
-        "gap": F.when(~F.col("_is_start"), F.col("_gap")),
-        "dir_gap": F.when(in_flow, ts - same_side_prev),
-        "run_start": F.col("_run_start"),
-        "bulk_start": F.when(has_payload, F.col("_bulk_start")),
+    part = [*_conversation_keys(s), "_slice"]
+    p = p.withColumns(_key_columns(s)).select(
+        *part, "_side", "ts_us", "packet_id", "payload_len", "header_len", "tcp_flags", "tcp_window")
+    order = Window.partitionBy(*part).orderBy("ts_us", "packet_id")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    ts, side, has_payload = F.col("ts_us"), F.col("_side"), F.col("payload_len") > 0
+    p = p.withColumns({
+        "_gap": ts - F.lag("ts_us").over(order),
+        "_side_gap": ts - F.when(side == 0, F.max(F.when(side == 0, ts)).over(before)).otherwise(
+            F.max(F.when(side == 1, ts)).over(before)),
+        "_sent_last": F.last(F.when(has_payload, side), ignorenulls=True).over(before),
     })
-    return out
-
-
-def _flow_group(s: FlowSettings) -> list[str]:
-    cols = ["f_src_ip", "f_src_port", "f_dst_ip", "f_dst_port", "protocol", "f_start_us"]
-    return (["capture_file"] + cols) if s.per_file else cols
+    turn = has_payload & ~F.col("_sent_last").eqNullSafe(side)
+    p = p.withColumn("_run", F.when(has_payload, F.sum(turn.cast("int")).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    measures = _packet_measures()
+    runs = p.groupBy(*part, "_run").agg(
+        *[merge(value).alias(name) for name, (merge, value) in measures.items()],
+        F.max("_side").alias("run_side"), F.count("*").alias("run_pkts"),
+        F.sum(F.col("payload_len").cast("long")).alias("run_bytes"), F.min("ts_us").alias("run_start"),
+        F.max("ts_us").alias("run_end"),
+    ).withColumn("_runs", F.max("_run").over(Window.partitionBy(*part)))
+    run = F.when(F.col("_run").isNotNull(), F.struct(
+        "_run", "run_side", "run_pkts", "run_bytes", "run_start", "run_end"))
+    inner = (F.col("_run") > 1) & (F.col("_run") < F.col("_runs"))
+    segments = runs.groupBy(*part).agg(
+        *_merged(measures), *[total.alias(name) for name, total in _bulk_sums(inner, s).items()], F.min(run).alias("_first"), F.max(run).alias("_last"))
+    return segments.withColumn("open_runs", F.array_distinct(F.array("_first", "_last"))).drop("_first", "_last")
+
+
+def _with_gap(name: str, gap: Column) -> dict[str, Column]:
+    """The gap measures ``name`` with one more gap, if it isn't NULL."""
+    zero = F.lit(0)
+    return {
+        f"{name}_n": F.col(f"{name}_n") + gap.isNotNull().cast("long"),
+        f"{name}_sum": F.coalesce(f"{name}_sum", zero) + F.coalesce(gap, zero),
+        f"{name}_sq": F.coalesce(f"{name}_sq", zero) + F.coalesce((gap * gap).cast("decimal(20,0)"), zero),
+        f"{name}_max": F.greatest(f"{name}_max", gap), f"{name}_min": F.least(f"{name}_min", gap),
+    }
 
 
-def _flow_key_out(s: FlowSettings) -> list[Column]:
-    cols = [
-        F.col("f_src_ip").alias("src_ip"), F.col("f_src_port").alias("src_port"),
-        F.col("f_dst_ip").alias("dst_ip"), F.col("f_dst_port").alias("dst_port"),
-        F.col("protocol"), F.timestamp_micros("f_start_us").alias("timestamp"),
-    ]
-    return ([F.col("capture_file")] + cols) if s.per_file else cols
+def _merged_flows(segments: DataFrame, s: FlowSettings) -> DataFrame:
+    """One row per flow with all measures, periods and bulks, still by side of the conversation."""
+    keys, measures = _conversation_keys(s), _packet_measures()
+    order = Window.partitionBy(*keys).orderBy("_slice")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.col("first.ts") - F.lag("last").over(order)
+    rows = segments.withColumns({
+        "_gap": gap, "_before0": F.max("last0").over(before), "_before1": F.max("last1").over(before)})
+    begins = F.col("_gap").isNull() | (F.col("_gap") > s.idle_timeout_us)
+    rows = rows.withColumns({
+        "flow": F.last(F.when(begins, F.col("first")), ignorenulls=True).over(upto),
+        "period": F.last(F.when(begins | (F.col("_gap") > s.active_gap_us), F.col("first.ts")), ignorenulls=True).over(upto),
+        "_gap": F.when(~begins, F.col("_gap")),
+    })
+    added = _with_gap("gap", F.col("_gap"))
+    for side in (0, 1):
+        known = F.when(F.col(f"_before{side}") >= F.col("flow.ts"), F.col(f"_before{side}"))
+        added.update(_with_gap(f"gap{side}", F.col(f"first{side}") - known))
+    rows = rows.withColumns({
+        **added, "idle": F.when(F.col("_gap") > s.active_gap_us, F.col("_gap")),
+        "subflows": (F.col("_gap") > s.subflow_gap_us).cast("long")})
+
+    # A segment has a second row if its last run isn't its first; the measures stay with the first row.
+    bulk_sums = [f"{name}{side}" for name in BULK for side in (0, 1)]
+    kept = [*measures, *bulk_sums, "idle", "subflows"]
+    rows = rows.select(*keys, "_slice", "flow", "period", *kept, F.posexplode_outer("open_runs").alias("_place", "run"))
+    rows = rows.select(*keys, "_slice", "flow", "period", "_place", "run.*", *[
+        F.when(F.col("_place") == 0, F.col(name)).alias(name) for name in kept])
+    ordered = Window.partitionBy(*keys).orderBy("_slice", "_place")
+    earlier = F.last(F.when(F.col("_run").isNotNull(), F.struct("run_side", "run_end")), ignorenulls=True).over(
+        ordered.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_earlier", earlier)
+    goes_on = ((F.col("_place") == 0) & (F.col("_earlier.run_side") == F.col("run_side"))
+               & (F.col("run_start") - F.col("_earlier.run_end") <= s.bulk_gap_us))
+    fresh = F.col("_run").isNotNull() & ~F.coalesce(goes_on, F.lit(False))
+    rows = rows.withColumn("_bulk", F.when(F.col("_run").isNotNull(), F.sum(fresh.cast("long")).over(
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+
+    sums = [F.sum(name).alias(name) for name in (*bulk_sums, "subflows")]
+    runs = rows.groupBy(*keys, "flow", "period", "_bulk").agg(
+        *_merged(measures), *sums, F.max("idle").alias("idle"), F.max("run_side").alias("run_side"),
+        F.sum("run_pkts").alias("run_pkts"), F.sum("run_bytes").alias("run_bytes"),
+        F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"))
+    periods = runs.groupBy(*keys, "flow", "period").agg(
+        *_merged(measures), F.sum("subflows").alias("subflows"), F.max("idle").alias("idle"),
+        *[(F.coalesce(F.sum(name), F.lit(0)) + total).alias(name)
+          for name, total in _bulk_sums(F.col("_bulk").isNotNull(), s).items()])
+    active = (F.col("last") - F.col("period")).cast("double")
+    return periods.groupBy(*keys, "flow").agg(
+        *_merged(measures), *sums, *_stats("active", active), *_stats("idle", F.col("idle").cast("double")))
 
 
 def _z(c: Column) -> Column:
@@ -201,264 +257,151 @@ def _div(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double")).otherwise(F.lit(0.0))
 
 
-def _stats(prefix: str, value: Column, cond: Column | None = None) -> list[Column]:
-    return [c.alias(n) for n, c in _stat_parts(prefix, value, cond)]
+def _stats(prefix: str, value: Column) -> list[Column]:
+    return [_z(F.max(value)).alias(f"{prefix}_max"), _z(F.min(value)).alias(f"{prefix}_min"),
+            _z(F.avg(value)).alias(f"{prefix}_mean"), _z(F.stddev_pop(value)).alias(f"{prefix}_std")]
 
 
-def _aggregate(fp: DataFrame, s: FlowSettings, aggs: list[Column], raw: bool = False) -> DataFrame:
-    grouped = fp.groupBy(*_flow_group(s)).agg(*aggs)
-    if raw:
-        return grouped
-    rest = [c for c in grouped.columns if c not in _flow_group(s)]
-    return grouped.select(*_flow_key_out(s), *rest)
+def _variance(n: Column, total: Column, squares: Column) -> Column:
+    """Population variance from exact sums."""
+    spread = n.cast("decimal(12,0)") * squares.cast("decimal(25,0)") - total.cast("decimal(19,0)") * total.cast("decimal(19,0)")
+    return _div(spread, n.cast("double") * n.cast("double"))
 
 
-def assemble_flows(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
-    """One row per flow: key, duration (last minus first time) and packets."""
-    return _aggregate(fp, s, [
-        (F.max("ts_us") - F.min("ts_us")).cast("double").alias("flow_duration"),
-        F.count(F.lit(1)).alias("packets"),
-    ])
+def _spread(prefix: str, n: Column, total: Column, squares: Column, most: Column, least: Column) -> dict[str, Column]:
+    """Largest, smallest, mean and deviation from sums."""
+    return {f"{prefix}_max": _z(most), f"{prefix}_min": _z(least), f"{prefix}_mean": _z(_div(total, n)),
+            f"{prefix}_std": _z(F.sqrt(_variance(n, total, squares)))}
 
 
-# Each single-level feature group is (aggregates by name, output columns over
-# them), so that one aggregation can compute any combination of groups.
-Parts = tuple[dict[str, Column], list[Column]]
+def _features(s: FlowSettings) -> dict[str, Column]:
+    """Every flow measurement, from the merged measures of a flow."""
+    starts_low = F.col("flow.side") == 0
 
+    def way(name: str) -> tuple[Column, Column]:
+        """The measure in forward and in backward direction."""
+        low, high = F.col(name.format(0)), F.col(name.format(1))
+        return F.when(starts_low, low).otherwise(high), F.when(starts_low, high).otherwise(low)
 
-def _volume_parts() -> Parts:
-    fwd, bwd = F.col("fwd"), ~F.col("fwd")
-    length = F.col("payload_len").cast("long")
-    aggs = {
-        "_nf": F.count_if(fwd), "_nb": F.count_if(bwd),
-        "_lf": F.sum(F.when(fwd, length).otherwise(0)),
-        "_lb": F.sum(F.when(bwd, length).otherwise(0)),
-        "_dur": F.max("ts_us") - F.min("ts_us"),
+    zero = F.lit(0).cast("long")
+    n, length = way("n{}"), tuple(F.coalesce(x, zero) for x in way("len_sum{}"))
+    squares = tuple(F.coalesce(x, zero) for x in way("len_sq{}"))
+    span = F.col("last") - F.col("flow.ts")
+    secs, subflows = span / F.lit(float(US)), F.coalesce("subflows", zero) + 1
+    count, total = n[0] + n[1], length[0] + length[1]
+    out = {
+        "packets": count, "flow_duration": span.cast("double"),
+        "flow_byts_s": _div(total, secs), "flow_pkts_s": _div(count, secs),
+        "fwd_pkts_s": _div(n[0], secs), "bwd_pkts_s": _div(n[1], secs), "down_up_ratio": _div(n[1], n[0]),
+        **_spread("pkt_len", count, total, squares[0] + squares[1], F.greatest("len_max0", "len_max1"),
+                  F.least("len_min0", "len_min1")),
+        "pkt_len_var": _variance(count, total, squares[0] + squares[1]),
+        **_spread("flow_iat", *(F.col(f"gap_{x}") for x in ("n", "sum", "sq", "max", "min"))),
+        **{name: F.col(name).cast("double") for name, _ in TCP_FLAG_BITS},
+        "fwd_seg_size_min": _z(way("hdr_min{}")[0]), "fwd_act_data_pkts": _z(way("data{}")[0]),
+        **{f"{period}_{stat}": F.col(f"{period}_{stat}") for period in ("active", "idle")
+           for stat in ("max", "min", "mean", "std")},
     }
-    secs = F.col("_dur") / F.lit(float(US))
-    out = [
-        F.col("_nf").cast("double").alias("tot_fwd_pkts"),
-        F.col("_nb").cast("double").alias("tot_bwd_pkts"),
-        F.col("_lf").cast("double").alias("totlen_fwd_pkts"),
-        F.col("_lb").cast("double").alias("totlen_bwd_pkts"),
-        _div(F.col("_lf") + F.col("_lb"), secs).alias("flow_byts_s"),
-        _div(F.col("_nf") + F.col("_nb"), secs).alias("flow_pkts_s"),
-        _div(F.col("_nf"), secs).alias("fwd_pkts_s"),
-        _div(F.col("_nb"), secs).alias("bwd_pkts_s"),
-        _div(F.col("_nb"), F.col("_nf")).alias("down_up_ratio"),
-    ]
-    return aggs, out
-
-
-def _named(cols: list[tuple[str, Column]]) -> Parts:
-    return dict(cols), [F.col(name) for name, _ in cols]
-
-
-def _stat_parts(prefix: str, value: Column, cond: Column | None = None) -> list[tuple[str, Column]]:
-    v = F.when(cond, value) if cond is not None else value
-    return [(f"{prefix}_max", _z(F.max(v))), (f"{prefix}_min", _z(F.min(v))),
-            (f"{prefix}_mean", _z(F.avg(v))), (f"{prefix}_std", _z(F.stddev_pop(v)))]
-
-
-def _length_parts() -> Parts:
-    length = F.col("payload_len").cast("double")
-    aggs, out = _named([
-        *_stat_parts("fwd_pkt_len", length, F.col("fwd")),
-        *_stat_parts("bwd_pkt_len", length, ~F.col("fwd")),
-        *_stat_parts("pkt_len", length),
-        ("pkt_len_var", _z(F.var_pop(length))),
-    ])
-    out += [F.col("pkt_len_mean").alias("pkt_size_avg"),
-            F.col("fwd_pkt_len_mean").alias("fwd_seg_size_avg"),
-            F.col("bwd_pkt_len_mean").alias("bwd_seg_size_avg")]
-    return aggs, out
-
-
-def _iat(prefix: str, gap: Column, total: bool) -> list[tuple[str, Column]]:
-    cols = [(f"{prefix}_mean", _z(F.avg(gap))), (f"{prefix}_std", _z(F.stddev_pop(gap))),
-            (f"{prefix}_max", _z(F.max(gap))), (f"{prefix}_min", _z(F.min(gap)))]
-    if total:
-        cols.insert(0, (f"{prefix}_tot", _z(F.sum(gap))))
-    return cols
-
+    for at, d in enumerate(("fwd", "bwd")):
+        gaps = [way(f"gap{{}}_{x}")[at] for x in ("n", "sum", "sq", "max", "min")]
+        bulks, pkts, byts, us = (way(f"{name}{{}}")[at] for name in BULK)
+        out.update({
+            f"tot_{d}_pkts": n[at].cast("double"), f"totlen_{d}_pkts": length[at].cast("double"),
+            **_spread(f"{d}_pkt_len", n[at], length[at], squares[at], way("len_max{}")[at], way("len_min{}")[at]),
+            f"{d}_iat_tot": _z(gaps[1]), **_spread(f"{d}_iat", *gaps),
+            f"{d}_psh_flags": way("psh{}")[at].cast("double"), f"{d}_urg_flags": way("urg{}")[at].cast("double"),
+            f"{d}_header_len": _z(way("hdr_sum{}")[at]), f"init_{d}_win_byts": _z(way("window{}")[at]["size"]),
+            f"subflow_{d}_pkts": _div(n[at], subflows), f"subflow_{d}_byts": _div(length[at], subflows),
+            f"{d}_byts_b_avg": _div(byts, bulks), f"{d}_pkts_b_avg": _div(pkts, bulks),
+            f"{d}_blk_rate_avg": _div(byts, us / F.lit(float(US))),
+        })
+    out["pkt_size_avg"] = out["pkt_len_mean"]
+    out["fwd_seg_size_avg"], out["bwd_seg_size_avg"] = out["fwd_pkt_len_mean"], out["bwd_pkt_len_mean"]
+    return out
 
-def _iat_parts() -> Parts:
-    gap = F.col("gap").cast("double")
-    dgap = F.col("dir_gap").cast("double")
-    return _named([
-        *_iat("flow_iat", gap, False),
-        *_iat("fwd_iat", F.when(F.col("fwd"), dgap), True),
-        *_iat("bwd_iat", F.when(~F.col("fwd"), dgap), True),
-    ])
 
+def _flow_rows(segments: DataFrame, s: FlowSettings, names: tuple[str, ...]) -> DataFrame:
+    """One row per flow: its key and the named measurements."""
+    def end(which: str, bit: int) -> tuple[Column, Column]:
+        missing = F.col("_k_nulls").bitwiseAND(F.lit(bit)) != 0, F.col("_k_nulls").bitwiseAND(F.lit(2 * bit)) != 0
+        return F.when(~missing[0], F.col(f"_k_{which}_ip")), F.when(~missing[1], F.col(f"_k_{which}_port"))
 
-TCP_FLAG_BITS: tuple[tuple[str, int], ...] = (
-    ("fin_flag_cnt", 1), ("syn_flag_cnt", 2), ("rst_flag_cnt", 4), ("psh_flag_cnt", 8),
-    ("ack_flag_cnt", 16), ("urg_flag_cnt", 32), ("ece_flag_cnt", 64), ("cwr_flag_count", 128),
-)
+    starts_low = F.col("flow.side") == 0
+    low, high = end("lo", 1), end("hi", 4)
+    key = [F.when(starts_low, x).otherwise(y).alias(name) for x, y, name in (
+        (low[0], high[0], "src_ip"), (low[1], high[1], "src_port"), (high[0], low[0], "dst_ip"), (high[1], low[1], "dst_port"))]
+    if s.per_file:
+        key.insert(0, F.when(F.col("_k_nulls").bitwiseAND(F.lit(16)) == 0, F.col("_k_file")).alias("capture_file"))
+    features = _features(s)
+    return _merged_flows(segments, s).select(
+        *key, "protocol", F.timestamp_micros(F.col("flow.ts")).alias("timestamp"),
+        *[features[name].alias(name) for name in names])
 
 
-def _flag_parts() -> Parts:
-    flags = F.coalesce(F.col("tcp_flags"), F.lit(0))
+def assemble_flows(segments: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+    """One row per flow: key, duration (last minus first time) and packets."""
+    return _flow_rows(segments, s, ("flow_duration", "packets"))
 
-    def has(bit: int) -> Column:
-        return flags.bitwiseAND(F.lit(bit)) != 0
 
-    fwd = F.col("fwd")
-    return _named([
-        *[(name, F.count_if(has(bit)).cast("double")) for name, bit in TCP_FLAG_BITS],
-        ("fwd_psh_flags", F.count_if(fwd & has(8)).cast("double")),
-        ("bwd_psh_flags", F.count_if(~fwd & has(8)).cast("double")),
-        ("fwd_urg_flags", F.count_if(fwd & has(32)).cast("double")),
-        ("bwd_urg_flags", F.count_if(~fwd & has(32)).cast("double")),
-    ])
-
-
-def _header_parts() -> Parts:
-    fwd = F.col("fwd")
-    hdr = F.col("header_len").cast("long")
-    order = F.struct("ts_us", "packet_id")
-    first_win = F.struct(order.alias("o"), F.col("tcp_window").alias("w"))
-    return _named([
-        ("fwd_header_len", _z(F.sum(F.when(fwd, hdr)))),
-        ("bwd_header_len", _z(F.sum(F.when(~fwd, hdr)))),
-        ("fwd_seg_size_min", _z(F.min(F.when(fwd, hdr)))),
-        ("fwd_act_data_pkts", F.count_if(fwd & (F.col("payload_len") > 0)).cast("double")),
-        ("init_fwd_win_byts", _z(F.min(F.when(fwd, first_win)).getField("w"))),
-        ("init_bwd_win_byts", _z(F.min(F.when(~fwd, first_win)).getField("w"))),
-    ])
-
-
-def _subflow_parts(s: FlowSettings) -> Parts:
-    aggs, _ = _volume_parts()
-    aggs = {k: aggs[k] for k in ("_nf", "_nb", "_lf", "_lb")}
-    aggs["_subflows"] = F.count_if(F.col("gap") > F.lit(s.subflow_gap_us)) + 1
-    n = F.col("_subflows")
-    return aggs, [
-        _div(F.col("_nf"), n).alias("subflow_fwd_pkts"),
-        _div(F.col("_nb"), n).alias("subflow_bwd_pkts"),
-        _div(F.col("_lf"), n).alias("subflow_fwd_byts"),
-        _div(F.col("_lb"), n).alias("subflow_bwd_byts"),
-    ]
-
-
-def _aggregate_parts(fp: DataFrame, s: FlowSettings, *parts: Parts) -> DataFrame:
-    aggs: dict[str, Column] = {}
-    out: list[Column] = []
-    for a, o in parts:
-        aggs.update(a)
-        out += o
-    grouped = fp.groupBy(*_flow_group(s)).agg(*[c.alias(n) for n, c in aggs.items()])
-    return grouped.select(*_flow_key_out(s), *out)
-
-
-def flow_volume(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+def flow_volume(segments: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
     """Packets and bytes per direction, rates per second and the down/up ratio."""
-    return _aggregate_parts(fp, s, _volume_parts())
+    return _flow_rows(segments, s, (
+        "tot_fwd_pkts", "tot_bwd_pkts", "totlen_fwd_pkts", "totlen_bwd_pkts", "flow_byts_s", "flow_pkts_s",
+        "fwd_pkts_s", "bwd_pkts_s", "down_up_ratio"))
 
 
-def flow_packet_lengths(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+def flow_packet_lengths(segments: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
     """Payload length max, min, mean and deviation per direction and overall."""
-    return _aggregate_parts(fp, s, _length_parts())
+    return _flow_rows(segments, s, (
+        *[f"{prefix}_{stat}" for prefix in ("fwd_pkt_len", "bwd_pkt_len", "pkt_len") for stat in ("max", "min", "mean", "std")],
+        "pkt_len_var", "pkt_size_avg", "fwd_seg_size_avg", "bwd_seg_size_avg"))
 
 
-def flow_inter_arrival(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+def flow_inter_arrival(segments: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
     """Gaps between consecutive packets of the flow and of each direction."""
-    return _aggregate_parts(fp, s, _iat_parts())
+    return _flow_rows(segments, s, (
+        *[f"flow_iat_{stat}" for stat in ("mean", "std", "max", "min")],
+        *[f"{d}_iat_{stat}" for d in ("fwd", "bwd") for stat in ("tot", "mean", "std", "max", "min")]))
 
 
-def flow_tcp_flags(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+def flow_tcp_flags(segments: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
     """Packets with each TCP flag set; PSH and URG also per direction."""
-    return _aggregate_parts(fp, s, _flag_parts())
+    return _flow_rows(segments, s, (
+        *[name for name, _ in TCP_FLAG_BITS], "fwd_psh_flags", "bwd_psh_flags", "fwd_urg_flags", "bwd_urg_flags"))
 
 
-def flow_headers(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+def flow_headers(segments: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
     """Header bytes per direction, smallest forward header, forward data
     packets and the first TCP window of each direction."""
-    return _aggregate_parts(fp, s, _header_parts())
+    return _flow_rows(segments, s, (
+        "fwd_header_len", "bwd_header_len", "fwd_seg_size_min", "fwd_act_data_pkts", "init_fwd_win_byts", "init_bwd_win_byts"))
 
 
-def flow_subflows(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+def flow_subflows(segments: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
     """Packets and bytes per direction divided by 1 + gaps above the subflow gap."""
-    return _aggregate_parts(fp, s, _subflow_parts(s))
-
+    return _flow_rows(segments, s, ("subflow_fwd_pkts", "subflow_bwd_pkts", "subflow_fwd_byts", "subflow_bwd_byts"))
 
-def flow_active_idle(fp: DataFrame, s: FlowSettings = FlowSettings(), raw: bool = False
-                     ) -> DataFrame:
-    """Active periods (runs between idle gaps, last minus first time) and idle
-    periods (gaps above the active gap), each as max, min, mean and deviation.
 
-    Two aggregation levels: runs, then flows. Each run after the first starts
-    with the idle gap that precedes it.
-    """
-    group = _flow_group(s)
-    idle_gap = F.when(F.col("gap") > F.lit(s.active_gap_us), F.col("gap"))
-    runs = fp.groupBy(*group, "run_start").agg(
-        (F.max("ts_us") - F.col("run_start")).cast("double").alias("_active"),
-        F.max(idle_gap).cast("double").alias("_idle"),
-    )
-    return _aggregate(runs, s, [*_stats("active", F.col("_active")), *_stats("idle", F.col("_idle"))],
-                      raw)
+def flow_active_idle(segments: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+    """Active periods (from their first to their last packet) and the idle gaps between them."""
+    return _flow_rows(segments, s, tuple(f"{period}_{stat}" for period in ("active", "idle")
+                                         for stat in ("max", "min", "mean", "std")))
 
 
-def flow_bulk(fp: DataFrame, s: FlowSettings = FlowSettings(), raw: bool = False) -> DataFrame:
+def flow_bulk(segments: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
     """Bytes and packets per bulk and bulk byte rate, per direction.
 
     A bulk is a run of at least ``bulk_min_packets`` consecutive payload
-    packets of one direction with no gap above ``bulk_gap_us``. Packets are
-    grouped by (flow, run start); packets without payload share the NULL run,
-    so every flow reaches the second level, with zeros where it has no bulk.
+    packets of one direction with no gap above ``bulk_gap_us``.
     """
-    runs = fp.groupBy(*_flow_group(s), "bulk_start").agg(
-        F.count(F.lit(1)).alias("_pkts"),
-        F.sum(F.col("payload_len").cast("long")).alias("_bytes"),
-        (F.max("ts_us") - F.min("ts_us")).alias("_dur"),
-        F.max(F.col("fwd").cast("int")).alias("_fwd"),
-    )
-    is_bulk = F.col("bulk_start").isNotNull() & (F.col("_pkts") >= s.bulk_min_packets)
-    zero = F.lit(0).cast("long")
-
-    def per(direction: int, prefix: str) -> list[Column]:
-        on = is_bulk & (F.col("_fwd") == direction)
-        n = F.count_if(on)
-        byts = F.coalesce(F.sum(F.when(on, F.col("_bytes"))), zero)
-        pkts = F.coalesce(F.sum(F.when(on, F.col("_pkts"))), zero)
-        secs = F.coalesce(F.sum(F.when(on, F.col("_dur"))) / F.lit(float(US)), F.lit(0.0))
-        return [
-            _div(byts, n).alias(f"{prefix}_byts_b_avg"),
-            _div(pkts, n).alias(f"{prefix}_pkts_b_avg"),
-            _div(byts, secs).alias(f"{prefix}_blk_rate_avg"),
-        ]
-
-    return _aggregate(runs, s, [*per(1, "fwd"), *per(0, "bwd")], raw)
+    return _flow_rows(segments, s, tuple(f"{d}_{x}" for d in ("fwd", "bwd") for x in (
+        "byts_b_avg", "pkts_b_avg", "blk_rate_avg")))
 
 
-def extract_flows(fp: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
-    """Full flow records: the 82 flow columns in the flow meter's order.
-
-    The annotated packets are stored once, as three aggregations read them.
-
-    The single-level features come from one aggregation; active/idle and bulk
-    statistics need a second level. The three per-flow results are unioned and
-    reduced per flow (each column is set by exactly one side), which keeps flows
-    whose key holds a NULL port and needs no join.
-    """
-    fp = stored(fp.select(*[c for c in fp.columns if not c.startswith("_")]), "flow-packets")
-    group = _flow_group(s)
-    duration = _named([("flow_duration", (F.max("ts_us") - F.min("ts_us")).cast("double"))])
-    aggs: dict[str, Column] = {}
-    outs: list[Column] = []
-    for a, o in (duration, _volume_parts(), _length_parts(), _iat_parts(), _flag_parts(),
-                 _header_parts(), _subflow_parts(s)):
-        aggs.update(a)
-        outs += o
-    main = fp.groupBy(*group).agg(*[c.alias(n) for n, c in aggs.items()]).select(*group, *outs)
-    sides = [main, flow_active_idle(fp, s, raw=True), flow_bulk(fp, s, raw=True)]
-    features = [c for side in sides for c in side.columns if c not in group]
-    both = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), sides)
-    per_flow = both.groupBy(*group).agg(*[F.max(c).alias(c) for c in features])
-    keyed = per_flow.select(*_flow_key_out(s), *features)
-    return keyed.select(*(["capture_file"] if s.per_file else []), *SNAKE_NAMES)
+def extract_flows(segments: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
+    """Full flow records: the 82 flow columns in the flow meter's order."""
+    measurements = tuple(name for name in SNAKE_NAMES if name not in FLOW_KEY)
+    return _flow_rows(segments, s, measurements).select(*(["capture_file"] if s.per_file else []), *SNAKE_NAMES)
 
 
 def flows_as_csv_rows(flows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.config import SERVICE_COUNTERS, VOTE_COUNTERS, Thresholds
+from flowguard.functions.columns import bounded_sum
 from flowguard.operators.prepare import packet_total
 
 
@@ -60,7 +61,7 @@ def summarize_windows(df: DataFrame, *, window: str = "10 seconds", distinct: st
     inputs = rule_inputs(df, prediction)
     aggs = [
         F.count(F.lit(1)).alias("flow_count"),
-        F.sum("_pkt_total").cast("long").alias("pkt_count"),
+        bounded_sum(F.col("_pkt_total")).alias("pkt_count"),
         distinct_ports(distinct).cast("long").alias("unique_dst_ports"),
     ]
     for counter, flag in zip(SERVICE_COUNTERS, ("_http", "_udp", "_ftp", "_ssh")):
@@ -88,7 +89,7 @@ def target_floods(windows: DataFrame, thresholds: Thresholds = Thresholds()) ->
     high = (F.col("flow_count") >= thresholds.dos_flows) | (F.col("pkt_count") >= thresholds.dos_pkts)
     return windows.groupBy("window_start", "window_end", "dst_ip").agg(
         F.sum("flow_count").alias("flow_count"),
-        F.sum("pkt_count").alias("pkt_count"),
+        bounded_sum(F.col("pkt_count")).alias("pkt_count"),
         F.count(F.lit(1)).alias("sources"),
         F.max("flow_count").alias("top_source_flows"),
         F.bool_or(high & F.col("src_ip").isNotNull()).alias("one_source"),

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from flowguard.config import VOTE_COUNTERS, Thresholds
 from flowguard.functions import parse_event_time
-from flowguard.functions.columns import floor_to_long
 from flowguard.operators import metrics
 from flowguard.operators.detect import timed_targets
-from flowguard.operators.prepare import service_flags as flag_services
-from flowguard.operators.rules import apply_rules, select_alerts
+from flowguard.operators.prepare import packet_total, service_flags as flag_services
+from flowguard.operators.rules import alerting_windows, apply_rules, select_alerts, set_aside_alerts
 from flowguard.operators.windows import rule_inputs, summarize_windows
 from flowguard.schema import MEASUREMENTS
-from flowguard.session import ensure_utc, table
+from flowguard.session import ensure_utc, new_run_dir, stored, table
 
 TUNED_THRESHOLDS = Thresholds(
     heartbleed_votes=2, infiltration_votes=3, web_votes=3, bot_votes=10,
@@ -41,11 +40,17 @@ def window_summary_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def volume_rule_alerts(spark: SparkSession, base: str,
-                       thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Alerts of the model-free rules (port scan, high rate); NULL sources set aside."""
+                       thresholds: Thresholds = Thresholds(), set_aside: str | None = None) -> DataFrame:
+    """Alerts of the model-free rules (port scan, high rate).
+
+    Alerting windows without a source are stored as a Parquet table at ``set_aside``, by
+    default a new folder under the shared one.
+    """
     flows = timed_target_flows(spark, base)
     summary = summarize_windows(flows, distinct="exact", prediction=None)
-    return select_alerts(apply_rules(summary, thresholds))
+    alerting = stored(alerting_windows(apply_rules(summary, thresholds)), "alerting-windows")
+    set_aside_alerts(alerting).write.parquet(set_aside or new_run_dir(spark, "set-aside-alerts"))
+    return select_alerts(alerting)
 
 
 def labelled_target_flows(spark: SparkSession, base: str) -> DataFrame:
@@ -95,10 +100,7 @@ def parse_flow_times(spark: SparkSession, base: str) -> DataFrame:
 def packet_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per flow, floor(forward) + floor(backward) packets as a 64-bit integer."""
     flows = table(spark, base, "flow_records")
-    return flows.select(
-        "flow_id",
-        (floor_to_long(F.col("tot_fwd_pkts")) + floor_to_long(F.col("tot_bwd_pkts"))).alias("pkt_total"),
-    )
+    return flows.select("flow_id", packet_total(flows).alias("pkt_total"))
 
 
 def service_flags(spark: SparkSession, base: str) -> DataFrame:

@@ -19,65 +19,65 @@ def filter_packets(spark: SparkSession, base: str) -> DataFrame:
     return filter_either_end(packets, hosts, ("target", "broker")).select(*PACKET_COLUMNS)
 
 
-def _flow_packets(spark: SparkSession, base: str, per_file: bool = False):
+def _segments(spark: SparkSession, base: str, per_file: bool = False):
     ensure_utc(spark)
     settings = ops.FlowSettings(per_file=per_file)
-    return ops.flow_packets(table(spark, base, "captured_packets"), settings), settings
+    return ops.flow_segments(table(spark, base, "captured_packets"), settings), settings
 
 
 def assemble_flows(spark: SparkSession, base: str) -> DataFrame:
     """Bidirectional flows at a 120 s idle timeout: key, duration, packets."""
-    fp, s = _flow_packets(spark, base)
-    return ops.assemble_flows(fp, s)
+    segments, s = _segments(spark, base)
+    return ops.assemble_flows(segments, s)
 
 
 def assemble_flows_per_file(spark: SparkSession, base: str) -> DataFrame:
     """As assemble_flows, but a flow never spans capture files."""
-    fp, s = _flow_packets(spark, base, per_file=True)
-    return ops.assemble_flows(fp, s)
+    segments, s = _segments(spark, base, per_file=True)
+    return ops.assemble_flows(segments, s)
 
 
 def flow_volume(spark: SparkSession, base: str) -> DataFrame:
-    fp, s = _flow_packets(spark, base)
-    return ops.flow_volume(fp, s)
+    segments, s = _segments(spark, base)
+    return ops.flow_volume(segments, s)
 
 
 def flow_packet_lengths(spark: SparkSession, base: str) -> DataFrame:
-    fp, s = _flow_packets(spark, base)
-    return ops.flow_packet_lengths(fp, s)
+    segments, s = _segments(spark, base)
+    return ops.flow_packet_lengths(segments, s)
 
 
 def flow_inter_arrival(spark: SparkSession, base: str) -> DataFrame:
-    fp, s = _flow_packets(spark, base)
-    return ops.flow_inter_arrival(fp, s)
+    segments, s = _segments(spark, base)
+    return ops.flow_inter_arrival(segments, s)
 
 
 def flow_tcp_flags(spark: SparkSession, base: str) -> DataFrame:
-    fp, s = _flow_packets(spark, base)
-    return ops.flow_tcp_flags(fp, s)
+    segments, s = _segments(spark, base)
+    return ops.flow_tcp_flags(segments, s)
 
 
 def flow_headers(spark: SparkSession, base: str) -> DataFrame:
-    fp, s = _flow_packets(spark, base)
-    return ops.flow_headers(fp, s)
+    segments, s = _segments(spark, base)
+    return ops.flow_headers(segments, s)
 
 
 def flow_active_idle(spark: SparkSession, base: str) -> DataFrame:
-    fp, s = _flow_packets(spark, base)
-    return ops.flow_active_idle(fp, s)
+    segments, s = _segments(spark, base)
+    return ops.flow_active_idle(segments, s)
 
 
 def flow_bulk(spark: SparkSession, base: str) -> DataFrame:
-    fp, s = _flow_packets(spark, base)
-    return ops.flow_bulk(fp, s)
+    segments, s = _segments(spark, base)
+    return ops.flow_bulk(segments, s)
 
 
 def flow_subflows(spark: SparkSession, base: str) -> DataFrame:
-    fp, s = _flow_packets(spark, base)
-    return ops.flow_subflows(fp, s)
+    segments, s = _segments(spark, base)
+    return ops.flow_subflows(segments, s)
 
 
 def extract_flows(spark: SparkSession, base: str) -> DataFrame:
     """Full 82-column flow records assembled from stored packets."""
-    fp, s = _flow_packets(spark, base)
-    return ops.extract_flows(fp, s)
+    segments, s = _segments(spark, base)
+    return ops.extract_flows(segments, s)

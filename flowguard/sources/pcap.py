@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowguard.operators.flows import FlowSettings, flow_packets
+from flowguard.operators.flows import FlowSettings, assemble_flows, flow_segments
 from flowguard.session import stored
 
 # Classic pcap magic numbers as read little-endian: (byte order, nanosecond).
@@ -185,31 +185,40 @@ def decode_captures(chunks: DataFrame) -> DataFrame:
     return chunks.select("path", "content").mapInArrow(_decode_batches, SPARK_SCHEMA)
 
 
+def packets_of(decoded: DataFrame) -> DataFrame:
+    """The packet rows among decoded rows."""
+    return decoded.where(F.col("packet_id").isNotNull()).select(*PACKET_COLUMNS)
+
+
+def undecoded_of(decoded: DataFrame) -> DataFrame:
+    """The files among decoded rows that could not be decoded: path and status."""
+    return decoded.where(F.col("status") == "failed").select("path", "status")
+
+
 def read_packets(chunks: DataFrame) -> DataFrame:
     """Packet rows of every decodable file."""
-    return decode_captures(chunks).where(F.col("packet_id").isNotNull()).select(*PACKET_COLUMNS)
+    return packets_of(decode_captures(chunks))
 
 
 def capture_report(chunks: DataFrame, idle_timeout_us: int = 120_000_000) -> DataFrame:
     """One row per capture file: status ('ok', 'empty' or 'failed'), decoded
     packets and flows (flows never span files); NULL counts for failed files.
 
-    Status rows, packet rows and flow-start rows are unioned and reduced per
+    Status rows, packet rows and flow rows are unioned and reduced per
     file in one aggregation, so no join is needed. The decoded rows feed both
     the counts and the flow assembly, so they are stored once.
     """
     decoded = stored(decode_captures(chunks), "decoded-captures")
     packets = decoded.where(F.col("packet_id").isNotNull())
-    starts = flow_packets(
-        packets.drop("status").withColumnRenamed("path", "capture_file"),
-        FlowSettings(idle_timeout_us=idle_timeout_us, per_file=True),
-    ).where(F.col("gap").isNull())
+    settings = FlowSettings(idle_timeout_us=idle_timeout_us, per_file=True)
+    flows = assemble_flows(
+        flow_segments(packets.drop("status").withColumnRenamed("path", "capture_file"), settings), settings)
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
     rows = decoded.select(
         "path", "status",
         F.when(F.col("packet_id").isNotNull(), one).otherwise(zero).alias("packets"),
         zero.alias("flows"),
-    ).unionByName(starts.select(
+    ).unionByName(flows.select(
         F.col("capture_file").alias("path"), F.lit(None).cast("string").alias("status"),
         zero.alias("packets"), one.alias("flows")))
     per_file = rows.groupBy("path").agg(

@@ -1,5 +1,5 @@
 """Flow assembly and features: hand-worked cases, and random packets checked
-against the plain window-function SQL at bucket sizes that force carries."""
+against the plain window-function SQL at slices of several lengths."""
 
 import random
 
@@ -32,13 +32,13 @@ def test_timeout_boundary_and_server_first(spark):
         pkt(2, 121 * S, "10.0.0.1", "10.0.0.2", 1000, 80),     # gap of exactly 120 s: same flow
         pkt(3, 242 * S + 1, "10.0.0.1", "10.0.0.2", 1000, 80),  # gap above 120 s: new flow
     ]
-    out = ops.assemble_flows(ops.flow_packets(packets(spark, rows))).orderBy("timestamp").collect()
+    out = ops.assemble_flows(ops.flow_segments(packets(spark, rows))).orderBy("timestamp").collect()
     assert [(r.src_ip, r.src_port, r.packets) for r in out] == [("10.0.0.2", 80, 3), ("10.0.0.1", 1000, 1)]
     assert out[0].flow_duration == 121 * S
 
 
 def test_one_packet_flow_is_all_zero(spark):
-    fp = ops.flow_packets(packets(spark, [pkt(0, 5 * S, "10.0.0.1", "10.0.0.2")]))
+    fp = ops.flow_segments(packets(spark, [pkt(0, 5 * S, "10.0.0.1", "10.0.0.2")]))
     for frame in (ops.flow_volume(fp), ops.flow_inter_arrival(fp), ops.flow_active_idle(fp),
                   ops.flow_bulk(fp)):
         row = frame.first().asDict()
@@ -51,7 +51,7 @@ def test_bulk_needs_four_packets_one_direction(spark):
     rows = [pkt(i, i * 100_000, "10.0.0.1", "10.0.0.2", payload=100) for i in range(4)]
     rows += [pkt(9, 10 * S, "10.0.0.2", "10.0.0.1", 80, 1000, payload=50)]
     rows += [pkt(10 + i, 11 * S + i * 100_000, "10.0.0.1", "10.0.0.2", payload=10) for i in range(3)]
-    row = ops.flow_bulk(ops.flow_packets(packets(spark, rows))).first()
+    row = ops.flow_bulk(ops.flow_segments(packets(spark, rows))).first()
     assert row.fwd_byts_b_avg == 400.0 and row.fwd_pkts_b_avg == 4.0
     assert row.fwd_blk_rate_avg == pytest.approx(400 / 0.3)
     assert row.bwd_byts_b_avg == 0.0
@@ -82,25 +82,25 @@ FEATURES = ("assemble_flows", "flow_volume", "flow_packet_lengths", "flow_inter_
             "flow_tcp_flags", "flow_headers", "flow_active_idle", "flow_bulk", "flow_subflows")
 
 
-@pytest.mark.parametrize("bucket_s", [1, 7, 3600])
-def test_random_packets_match_reference_sql(spark, tmp_path, bucket_s):
+@pytest.mark.parametrize("slice_us", [100, 100_000, 1_000_000])
+def test_random_packets_match_reference_sql(spark, tmp_path, slice_us):
     folder = str(tmp_path)
-    df = packets(spark, random_packets(bucket_s))
+    df = packets(spark, random_packets(slice_us))
     df.write.parquet(f"{folder}/captured_packets.parquet")
-    settings = ops.FlowSettings(bucket_us=bucket_s * S)
-    fp = ops.flow_packets(spark.read.parquet(f"{folder}/captured_packets.parquet"), settings)
+    settings = ops.FlowSettings(slice_us=slice_us)
+    fp = ops.flow_segments(spark.read.parquet(f"{folder}/captured_packets.parquet"), settings)
     for name in FEATURES:
         assert_same(getattr(ops, name)(fp, settings), folder, reference_sql(name))
-    per_file = ops.FlowSettings(bucket_us=bucket_s * S, per_file=True)
-    fpf = ops.flow_packets(spark.read.parquet(f"{folder}/captured_packets.parquet"), per_file)
+    per_file = ops.FlowSettings(slice_us=slice_us, per_file=True)
+    fpf = ops.flow_segments(spark.read.parquet(f"{folder}/captured_packets.parquet"), per_file)
     assert_same(ops.assemble_flows(fpf, per_file), folder, reference_sql("assemble_flows_per_file"))
 
 
 def test_full_records_agree_with_each_feature_group(spark, tmp_path):
     from flowguard.schema import SNAKE_NAMES
 
-    settings = ops.FlowSettings(bucket_us=5 * S)
-    fp = ops.flow_packets(packets(spark, random_packets(11)), settings).persist()
+    settings = ops.FlowSettings()
+    fp = ops.flow_segments(packets(spark, random_packets(11)), settings).persist()
     full = ops.extract_flows(fp, settings)
     assert full.columns == list(SNAKE_NAMES)
     key = ["src_ip", "src_port", "dst_ip", "dst_port", "protocol", "timestamp"]

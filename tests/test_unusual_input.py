@@ -19,7 +19,7 @@ from test_flows import packets, pkt
 def test_bulk_runs_that_start_at_the_same_time_stay_apart(spark):
     rows = [pkt(0, 0, "10.0.0.1", "10.0.0.2")]
     rows += [pkt(i, max(0, i - 1), "10.0.0.2", "10.0.0.1", 80, 1000) for i in range(1, 5)]
-    out = ops.flow_bulk(ops.flow_packets(packets(spark, rows))).first()
+    out = ops.flow_bulk(ops.flow_segments(packets(spark, rows))).first()
     assert (out.fwd_pkts_b_avg, out.bwd_pkts_b_avg) == (0, 4)
 
 
