@@ -18,7 +18,6 @@ are population deviations; an empty set or a zero divisor gives 0.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,53 +78,54 @@ TCP_FLAG_BITS: tuple[tuple[str, int], ...] = (
 )
 
 
-Measures = dict[str, tuple[Callable[[Column], Column], Column]]
+# How the values of several packets or segments are merged, and the value of one packet, in SQL.
+Measures = dict[str, tuple[str, str]]
 
 
-def _gap_measures(name: str, gap: Column) -> Measures:
+def _gap_measures(name: str, gap: str) -> Measures:
     """Number, sum, squares, largest and smallest of the gaps."""
-    return {f"{name}_n": (F.sum, gap.isNotNull().cast("long")), f"{name}_sum": (F.sum, gap),
-            f"{name}_sq": (F.sum, (gap * gap).cast("decimal(20,0)")), f"{name}_max": (F.max, gap),
-            f"{name}_min": (F.min, gap)}
+    return {f"{name}_n": ("sum", f"cast({gap} IS NOT NULL AS bigint)"), f"{name}_sum": ("sum", gap),
+            f"{name}_sq": ("sum", f"cast({gap} * {gap} AS decimal(20,0))"), f"{name}_max": ("max", gap),
+            f"{name}_min": ("min", gap)}
 
 
 def _packet_measures() -> Measures:
-    """What is kept of packets: how values are merged, and the value of one packet.
-
-    Names ending in 0 or 1 hold one side of the conversation.
-    """
-    ts, length, header = F.col("ts_us"), F.col("payload_len").cast("long"), F.col("header_len").cast("long")
-    flags = F.coalesce(F.col("tcp_flags"), F.lit(0))
+    """What is kept of packets. Names ending in 0 or 1 hold one side of the conversation."""
+    def flag(bit: int, on: str = "true") -> tuple[str, str]:
+        return "sum", f"cast({on} AND coalesce(tcp_flags, 0) & {bit} != 0 AS bigint)"
+
+    out: Measures = {name: flag(bit) for name, bit in TCP_FLAG_BITS}
+    out["first"] = ("min", "struct(ts_us AS ts, packet_id AS id, _side AS side)")
+    out["last"] = ("max", "ts_us")
+    out.update(_gap_measures("gap", "_gap"))
+    for side in (0, 1):
+        on, length = f"_side = {side}", "cast(payload_len AS bigint)"
 
-    def has(bit: int) -> Column:
-        return flags.bitwiseAND(F.lit(bit)) != 0
+        def own(value: str) -> str:
+            return f"CASE WHEN {on} THEN {value} END"
 
-    out: Measures = {f"{name}": (F.sum, has(bit).cast("long")) for name, bit in TCP_FLAG_BITS}
-    out["first"] = (F.min, F.struct(ts.alias("ts"), F.col("packet_id").alias("id"), F.col("_side").alias("side")))
-    out["last"] = (F.max, ts)
-    out.update(_gap_measures("gap", F.col("_gap")))
-    for side in (0, 1):
-        on = F.col("_side") == side
-        window = F.struct(ts.alias("ts"), F.col("packet_id").alias("id"), F.col("tcp_window").alias("size"))
         out.update({
-            f"n{side}": (F.sum, on.cast("long")),
-            f"len_sum{side}": (F.sum, F.when(on, length)), f"len_sq{side}": (F.sum, F.when(on, length * length)),
-            f"len_max{side}": (F.max, F.when(on, length)), f"len_min{side}": (F.min, F.when(on, length)),
-            f"hdr_sum{side}": (F.sum, F.when(on, header)), f"hdr_min{side}": (F.min, F.when(on, header)),
-            f"data{side}": (F.sum, (on & (length > 0)).cast("long")), f"window{side}": (F.min, F.when(on, window)),
-            f"psh{side}": (F.sum, (on & has(8)).cast("long")), f"urg{side}": (F.sum, (on & has(32)).cast("long")),
-            f"first{side}": (F.min, F.when(on, ts)), f"last{side}": (F.max, F.when(on, ts)),
-            **_gap_measures(f"gap{side}", F.when(on, F.col("_side_gap"))),
+            f"n{side}": ("sum", f"cast({on} AS bigint)"),
+            f"len_sum{side}": ("sum", own(length)), f"len_sq{side}": ("sum", own(f"{length} * {length}")),
+            f"len_max{side}": ("max", own(length)), f"len_min{side}": ("min", own(length)),
+            f"hdr_sum{side}": ("sum", own("cast(header_len AS bigint)")),
+            f"hdr_min{side}": ("min", own("cast(header_len AS bigint)")),
+            f"data{side}": ("sum", f"cast(({on} AND payload_len > 0) AS bigint)"),
+            f"window{side}": ("min", own("struct(ts_us AS ts, packet_id AS id, tcp_window AS size)")),
+            f"psh{side}": flag(8, on), f"urg{side}": flag(32, on),
+            f"first{side}": ("min", own("ts_us")), f"last{side}": ("max", own("ts_us")),
+            **_gap_measures(f"gap{side}", f"({own('_side_gap')})"),
         })
     return out
 
 
 def _merged(measures: Measures) -> list[Column]:
     """The measures of several groups of packets together."""
-    return [merge(F.col(name)).alias(name) for name, (merge, _) in measures.items()]
+    return [F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in measures.items()]
 
 
 BULK = ("bulks", "bulk_pkts", "bulk_bytes", "bulk_us")
+PERIODS = tuple(f"{period}_{stat}" for period in ("active", "idle") for stat in ("max", "min", "mean", "std"))
 
 
 def _bulk_sums(whole: Column, s: FlowSettings) -> dict[str, Column]:
@@ -171,7 +171,7 @@ def flow_segments(packets: DataFrame, settings: FlowSettings = FlowSettings()) -
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     measures = _packet_measures()
     runs = p.groupBy(*part, "_run").agg(
-        *[merge(value).alias(name) for name, (merge, value) in measures.items()],
+        *[F.expr(f"{merge}({value}) AS {name}") for name, (merge, value) in measures.items()],
         F.max("_side").alias("run_side"), F.count("*").alias("run_pkts"),
         F.sum(F.col("payload_len").cast("long")).alias("run_bytes"), F.min("ts_us").alias("run_start"),
         F.max("ts_us").alias("run_end"),
@@ -184,15 +184,13 @@ def flow_segments(packets: DataFrame, settings: FlowSettings = FlowSettings()) -
     return segments.withColumn("open_runs", F.array_distinct(F.array("_first", "_last"))).drop("_first", "_last")
 
 
-def _with_gap(name: str, gap: Column) -> dict[str, Column]:
+def _with_gap(name: str, gap: str) -> dict[str, Column]:
     """The gap measures ``name`` with one more gap, if it isn't NULL."""
-    zero = F.lit(0)
-    return {
-        f"{name}_n": F.col(f"{name}_n") + gap.isNotNull().cast("long"),
-        f"{name}_sum": F.coalesce(f"{name}_sum", zero) + F.coalesce(gap, zero),
-        f"{name}_sq": F.coalesce(f"{name}_sq", zero) + F.coalesce((gap * gap).cast("decimal(20,0)"), zero),
-        f"{name}_max": F.greatest(f"{name}_max", gap), f"{name}_min": F.least(f"{name}_min", gap),
-    }
+    return {f"{name}_{part}": F.expr(value) for part, value in {
+        "n": f"{name}_n + cast({gap} IS NOT NULL AS bigint)",
+        "sum": f"coalesce({name}_sum, 0) + coalesce({gap}, 0)",
+        "sq": f"coalesce({name}_sq, 0) + coalesce(cast({gap} * {gap} AS decimal(20,0)), 0)",
+        "max": f"greatest({name}_max, {gap})", "min": f"least({name}_min, {gap})"}.items()}
 
 
 def _merged_flows(segments: DataFrame, s: FlowSettings) -> DataFrame:
@@ -210,10 +208,10 @@ def _merged_flows(segments: DataFrame, s: FlowSettings) -> DataFrame:
         "period": F.last(F.when(begins | (F.col("_gap") > s.active_gap_us), F.col("first.ts")), ignorenulls=True).over(upto),
         "_gap": F.when(~begins, F.col("_gap")),
     })
-    added = _with_gap("gap", F.col("_gap"))
+    added = _with_gap("gap", "_gap")
     for side in (0, 1):
-        known = F.when(F.col(f"_before{side}") >= F.col("flow.ts"), F.col(f"_before{side}"))
-        added.update(_with_gap(f"gap{side}", F.col(f"first{side}") - known))
+        added.update(_with_gap(
+            f"gap{side}", f"(first{side} - CASE WHEN _before{side} >= flow.ts THEN _before{side} END)"))
     rows = rows.withColumns({
         **added, "idle": F.when(F.col("_gap") > s.active_gap_us, F.col("_gap")),
         "subflows": (F.col("_gap") > s.subflow_gap_us).cast("long")})
@@ -223,7 +221,7 @@ def _merged_flows(segments: DataFrame, s: FlowSettings) -> DataFrame:
     kept = [*measures, *bulk_sums, "idle", "subflows"]
     rows = rows.select(*keys, "_slice", "flow", "period", *kept, F.posexplode_outer("open_runs").alias("_place", "run"))
     rows = rows.select(*keys, "_slice", "flow", "period", "_place", "run.*", *[
-        F.when(F.col("_place") == 0, F.col(name)).alias(name) for name in kept])
+        F.expr(f"CASE WHEN _place = 0 THEN {name} END AS {name}") for name in kept])
     ordered = Window.partitionBy(*keys).orderBy("_slice", "_place")
     earlier = F.last(F.when(F.col("_run").isNotNull(), F.struct("run_side", "run_end")), ignorenulls=True).over(
         ordered.rowsBetween(Window.unboundedPreceding, -1))
@@ -248,72 +246,68 @@ def _merged_flows(segments: DataFrame, s: FlowSettings) -> DataFrame:
         *_merged(measures), *sums, *_stats("active", active), *_stats("idle", F.col("idle").cast("double")))
 
 
-def _z(c: Column) -> Column:
-    """Double, with NULL (an empty set) as 0."""
-    return F.coalesce(c.cast("double"), F.lit(0.0))
+def _stats(prefix: str, value: Column) -> list[Column]:
+    parts = {"max": F.max(value), "min": F.min(value), "mean": F.avg(value), "std": F.stddev_pop(value)}
+    return [F.coalesce(part, F.lit(0.0)).alias(f"{prefix}_{name}") for name, part in parts.items()]
 
 
-def _div(num: Column, den: Column) -> Column:
-    return F.when(den != 0, num.cast("double") / den.cast("double")).otherwise(F.lit(0.0))
+def _z(value: str) -> str:
+    """Double, with NULL (an empty set) as 0."""
+    return f"coalesce(cast({value} AS double), 0D)"
 
 
-def _stats(prefix: str, value: Column) -> list[Column]:
-    return [_z(F.max(value)).alias(f"{prefix}_max"), _z(F.min(value)).alias(f"{prefix}_min"),
-            _z(F.avg(value)).alias(f"{prefix}_mean"), _z(F.stddev_pop(value)).alias(f"{prefix}_std")]
+def _div(num: str, den: str) -> str:
+    return f"CASE WHEN {den} != 0 THEN cast({num} AS double) / cast({den} AS double) ELSE 0D END"
 
 
-def _variance(n: Column, total: Column, squares: Column) -> Column:
+def _variance(n: str, total: str, squares: str) -> str:
     """Population variance from exact sums."""
-    spread = n.cast("decimal(12,0)") * squares.cast("decimal(25,0)") - total.cast("decimal(19,0)") * total.cast("decimal(19,0)")
-    return _div(spread, n.cast("double") * n.cast("double"))
+    total = f"cast({total} AS decimal(19,0))"
+    spread = f"(cast({n} AS decimal(12,0)) * cast({squares} AS decimal(25,0)) - {total} * {total})"
+    return _div(spread, f"(cast({n} AS double) * {n})")
 
 
-def _spread(prefix: str, n: Column, total: Column, squares: Column, most: Column, least: Column) -> dict[str, Column]:
+def _spread(prefix: str, n: str, total: str, squares: str, most: str, least: str) -> dict[str, str]:
     """Largest, smallest, mean and deviation from sums."""
     return {f"{prefix}_max": _z(most), f"{prefix}_min": _z(least), f"{prefix}_mean": _z(_div(total, n)),
-            f"{prefix}_std": _z(F.sqrt(_variance(n, total, squares)))}
+            f"{prefix}_std": _z(f"sqrt({_variance(n, total, squares)})")}
 
 
-def _features(s: FlowSettings) -> dict[str, Column]:
-    """Every flow measurement, from the merged measures of a flow."""
-    starts_low = F.col("flow.side") == 0
-
-    def way(name: str) -> tuple[Column, Column]:
+def _features() -> dict[str, str]:
+    """Every flow measurement in SQL, from the merged measures of a flow."""
+    def way(name: str, default: str = "NULL") -> tuple[str, str]:
         """The measure in forward and in backward direction."""
-        low, high = F.col(name.format(0)), F.col(name.format(1))
-        return F.when(starts_low, low).otherwise(high), F.when(starts_low, high).otherwise(low)
-
-    zero = F.lit(0).cast("long")
-    n, length = way("n{}"), tuple(F.coalesce(x, zero) for x in way("len_sum{}"))
-    squares = tuple(F.coalesce(x, zero) for x in way("len_sq{}"))
-    span = F.col("last") - F.col("flow.ts")
-    secs, subflows = span / F.lit(float(US)), F.coalesce("subflows", zero) + 1
-    count, total = n[0] + n[1], length[0] + length[1]
+        low, high = name.format(0), name.format(1)
+        return (f"coalesce(if(flow.side = 0, {low}, {high}), {default})",
+                f"coalesce(if(flow.side = 0, {high}, {low}), {default})")
+
+    n, length, squares = way("n{}"), way("len_sum{}", "0"), way("len_sq{}", "0")
+    span = "(last - flow.ts)"
+    secs, subflows = f"({span} / {US}D)", "(coalesce(subflows, 0) + 1)"
+    count, total, all_squares = "(n0 + n1)", f"({length[0]} + {length[1]})", f"({squares[0]} + {squares[1]})"
     out = {
-        "packets": count, "flow_duration": span.cast("double"),
+        "packets": count, "flow_duration": f"cast({span} AS double)",
         "flow_byts_s": _div(total, secs), "flow_pkts_s": _div(count, secs),
         "fwd_pkts_s": _div(n[0], secs), "bwd_pkts_s": _div(n[1], secs), "down_up_ratio": _div(n[1], n[0]),
-        **_spread("pkt_len", count, total, squares[0] + squares[1], F.greatest("len_max0", "len_max1"),
-                  F.least("len_min0", "len_min1")),
-        "pkt_len_var": _variance(count, total, squares[0] + squares[1]),
-        **_spread("flow_iat", *(F.col(f"gap_{x}") for x in ("n", "sum", "sq", "max", "min"))),
-        **{name: F.col(name).cast("double") for name, _ in TCP_FLAG_BITS},
+        **_spread("pkt_len", count, total, all_squares, "greatest(len_max0, len_max1)", "least(len_min0, len_min1)"),
+        "pkt_len_var": _variance(count, total, all_squares),
+        **_spread("flow_iat", "gap_n", "gap_sum", "gap_sq", "gap_max", "gap_min"),
+        **{name: _z(name) for name, _ in TCP_FLAG_BITS},
         "fwd_seg_size_min": _z(way("hdr_min{}")[0]), "fwd_act_data_pkts": _z(way("data{}")[0]),
-        **{f"{period}_{stat}": F.col(f"{period}_{stat}") for period in ("active", "idle")
-           for stat in ("max", "min", "mean", "std")},
+        **{name: name for name in PERIODS},
     }
     for at, d in enumerate(("fwd", "bwd")):
         gaps = [way(f"gap{{}}_{x}")[at] for x in ("n", "sum", "sq", "max", "min")]
         bulks, pkts, byts, us = (way(f"{name}{{}}")[at] for name in BULK)
         out.update({
-            f"tot_{d}_pkts": n[at].cast("double"), f"totlen_{d}_pkts": length[at].cast("double"),
+            f"tot_{d}_pkts": _z(n[at]), f"totlen_{d}_pkts": _z(length[at]),
             **_spread(f"{d}_pkt_len", n[at], length[at], squares[at], way("len_max{}")[at], way("len_min{}")[at]),
             f"{d}_iat_tot": _z(gaps[1]), **_spread(f"{d}_iat", *gaps),
-            f"{d}_psh_flags": way("psh{}")[at].cast("double"), f"{d}_urg_flags": way("urg{}")[at].cast("double"),
-            f"{d}_header_len": _z(way("hdr_sum{}")[at]), f"init_{d}_win_byts": _z(way("window{}")[at]["size"]),
+            f"{d}_psh_flags": _z(way("psh{}")[at]), f"{d}_urg_flags": _z(way("urg{}")[at]),
+            f"{d}_header_len": _z(way("hdr_sum{}")[at]), f"init_{d}_win_byts": _z(way("window{}.size")[at]),
             f"subflow_{d}_pkts": _div(n[at], subflows), f"subflow_{d}_byts": _div(length[at], subflows),
             f"{d}_byts_b_avg": _div(byts, bulks), f"{d}_pkts_b_avg": _div(pkts, bulks),
-            f"{d}_blk_rate_avg": _div(byts, us / F.lit(float(US))),
+            f"{d}_blk_rate_avg": _div(byts, f"({us} / {US}D)"),
         })
     out["pkt_size_avg"] = out["pkt_len_mean"]
     out["fwd_seg_size_avg"], out["bwd_seg_size_avg"] = out["fwd_pkt_len_mean"], out["bwd_pkt_len_mean"]
@@ -332,10 +326,10 @@ def _flow_rows(segments: DataFrame, s: FlowSettings, names: tuple[str, ...]) ->
         (low[0], high[0], "src_ip"), (low[1], high[1], "src_port"), (high[0], low[0], "dst_ip"), (high[1], low[1], "dst_port"))]
     if s.per_file:
         key.insert(0, F.when(F.col("_k_nulls").bitwiseAND(F.lit(16)) == 0, F.col("_k_file")).alias("capture_file"))
-    features = _features(s)
+    features = _features()
     return _merged_flows(segments, s).select(
         *key, "protocol", F.timestamp_micros(F.col("flow.ts")).alias("timestamp"),
-        *[features[name].alias(name) for name in names])
+        *[F.expr(features[name]).alias(name) for name in names])
 
 
 def assemble_flows(segments: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
@@ -384,8 +378,7 @@ def flow_subflows(segments: DataFrame, s: FlowSettings = FlowSettings()) -> Data
 
 def flow_active_idle(segments: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
     """Active periods (from their first to their last packet) and the idle gaps between them."""
-    return _flow_rows(segments, s, tuple(f"{period}_{stat}" for period in ("active", "idle")
-                                         for stat in ("max", "min", "mean", "std")))
+    return _flow_rows(segments, s, PERIODS)
 
 
 def flow_bulk(segments: DataFrame, s: FlowSettings = FlowSettings()) -> DataFrame:
