@@ -1,12 +1,15 @@
 """Run a streaming job from the command line.
 
     python -m flowguard.streaming detect /data/flows /data/hosts.parquet /data/alerts /data/state --dos-flows 300
+    python -m flowguard.streaming detect /data/flows /data/hosts.parquet /data/rejected /data/state \\
+        --jdbc-url jdbc:postgresql://db/ids --jdbc-table ids_alerts --jdbc-property user=ids
     python -m flowguard.streaming convert /data/captures /data/flows /data/convert-state --once
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 from dataclasses import fields
 
 from flowguard.config import DetectionConfig, Thresholds
@@ -24,9 +27,13 @@ def _parser() -> argparse.ArgumentParser:
     detect = jobs.add_parser("detect", parents=[common], help="flow files to stored alerts")
     detect.add_argument("folder", help="folder in which flow CSV files arrive")
     detect.add_argument("hosts", help="Parquet table of monitored hosts (host_ip, role, monitored)")
-    detect.add_argument("alerts", help="folder of the alert table")
+    detect.add_argument("alerts", help="folder of the alert table; with --jdbc-url, of the alerts that table cannot hold")
     detect.add_argument("checkpoint")
     detect.add_argument("--model", help="folder of a saved classifier; without it only volume rules apply")
+    detect.add_argument("--jdbc-url", help="database that takes the alerts instead of a folder")
+    detect.add_argument("--jdbc-table", help="its alert table, created if it is missing")
+    detect.add_argument("--jdbc-property", action="append", default=[], metavar="NAME=VALUE",
+                        help="connection property, such as driver=... (repeatable); JDBC_PASSWORD holds the password")
     detect.add_argument("--role", action="append", help="host role to watch (repeatable; default: target)")
     detect.add_argument("--window", default=DetectionConfig.window)
     detect.add_argument("--watermark", help="how late flows may come, such as '10 minutes'")
@@ -39,6 +46,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def alert_target(args: argparse.Namespace) -> AlertTarget:
+    """The alert folder, or the database table if one is named."""
+    if not args.jdbc_url:
+        return AlertTarget(path=args.alerts)
+    properties = dict(pair.split("=", 1) for pair in args.jdbc_property)
+    if "JDBC_PASSWORD" in os.environ:
+        properties["password"] = os.environ["JDBC_PASSWORD"]
+    return AlertTarget(set_aside=args.alerts, jdbc_url=args.jdbc_url, jdbc_table=args.jdbc_table, jdbc_properties=properties)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(app=f"flowguard-{args.job}")
@@ -50,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
             window=args.window, watermark=args.watermark, target_roles=tuple(args.role or ("target",)),
             thresholds=Thresholds(**{x.name: getattr(args, x.name) for x in fields(Thresholds)}))
         query = alert_stream(spark, args.folder, spark.read.parquet(args.hosts), args.checkpoint,
-                             AlertTarget(path=args.alerts), config, args.model,
+                             alert_target(args), config, args.model,
                              max_files_per_trigger=args.max_files, available_now=args.once)
     query.awaitTermination()
     return 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowguard.config import ALERT_COLUMNS
 from flowguard.operators import alerts as ops
+from flowguard.streaming import __main__ as command_line
 from flowguard.sources.alerts import AlertTarget, has_alerts, read_alerts, split_valid, write_alerts
 
 UTC = dt.timezone.utc
@@ -58,16 +59,40 @@ def test_null_source_is_set_aside_not_written(spark, tmp_path):
     assert [(x.src_ip, x.batch_id) for x in aside] == [(None, 5)]
 
 
-def test_jdbc_append(spark):
+def derby(spark):
     url = f"jdbc:derby:memory:alerts{uuid.uuid4().hex[:8]};create=true"
-    target = AlertTarget(jdbc_url=url, jdbc_table="ids_alerts", jdbc_properties={
+    return AlertTarget(jdbc_url=url, jdbc_table="ids_alerts", jdbc_properties={
         "driver": "org.apache.derby.jdbc.EmbeddedDriver",
         "createTableColumnTypes": "src_ip VARCHAR(64), dst_ip VARCHAR(64), rule_attack_name VARCHAR(64)",
     })
-    assert write_alerts(alert_rows(spark), target, 0) == 3
+
+
+def test_jdbc_batch_written_twice_is_stored_once(spark):
+    target = derby(spark)
+    for batch in (0, 1, 0):
+        assert write_alerts(alert_rows(spark), target, batch) == 3
     got = read_alerts(spark, target)
-    assert got.count() == 3
-    assert got.where(F.col("src_ip") == "10.9.0.1").count() == 3
+    assert sorted(r.batch_id for r in got.collect()) == [0, 0, 0, 1, 1, 1]
+    assert got.where(F.col("src_ip") == "10.9.0.1").count() == 6
+
+
+def test_failed_jdbc_batch_leaves_the_table_unchanged(spark):
+    target = derby(spark)
+    write_alerts(alert_rows(spark), target, 0)
+    before = sorted(map(str, read_alerts(spark, target).collect()))
+    too_long = alert_rows(spark).withColumn("src_ip", F.when(F.col("flow_count") >= 0, F.repeat(F.lit("x"), 70)))
+    with pytest.raises(Exception):
+        write_alerts(too_long, target, 0)
+    assert sorted(map(str, read_alerts(spark, target).collect())) == before
+    tables = spark.read.jdbc(target.jdbc_url, "sys.systables", properties=target.jdbc_properties)
+    assert tables.where("lower(TABLENAME) LIKE 'ids_alerts%'").count() == 1
+
+
+def test_command_line_names_a_database():
+    args = command_line._parser().parse_args([
+        "detect", "in", "hosts", "rejected", "state", "--jdbc-url", "jdbc:x", "--jdbc-table", "t", "--jdbc-property", "user=a=b"])
+    assert command_line.alert_target(args) == AlertTarget(
+        set_aside="rejected", jdbc_url="jdbc:x", jdbc_table="t", jdbc_properties={"user": "a=b"})
 
 
 def test_target_needs_exactly_one_kind():
