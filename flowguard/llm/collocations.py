@@ -20,7 +20,7 @@ from flowguard.llm.word_hashes import mix, parts, word_hashes
 
 PORTION_BYTES = 1 << 22
 TILE = 1024
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 25
 GAP, STOP = 32, 10
 # Every byte as itself, but A-Z in lower case, tabs as spaces, and what ends a piece of text as a line end.
 PLAIN = np.arange(256, dtype=np.uint8)
@@ -95,9 +95,9 @@ def _marked(length: int):
 def _filter_of(phrases: DataFrame, length: int) -> np.ndarray:
     """A bitmap of fixed size that has the bits of all ``phrases`` set."""
     found = phrases.select("phrase").mapInArrow(_marked(length), "word bigint, bits bigint").groupBy("word").agg(
-        F.bit_or("bits").alias("bits")).toPandas()
+        F.bit_or("bits").alias("bits")).toArrow()
     out = np.zeros(FILTER_BITS // 64, np.int64)
-    out[found["word"].to_numpy(np.int64)] = found["bits"]
+    out[found["word"].to_numpy()] = found["bits"].to_numpy()
     return out.view(np.uint8)
 
 
