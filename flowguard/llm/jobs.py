@@ -60,7 +60,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page's URL."""
     pages = table(spark, folder, "pages")
-    return url_filter.judge_urls(pages, url_filter.train_url_model(pages))
+    model = url_filter.train_url_model(pages, new_run_dir(spark, "url-model"))
+    return url_filter.judge_urls(pages, model, new_run_dir(spark, "url-verdicts"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,23 +8,22 @@ language.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 SEGMENT = 256
 UNKNOWN = "und"
 
 
-def suffix_automaton(text: np.ndarray, letters: int) -> np.ndarray:
-    """Transition table (state, letter) of all substrings of ``text``; 0 is both start and 'none'.
+def suffix_automaton(text: np.ndarray) -> list[dict[int, int]]:
+    """Transitions of each state of all substrings of ``text``, an array of letter numbers.
 
-    ``text`` holds letter numbers from 0. Nothing leads back to the start state, so 0 can
-    stand for a missing transition.
+    State 0 is the start; nothing leads back to it, so 0 can stand for a missing transition.
     """
-    table = np.zeros((2 * len(text) + 2, letters), np.int32)
     link, length = [-1], [0]
     moves: list[dict[int, int]] = [{}]
     last = 0
@@ -50,10 +49,34 @@ def suffix_automaton(text: np.ndarray, letters: int) -> np.ndarray:
                     moves[at][letter] = copy
                     at = link[at]
         last = new
-    for state, steps in enumerate(moves):
-        for letter, target in steps.items():
-            table[state, letter] = target
-    return table[:len(moves)]
+    return moves
+
+
+class Transitions:
+    """Transitions of all states, laid over each other in one array about twice their number.
+
+    The transition of a state by a letter stands at ``base[state] + letter`` if ``owner``
+    names the state there. The size follows from the number of transitions, not of letters.
+    """
+
+    def __init__(self, moves: list[dict[int, int]], letters: int):
+        places = 2 * sum(map(len, moves)) + 1
+        self.base = np.zeros(len(moves), np.int32)
+        owner, target = [-1] * (places + letters), [0] * (places + letters)
+        tries = random.Random(0)
+        for state in sorted(range(len(moves)), key=lambda s: -len(moves[s])):
+            steps, base = moves[state], 0
+            while any(owner[base + letter] >= 0 for letter in steps):
+                base = int(tries.random() * places)
+            self.base[state] = base
+            for letter, to in steps.items():
+                owner[base + letter], target[base + letter] = state, to
+        self.owner, self.target = np.array(owner, np.int32), np.array(target, np.int32)
+
+    def follow(self, states: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The state after each of ``states`` by each of ``letters``, 0 if there is none."""
+        at = self.base[states] + letters
+        return self.target[at] * (self.owner[at] == states)
 
 
 class LanguageModel:
@@ -65,7 +88,7 @@ class LanguageModel:
         self.alphabet = {ord(c): i + 1 for i, c in enumerate([" ", *letters])}
         self.known = np.ones(max(self.alphabet) + 2, np.int32)
         self.known[list(self.alphabet)] = list(self.alphabet.values())
-        self.tables = [suffix_automaton(self.numbers(samples[n]), len(letters) + 2) for n in self.names]
+        self.tables = [Transitions(suffix_automaton(self.numbers(samples[n])), len(letters) + 2) for n in self.names]
         self.weights = np.array([np.log2(max(2, len(samples[n]))) for n in self.names])
 
     def numbers(self, text: str) -> np.ndarray:
@@ -98,16 +121,15 @@ class LanguageModel:
         active = (grid >= 0).sum(axis=1)
         out = np.zeros((len(texts), len(self.names)))
         for j, table in enumerate(self.tables):
-            width, flat = table.shape[1], table.ravel()
             state = np.zeros(grid.shape[1], np.int32)
             count = np.zeros(grid.shape[1], np.int32)
             for letter, n in zip(grid, active):
                 if not n:
                     break
                 letter = letter[:n]
-                found = flat[state[:n] * width + letter]
+                found = table.follow(state[:n], letter)
                 lost = np.flatnonzero(found == 0)
-                found[lost] = flat[letter[lost]]
+                found[lost] = table.follow(np.zeros(len(lost), np.int32), letter[lost])
                 count[lost] += (state[lost] > 0) + (found[lost] == 0).astype(np.int32)
                 state[:n] = found
             out[:, j] = np.bincount(owner, count + (state > 0), len(texts))
@@ -126,16 +148,30 @@ class LanguageModel:
 def train_languages(labelled: DataFrame, characters: int = 30_000, longest: int = 4_000) -> LanguageModel:
     """Automata from a bounded sample of ``labelled`` (doc_id, text, lang).
 
-    Each language gives the whole texts of up to ``longest`` characters that come first
-    in the order of a hash of doc_id, until they reach ``characters``. Rows without
-    lang or text are left out. A language that has longer texts only is not learned.
+    Each language gives texts in the order of a hash of doc_id until they reach
+    ``characters``; a text of more than ``longest`` characters gives a passage of that
+    length from its middle. Rows without lang or text are left out, and repeated
+    passages count once.
     """
-    rows = labelled.filter("lang IS NOT NULL").filter(
-        F.char_length("text").between(1, longest)).select("doc_id", "text", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    first = rows.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= characters // 200)
+    size = F.char_length("text")
+    start = F.greatest(F.lit(1), F.floor((size - longest) / 2).cast("int"))
+    # Half of all documents have level 0, a quarter level 1 and so on, so few characters a language are collected.
+    level = F.length(F.regexp_extract(F.lpad(F.bin(F.shiftrightunsigned(F.xxhash64("doc_id"), 1)), 63, "0"), "^0*", 0))
+    rows = labelled.filter("lang IS NOT NULL AND text != ''").select(
+        "doc_id", "lang", "text", start.alias("start"), F.least(size, F.lit(longest)).alias("size"), level.alias("level"))
+    lowest: dict[str, int] = {}
+    reached: dict[str, int] = {}
+    for row in rows.groupBy("lang", "level").agg(F.sum("size").alias("size")).orderBy("lang", F.desc("level")).collect():
+        if reached.get(row["lang"], 0) < characters:
+            lowest[row["lang"]] = row["level"]
+            reached[row["lang"]] = reached.get(row["lang"], 0) + row["size"]
+    if not lowest:
+        return LanguageModel({})
+    least = F.create_map(*[F.lit(x) for pair in lowest.items() for x in pair])
+    chosen = rows.filter(F.col("level") >= least[F.col("lang")]).select(
+        "doc_id", "lang", "level", F.substr("text", "start", F.lit(longest)).alias("text"))
     samples: dict[str, str] = {}
-    for row in first.orderBy("lang", "place").collect():
+    for row in chosen.distinct().orderBy("lang", F.desc("level"), F.xxhash64("doc_id"), "doc_id", "text").collect():
         if len(samples.get(row["lang"], "")) < characters:
             samples[row["lang"]] = samples.get(row["lang"], "") + row["text"] + "\n"
     return LanguageModel(samples)

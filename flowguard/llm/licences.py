@@ -53,12 +53,16 @@ SPELLINGS = {"licence": "license", "sub-license": "sublicense", "non-infringemen
 #: What follows the word copyright inside licence texts; anything else is the name of a holder.
 BODY = ("and|are|disclaimer|doctrines|holder|holders|if|interest|law|license|notice|notices|on|owner|"
         "ownership|permission|statement|treaty")
-COPYRIGHT = (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|\d)|\(c\)|©|all rights reserved\W*$|copyright[^\S\n]+(?=\p{L})"
-             rf"(?!(?:{BODY})\b|the(?:\s+(?:software|library|program)\b|[^\S\n]*$))).*$")
+#: First words of licence texts and notices, which can follow a copyright notice on its line.
+OPENINGS = ("permission is hereby granted|permission to use|redistribution and use|licensed under|released under|"
+            "this (?:program|library|work|software|file) is")
+COPYRIGHT = (r"(?m)(?:^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|\d)|\(c\)|©|all rights reserved\W*$|copyright[^\S\n]+(?=\p{L})"
+             rf"(?!(?:{BODY})\b|the(?:\s+(?:software|library|program)\b|[^\S\n]*$)))"
+             rf"|(?<=licen[cs]e)[^\S\n]+copyright\s*(?:\(c\)|©|\d)).*?(?=$|\b(?:{OPENINGS})\b)")
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines, item numbers and punctuation, with one spelling of each word."""
+    """Lower case, without copyright notices, item numbers and punctuation, with one spelling of each word."""
     text = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT, " "), r"(?m)^[^\S\n]*\d+\.[^\S\n]+", " ")
     for spelling, common in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(common))
@@ -94,7 +98,7 @@ def scan_licences(docs: DataFrame, known: list[tuple[str, str]] = KNOWN) -> Data
 
     licence: the known text that the entire document is, or NULL. notices: the known
     texts that single lines of the document are, each once, in order of their names.
-    Case, punctuation, white space, item numbers, copyright lines and equivalent spellings make no
+    Case, punctuation, white space, item numbers, copyright notices and equivalent spellings make no
     difference. NULL and empty texts match nothing. Rows that share a doc_id share their
     findings. ``known`` is a list of a few hundred texts at most.
     """

@@ -1,10 +1,9 @@
-"""Join of documents with similar word n-grams: MinHash LSH forest, then exact verification.
+"""Join of documents with similar word n-grams: banded MinHash, then exact verification.
 
-Every text gets the smallest hashes of its shingles under many permutations. Each
-tree of the forest reads its own run of them as a path, and texts under one prefix
-of the path are candidates. Prefixes are shortened from the full path until a pair
-just at the threshold meets in some tree with the target recall. Candidate pairs are
-then compared on their whole shingle sets, inside groups of bounded size.
+Every text gets the smallest hashes of its shingles under many permutations, in bands.
+Texts that agree on a whole band are candidates. The bands are as long as they can be
+while a pair just at the threshold still meets in one of them with the target recall.
+Candidate pairs are then compared on their whole shingle sets, inside groups of bounded size.
 """
 
 from __future__ import annotations
@@ -183,6 +182,15 @@ def similar_texts(docs: DataFrame, folder: str, threshold: float = 0.8, size: in
     BLOCK texts, and each two blocks meet in one task. Intermediate tables are
     written under ``folder``.
     """
+    return _classed(docs, folder, threshold, size, trees, recall).select("doc_id", "class_id", "n_copies", "n_links")
+
+
+def _classed(docs: DataFrame, folder: str, threshold: float = 0.8, size: int = 5,
+             trees: int = 20, recall: float = 0.9995) -> DataFrame:
+    """The rows of similar_texts with text_key (NULL without words) and class_key.
+
+    class_key is the text_key of the document that stands for the class: the smallest by doc_id, then text_key.
+    """
     spark = docs.sparkSession
     length = prefix_length(threshold, trees, recall)
     keyed = docs.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), "text")
@@ -233,24 +241,30 @@ def similar_texts(docs: DataFrame, folder: str, threshold: float = 0.8, size: in
     known = (copies.join(counted, "text_key", "left")
              .join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
              .withColumn("root", F.coalesce("root", "text_key")))
-    classes = known.groupBy("root").agg(F.min("least").alias("class_id"))
-    known.join(classes, "root").select("text_key", "class_id", "n_copies", "n_links").write.parquet(
+    first = F.min(F.when(F.col("least").isNotNull(), F.struct("least", "text_key")))
+    classes = known.groupBy("root").agg(first.alias("first")).select(
+        "root", F.col("first.least").alias("class_id"), F.col("first.text_key").alias("class_key"))
+    known.join(classes, "root").select("text_key", "class_id", "class_key", "n_copies", "n_links").write.parquet(
         f"{folder}/classes")
     known = spark.read.parquet(f"{folder}/classes")
     return signed.select("doc_id", F.when(F.col("has_words"), F.col("text_key")).alias("text_key")).join(
         known, "text_key", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+        "doc_id", "text_key", "class_key", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def one_of_each(docs: DataFrame, folder: str, **options) -> DataFrame:
     """The documents with one of each class of similar texts left: that of the smallest doc_id.
 
-    Rows that repeat the doc_id of the one that stays are reduced to one as well.
-    Documents without words or doc_id stay. All columns are kept.
+    Of several texts with that doc_id one stays, and of rows that repeat both doc_id and
+    text one stays. Documents without words or doc_id stay. All columns are kept, in their order.
     """
-    found = similar_texts(docs, folder, **options)
-    gone = found.filter("class_id != doc_id").select("doc_id").distinct()
-    gone.write.parquet(f"{folder}/gone")
-    gone = docs.sparkSession.read.parquet(f"{folder}/gone")
-    return docs.join(gone, "doc_id", "left_anti")
+    found = _classed(docs, folder, **options).filter("text_key IS NOT NULL AND doc_id IS NOT NULL")
+    marks = found.groupBy(F.col("doc_id").alias("marked_id"), F.col("text_key").alias("marked_key")).agg(
+        F.count("*").alias("n"), F.first((F.col("class_id") == F.col("doc_id")) & (
+            F.col("class_key") == F.col("text_key"))).alias("stays"))
+    marks.filter("n > 1 OR NOT stays").write.parquet(f"{folder}/marks")
+    marks = docs.sparkSession.read.parquet(f"{folder}/marks")
+    same = (docs["doc_id"] == marks["marked_id"]) & (F.unhex(F.md5(docs["text"])) == marks["marked_key"])
+    repeated = docs.join(marks.filter("stays"), same, "left_semi")
+    return docs.join(marks, same, "left_anti").unionByName(repeated.dropDuplicates(["doc_id", "text"]))

@@ -48,19 +48,24 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
 
 @dataclass
 class UrlModel:
-    """Word frequencies for segmentation, and word counts of wanted and unwanted URLs."""
+    """Word frequencies for segmentation, and the weights of tokens for and against a URL.
+
+    ``weights`` holds the log odds of frequent tokens over those of a token never seen,
+    ``unseen``; the table at ``rare`` holds those of all other tokens (token, weight).
+    """
 
     words: dict[str, int]
-    counts: dict[str, tuple[int, int]] = field(default_factory=dict)
-    urls: tuple[int, int] = (0, 0)
+    weights: dict[str, float] = field(default_factory=dict)
+    rare: str | None = None
+    prior: float = -math.inf
+    unseen: float = 0.0
 
     def __post_init__(self) -> None:
         self.total = sum(self.words.values()) + 1
         self.split = lru_cache(1 << 16)(self._split)
-        self.sums = [sum(x[k] for x in self.counts.values()) for k in (0, 1)]
 
     def __reduce__(self):
-        return UrlModel, (self.words, self.counts, self.urls)
+        return UrlModel, (self.words, self.weights, self.rare, self.prior, self.unseen)
 
     def _split(self, name: str) -> tuple[str, ...]:
         """The most probable words that make up ``name``; unknown words cost more by length."""
@@ -84,16 +89,11 @@ class UrlModel:
         return words + ["/0" if x[0].isdigit() else "/" + part for x in WORD.findall(path.lower())
                         for part in ([x] if x[0].isdigit() else self.split(x))]
 
-    def unwanted(self, host: str, path: str) -> float:
-        """Log odds that a URL is unwanted."""
-        if not all(self.urls):
-            return -math.inf
-        odds = math.log(self.urls[1] / self.urls[0])
-        size = len(self.counts) + 1
-        for token in self.tokens(host, path):
-            good, bad = self.counts.get(token, (0, 0))
-            odds += math.log((bad + 1) / (self.sums[1] + size)) - math.log((good + 1) / (self.sums[0] + size))
-        return odds
+    def unwanted(self, host: str, path: str) -> tuple[float, list[str]]:
+        """Log odds that a URL is unwanted, as far as frequent tokens tell, and its other tokens."""
+        tokens = self.tokens(host, path) if host else []
+        odds = self.prior + self.unseen * len(tokens) + sum(self.weights.get(t, 0.0) for t in tokens)
+        return odds if host else -math.inf, [t for t in tokens if t not in self.weights]
 
 
 def _tokenized(shared):
@@ -106,64 +106,108 @@ def _tokenized(shared):
     return tokenize
 
 
-def train_url_model(pages: DataFrame, unwanted: tuple[str, ...] = UNWANTED, vocabulary: int = 50_000) -> UrlModel:
-    """Learn words from all ``pages`` (url, html), and unwanted URLs from telling host names.
+def most_frequent(counts: DataFrame, limit: int) -> Column:
+    """Condition for the rows of ``counts`` with the highest ``n``, ``limit`` at most.
 
-    The ``vocabulary`` most frequent words of URLs and pages segment names. A URL is an
-    example of the unwanted class if its host has one of the ``unwanted`` words between
-    separators, of the wanted class otherwise; so the classifier finds the company these
-    words keep, and finds them inside longer names. Counts cover all pages; the model keeps
-    those of the ``vocabulary`` most frequent tokens.
+    Counts that differ by about one percent stay or go together.
+    """
+    level = F.floor(F.log2("n") * 64)
+    lowest, taken = None, 0
+    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("rows")).orderBy(F.desc("level")).collect():
+        taken += row["rows"]
+        if taken > limit:
+            break
+        lowest = row["level"]
+    return F.lit(False) if lowest is None else level >= lowest
+
+
+def train_url_model(pages: DataFrame, folder: str, unwanted: tuple[str, ...] = UNWANTED,
+                    rating: Column | None = None, vocabulary: int = 50_000) -> UrlModel:
+    """Learn words from all ``pages`` (url, html), and what sets unwanted URLs apart.
+
+    ``rating`` is a condition on pages that holds for unwanted URLs; where it is NULL, the
+    URL is no example. Without it, a URL is an example of the unwanted class if its host has
+    one of the ``unwanted`` words between separators, of the wanted class otherwise; so the
+    classifier finds the company these words keep, and finds them inside longer names.
+
+    The most frequent words of URLs and pages, ``vocabulary`` at most, segment names. All
+    tokens of all URLs count: the model carries the weights of the ``vocabulary`` most
+    frequent ones, and a table under ``folder`` holds the rest.
     """
     spark = pages.sparkSession
     host, path = split_url(F.col("url"))
-    urls = pages.select(host.alias("host"), F.regexp_replace(F.lower(path), "[0-9]+", "0").alias("path"))
+    if rating is None:
+        rating = F.arrays_overlap(F.split(host, "[^a-z]+"), F.array(*map(F.lit, unwanted)))
+    urls = pages.select(host.alias("host"), F.regexp_replace(F.lower(path), "[0-9]+", "0").alias("path"),
+                        rating.alias("unwanted"))
     texts = urls.select(F.concat_ws(" ", "host", "path").alias("text")).unionByName(
         pages.select(F.lower("html").alias("text")))
-    words = (texts.select(F.explode(F.regexp_extract_all("text", F.lit(f"[a-z]{{2,{LONGEST}}}"), F.lit(0))).alias("word"))
-             .groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary).collect())
-    known = {x["word"]: x["count"] for x in words}
+    (texts.select(F.explode(F.regexp_extract_all("text", F.lit(f"[a-z]{{2,{LONGEST}}}"), F.lit(0))).alias("word"))
+     .groupBy("word").agg(F.count("*").alias("n")).write.parquet(f"{folder}/words"))
+    words = spark.read.parquet(f"{folder}/words")
+    known = {x["word"]: x["n"] for x in words.filter(most_frequent(words, vocabulary)).collect()}
     for word in unwanted:
         known.setdefault(word, 1)
     shared = spark.sparkContext.broadcast(UrlModel(known))
-    telling = F.arrays_overlap(F.split("host", "[^a-z]+"), F.array(*map(F.lit, unwanted)))
-    examples = urls.filter("host != ''").groupBy("host", "path").agg(F.count("*").alias("urls")).select(
-        "host", "path", "urls", telling.alias("unwanted")).mapInArrow(
-        _tokenized(shared), "tokens array<string>, unwanted boolean, urls bigint")
+    examples = urls.filter("host != '' AND unwanted IS NOT NULL").groupBy("host", "path", "unwanted").agg(
+        F.count("*").alias("urls")).mapInArrow(_tokenized(shared), "tokens array<string>, unwanted boolean, urls bigint")
     tokens = examples.select(F.explode(F.concat(F.array(F.lit("")), "tokens")).alias("token"), "unwanted", "urls")
-    counts = tokens.groupBy("token").agg(
+    tokens.groupBy("token").agg(
         F.sum(F.when(~F.col("unwanted"), F.col("urls")).otherwise(0)).alias("good"),
         F.sum(F.when(F.col("unwanted"), F.col("urls")).otherwise(0)).alias("bad"),
-        F.sum("urls").alias("n")).orderBy(F.desc("n"), "token").limit(vocabulary + 1).collect()
-    found = {x["token"]: (x["good"], x["bad"]) for x in counts}
-    totals = found.pop("", (0, 0))
-    return UrlModel(known, found, totals)
+        F.sum("urls").alias("n")).write.parquet(f"{folder}/tokens")
+    counts = spark.read.parquet(f"{folder}/tokens")
+    weights = counts.filter("token != ''").select(
+        "token", "n", (F.log(F.col("bad") + 1.0) - F.log(F.col("good") + 1.0)).alias("weight"))
+    often = most_frequent(weights, vocabulary)
+    weights.filter(~often).select("token", "weight").write.parquet(f"{folder}/rare")
+    model = UrlModel(known, {x["token"]: x["weight"] for x in weights.filter(often).collect()}, f"{folder}/rare")
+    sums = counts.groupBy((F.col("token") == "").alias("urls")).agg(
+        F.sum("good").alias("good"), F.sum("bad").alias("bad"), F.count("*").alias("rows")).collect()
+    for row in sums:
+        if not row["urls"]:
+            model.unseen = math.log(row["good"] + row["rows"] + 1) - math.log(row["bad"] + row["rows"] + 1)
+        elif row["good"] and row["bad"]:
+            model.prior = math.log(row["bad"] / row["good"])
+    return model
 
 
 def _judged(shared):
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            model = shared.value
-            odds = [model.unwanted(h, p) if h else -math.inf
-                    for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(odds, pa.float64())],
-                                             [*batch.schema.names, "log_odds"])
+            found = [shared.value.unwanted(h, p)
+                     for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([odds for odds, _ in found], pa.float64()),
+                 pa.array([others for _, others in found], pa.list_(pa.string()))],
+                [*batch.schema.names, "log_odds", "others"])
     return judge
 
 
-def judge_urls(pages: DataFrame, model: UrlModel, rules: list[tuple[str, str]] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, model: UrlModel, folder: str, rules: list[tuple[str, str]] = RULES) -> DataFrame:
     """page_id, host, path, rule, verdict (allow or block) and log_odds for every row.
 
     ``pages`` needs page_id and url; other columns are ignored. The longest rule that fits
     decides; without one, URLs that are more likely unwanted are blocked. A URL that is
     NULL or has no ``://`` has an empty host and path and is allowed. log_odds is the
-    classifier's score for all URLs with a host.
+    classifier's score for all URLs with a host. An intermediate table is written under ``folder``.
     """
+    spark = pages.sparkSession
     kind = pages.schema["page_id"].dataType.simpleString()
     host, path = split_url(F.col("url"))
-    shared = pages.sparkSession.sparkContext.broadcast(model)
-    judged = pages.select("page_id", host.alias("host"), path.alias("path")).mapInArrow(
-        _judged(shared), f"page_id {kind}, host string, path string, log_odds double")
-    rule = judged.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    return rule.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce(
+    pages.select("page_id", host.alias("host"), path.alias("path")).mapInArrow(
+        _judged(spark.sparkContext.broadcast(model)),
+        f"page_id {kind}, host string, path string, log_odds double, others array<string>").write.parquet(f"{folder}/judged")
+    judged = spark.read.parquet(f"{folder}/judged")
+    # Only URLs with rare tokens are joined, and those are rare themselves: no key is hot.
+    unsure = judged.filter("size(others) > 0")
+    rare = spark.read.schema("token string, weight double").parquet(model.rare) if model.rare else spark.createDataFrame(
+        [], "token string, weight double")
+    more = (unsure.select("host", "path", "others").distinct().select("host", "path", F.explode("others").alias("token"))
+            .join(rare, "token").groupBy("host", "path").agg(F.sum("weight").alias("more")))
+    scored = judged.filter("size(others) = 0").drop("others").unionByName(
+        unsure.join(more, ["host", "path"], "left").select(
+            "page_id", "host", "path", (F.col("log_odds") + F.coalesce("more", F.lit(0.0))).alias("log_odds")))
+    ruled = scored.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
+    return ruled.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce(
         "found.verdict", F.when(F.col("log_odds") > 0, "block").otherwise("allow")).alias("verdict"), "log_odds")

@@ -152,7 +152,19 @@ def test_large_groups_are_compared_block_by_block(spark, monkeypatch):
 def test_one_of_each_keeps_columns_and_wordless_texts(spark, odd_docs):
     kept = similar_texts.one_of_each(odd_docs.filter("doc_id IS NOT NULL"), new_run_dir(spark, "t"))
     assert set(kept.columns) == set(odd_docs.columns)
-    assert {r["doc_id"] for r in kept.collect()} == set(range(len(ODD))) - {5}
+    assert kept.columns == odd_docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(range(len(ODD))) - {5})
+
+
+def test_one_of_each_with_repeated_ids(spark):
+    """Different texts under one doc_id are judged apart; repeated rows leave one."""
+    a, b, c = sentences(3, 60, 12)
+    rows = [(1, a), (1, a), (2, a), (2, b), (2, b), (3, b), (4, c), (4, c + " end"), (None, a), (5, ""), (5, "")]
+    docs = spark.createDataFrame([(t, i, "x") for i, t in rows], "text string, doc_id bigint, text_key string")
+    kept = similar_texts.one_of_each(docs, new_run_dir(spark, "t"))
+    found = sorted((r["doc_id"] or 0, r["text"][:60]) for r in kept.collect())
+    assert kept.columns == docs.columns
+    assert found == sorted([(1, a[:60]), (2, b[:60]), (4, c[:60]), (0, a[:60]), (5, ""), (5, "")])
 
 
 def test_components_of_a_chain(spark):
@@ -182,6 +194,18 @@ def test_phrases_equal_greedy_parsing():
             assert model.phrases([text])[0, column] == phrases
 
 
+def test_language_of_long_texts_only_and_large_alphabets(spark):
+    rng = random.Random(4)
+    terms = ["".join(map(chr, range(start, start + 3))) for start in range(0x4E00, 0x4E00 + 3000, 3)]
+    long = [" ".join(rng.choices(["saga", "kvad", "hird"], k=3000)) for _ in range(3)]
+    short = ["".join(rng.choices(terms, k=17)) for _ in range(2000)]
+    docs = made_up_docs(spark, long, lang="is").unionByName(made_up_docs(spark, short, lang="zh"))
+    model = languages.train_languages(docs)
+    assert model.names == ["is", "zh"]
+    assert model.predict(["kvad hird saga", short[0]])[0] == ["is", "zh"]
+    assert sum(t.target.nbytes + t.owner.nbytes + t.base.nbytes for t in model.tables) < 5_000_000
+
+
 def test_language_of_odd_texts(spark, odd_docs):
     rows = languages.identify_languages(odd_docs, languages.LanguageModel({"xx": "one two next", "yy": "日本"})).collect()
     assert len(rows) == odd_docs.count()
@@ -251,9 +275,11 @@ def test_urls_follow_rules_then_the_classifier(spark):
             "no host", "http://org", "http://casinonight.net/en", "http://garden.net/en", "http://xexample.org/es/1"]
     training = [(i, f"http://casino-{w}.net/en", "night casino garden") for i, w in enumerate(["night", "win"] * 20)]
     training += [(i, f"http://garden-{w}.net/en", None) for i, w in enumerate(["flower", "tree"] * 20)]
-    model = url_filter.train_url_model(spark.createDataFrame(training, "page_id bigint, url string, html string"))
+    pages = spark.createDataFrame(training, "page_id bigint, url string, html string")
+    model = url_filter.train_url_model(pages, new_run_dir(spark, "t"))
     assert model.split("casinonight") == ("casino", "night")
-    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), model)
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), model,
+                                  new_run_dir(spark, "t"))
     assert [(r["host"], r["path"], r["rule"], r["verdict"]) for r in found.orderBy("page_id").collect()] == [
         ("a.example.org", "/en/1", "example.org/en/1", "block"), ("example.org", "/en/2", "org/", "allow"),
         ("example.com", "/fr/3", "com/fr/", "allow"), ("x.com", "/de/", "com/de/", "block"), ("", "", None, "allow"),
@@ -261,6 +287,33 @@ def test_urls_follow_rules_then_the_classifier(spark):
         ("garden.net", "/en", None, "allow"), ("xexample.org", "/es/1", "org/", "allow")]
 
 
+def test_rare_url_tokens_count_as_frequent_ones_do(spark):
+    """Rated URLs, scored by a model that carries few tokens, against naive Bayes by its formula."""
+    rng = random.Random(6)
+    urls = [(i, f"http://{rng.choice('pqrs')}{rng.choice('uvw')}-{'xyz'[i % 3]}.net/{rng.choice('klm')}") for i in range(120)]
+    urls += [(200, None), (201, urls[0][1]), (201, urls[0][1])]
+    pages = spark.createDataFrame([(i, u, None, i % 3 == 0 if i % 5 else None) for i, u in urls],
+                                  "page_id bigint, url string, html string, bad boolean")
+    model = url_filter.train_url_model(pages, new_run_dir(spark, "t"), rating=F.col("bad"), vocabulary=8)
+    assert 0 < len(model.weights) <= 8
+    tokens = {u: model.tokens(u[7:].partition("/")[0], "/" + u[7:].partition("/")[2]) for _, u in urls if u}
+    rated = [(i % 3 == 0, tokens[u]) for i, u in urls if u and i % 5]
+    counts = [Counter(t for bad, words in rated if bad == side for t in words) for side in (False, True)]
+    size = len(counts[0] | counts[1]) + 1
+    sides = Counter(bad for bad, _ in rated)
+
+    def odds(words):
+        good, bad = ([np.log((c[t] + 1) / (c.total() + size)) for t in words] for c in counts)
+        return np.log(sides[True] / sides[False]) + sum(bad) - sum(good)
+
+    found = url_filter.judge_urls(pages, model, new_run_dir(spark, "t"), rules=[]).collect()
+    assert len(found) == len(urls)
+    by_id = dict(urls)
+    for row in found:
+        expected = odds(tokens[by_id[row["page_id"]]]) if by_id[row["page_id"]] else -np.inf
+        assert row["log_odds"] == pytest.approx(expected) and row["verdict"] == ("block" if expected > 0 else "allow")
+
+
 def test_targets_are_capped_and_reshared(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 90)], "source string, size bigint")
     found = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
@@ -311,9 +364,10 @@ def test_grades_of_odd_texts(spark, odd_docs):
 def test_licences_of_texts_and_lines(spark, odd_docs):
     mit = next(text for name, text in licences.KNOWN if name == "MIT" and len(text) > 500)
     texts = [mit, "Copyright (c) 2020 Some One\n" + mit.upper().replace(",", " "), "Text.\nreleased under the mit LICENCE",
-             "Text about the MIT License.", None]
+             "Text about the MIT License.", None, "Copyright (c) 2020 Some One " + " ".join(mit.split()[2:]),
+             "MIT License Copyright (c) 2020 Some One " + " ".join(mit.split()[2:])]
     found = licences.scan_licences(made_up_docs(spark, texts)).orderBy("doc_id").collect()
-    assert [r["licence"] for r in found] == ["MIT", "MIT", None, None, None]
+    assert [r["licence"] for r in found] == ["MIT", "MIT", None, None, None, None, "MIT"]
     assert found[2]["notices"] == ["MIT"] and found[3]["notices"] == []
     assert licences.scan_licences(odd_docs).count() == odd_docs.count()
 
@@ -335,6 +389,10 @@ def test_operators_take_empty_tables(spark):
     assert pieces.encode_pieces(none, model, new_run_dir(spark, "t")).count() == 0
     assert text_rules.judge_texts(none, new_run_dir(spark, "t")).count() == 0
     assert mixing.mix_sources(none, new_run_dir(spark, "t")).count() == 0
+    assert licences.scan_licences(none).count() == 0
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
+    urls = url_filter.train_url_model(pages, new_run_dir(spark, "t"))
+    assert url_filter.judge_urls(pages, urls, new_run_dir(spark, "t")).count() == 0
     path = new_run_dir(spark, "t")
     token_files.write_token_files(none, path, jobs.tokenizer_file("byte_bpe_50k.json"), end_id=2)
     assert token_files.token_file_digests(spark, path).count() == 0
