@@ -31,6 +31,16 @@ def timed_targets(flows: DataFrame, hosts: DataFrame, config: DetectionConfig =
     return flows
 
 
+def scored_targets(flows: DataFrame, hosts: DataFrame, config: DetectionConfig = DetectionConfig(),
+                   model: PipelineModel | None = None, features: Sequence[str] = (),
+                   labels: Sequence[str] = ()) -> tuple[DataFrame, str | None]:
+    """Timed flows to targets, scored if there is a model, and the column of the predicted name, if any."""
+    timed = timed_targets(flows, hosts, config)
+    if model is None:
+        return timed, None
+    return ml.score_flows(timed, model, features, labels), "attack_name"
+
+
 def detect(flows: DataFrame, hosts: DataFrame, config: DetectionConfig = DetectionConfig(),
            model: PipelineModel | None = None, features: Sequence[str] = (),
            labels: Sequence[str] = ()) -> DataFrame:
@@ -39,12 +49,6 @@ def detect(flows: DataFrame, hosts: DataFrame, config: DetectionConfig = Detecti
     With a model, each flow is scored and its predicted name casts votes; without
     one the vote counters are 0 and only the port-scan and high-rate rules fire.
     """
-    timed = timed_targets(flows, hosts, config)
-    if model is not None:
-        timed = ml.score_flows(timed, model, features, labels)
-        prediction = "attack_name"
-    else:
-        prediction = None
-    summary = summarize_windows(timed, window=config.window, distinct=config.distinct,
-                                prediction=prediction)
+    scored, prediction = scored_targets(flows, hosts, config, model, features, labels)
+    summary = summarize_windows(scored, window=config.window, distinct=config.distinct, prediction=prediction)
     return apply_rules(summary, config.thresholds)

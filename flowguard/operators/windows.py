@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.config import SERVICE_COUNTERS, VOTE_COUNTERS, Thresholds
+from flowguard.config import SERVICE_COUNTERS, VOTE_COLUMNS, VOTE_COUNTERS, Thresholds
 from flowguard.functions.columns import bounded_sum
 from flowguard.operators.prepare import packet_total
 
@@ -80,6 +80,38 @@ def summarize_windows(df: DataFrame, *, window: str = "10 seconds", distinct: st
     return out
 
 
+def window_parts(df: DataFrame, *, window: str = "10 seconds", prediction: str | None = "attack_name",
+                 ts: str = "ts") -> DataFrame:
+    """Partial counters of some of the flows, which ``merge_window_parts`` adds up.
+
+    One row per window, host pair and block of 64 ports. The ports seen are bits of one
+    number, so a window has 1,024 rows at most however many flows it has, and the merged
+    count of distinct ports is exact.
+    """
+    flags = zip((*SERVICE_COUNTERS, *VOTE_COLUMNS), ("_http", "_udp", "_ftp", "_ssh", *(f"_{c}" for c in VOTE_COLUMNS)))
+    grouped = rule_inputs(df, prediction).groupBy(
+        F.window(ts, window).alias("_w"), "src_ip", "dst_ip", F.shiftright("_port", 6).alias("port_block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, _port & 63)")).alias("ports"),
+        F.count(F.lit(1)).alias("flow_count"), bounded_sum(F.col("_pkt_total")).alias("pkt_count"),
+        *[F.count_if(F.col(flag)).alias(counter) for counter, flag in flags])
+    return grouped.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                          *[c for c in grouped.columns if c != "_w"])
+
+
+def merge_window_parts(parts: DataFrame) -> DataFrame:
+    """The counters of ``summarize_windows`` with exact distinct ports, from partial ones."""
+    key = ("window_start", "window_end", "src_ip", "dst_ip")
+
+    def sums() -> list[Column]:
+        return [F.sum("flow_count").alias("flow_count"), bounded_sum(F.col("pkt_count")).alias("pkt_count"),
+                *[F.sum(c).alias(c) for c in (*SERVICE_COUNTERS, *VOTE_COLUMNS)]]
+
+    blocks = parts.groupBy(*key, "port_block").agg(F.bit_or("ports").alias("ports"), *sums())
+    flows, packets, *others = sums()
+    return blocks.groupBy(*key).agg(
+        flows, packets, F.sum(F.bit_count("ports")).cast("long").alias("unique_dst_ports"), *others)
+
+
 def target_floods(windows: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Windows in which a target reaches the high-rate rule over all its sources.
 

@@ -11,10 +11,12 @@ from __future__ import annotations
 import argparse
 import os
 from dataclasses import fields
+from functools import partial
 
 from flowguard.config import DetectionConfig, Thresholds
 from flowguard.session import build_session
 from flowguard.sources.alerts import AlertTarget
+from flowguard.streaming.counters import counted_alert_stream
 from flowguard.streaming.jobs import alert_stream, convert_captures
 
 
@@ -34,6 +36,8 @@ def _parser() -> argparse.ArgumentParser:
     detect.add_argument("--jdbc-table", help="its alert table, created if it is missing")
     detect.add_argument("--jdbc-property", action="append", default=[], metavar="NAME=VALUE",
                         help="connection property, such as driver=... (repeatable); JDBC_PASSWORD holds the password")
+    detect.add_argument("--counters", help="folder for window counters, in place of stream state: late flows always "
+                        "count, and a lost checkpoint can be replaced by a new one")
     detect.add_argument("--role", action="append", help="host role to watch (repeatable; default: target)")
     detect.add_argument("--window", default=DetectionConfig.window)
     detect.add_argument("--watermark", help="how late flows may come, such as '10 minutes'")
@@ -66,9 +70,10 @@ def main(argv: list[str] | None = None) -> int:
         config = DetectionConfig(
             window=args.window, watermark=args.watermark, target_roles=tuple(args.role or ("target",)),
             thresholds=Thresholds(**{x.name: getattr(args, x.name) for x in fields(Thresholds)}))
-        query = alert_stream(spark, args.folder, spark.read.parquet(args.hosts), args.checkpoint,
-                             alert_target(args), config, args.model,
-                             max_files_per_trigger=args.max_files, available_now=args.once)
+        start = partial(counted_alert_stream, counters=args.counters) if args.counters else alert_stream
+        query = start(spark, args.folder, spark.read.parquet(args.hosts), args.checkpoint,
+                      alert_target(args), config=config, model_path=args.model,
+                      max_files_per_trigger=args.max_files, available_now=args.once)
     query.awaitTermination()
     return 0
 
