@@ -153,3 +153,26 @@ def alert_incidents(current: DataFrame, gap_s: int = 300) -> DataFrame:
         F.count_distinct("rule_attack_name").alias("attack_names"),
         main.alias("main_attack"),
     ).drop("_incident")
+
+
+def alert_report(current: DataFrame, hosts: DataFrame, gap_s: int = 300) -> DataFrame:
+    """What the current alerts say about each host: of ``hosts``, or the target of an alert.
+
+    ``hosts`` has host_ip, host_name, site and monitored; if a host is listed more than
+    once, each column gives its smallest value.
+    """
+    by_attack = current.groupBy(F.col("dst_ip").alias("host_ip"), "rule_attack_name").agg(
+        F.count(F.lit(1)).alias("n"), F.max("window_end").alias("end"))
+    per_host = by_attack.groupBy("host_ip").agg(
+        F.sum("n").alias("windows"), F.max("end").alias("last_alert_at"),
+        F.min(F.struct(-F.col("n"), F.col("rule_attack_name").alias("name")))["name"].alias("main_attack"))
+    sources = current.groupBy(F.col("dst_ip").alias("host_ip")).agg(F.count_distinct("src_ip").alias("sources"))
+    incidents = alert_incidents(current, gap_s).groupBy(F.col("dst_ip").alias("host_ip")).agg(
+        F.count(F.lit(1)).alias("incidents"))
+    rows = hosts.where(F.col("host_ip").isNotNull()).select("host_ip", "host_name", "site", "monitored")
+    for part in (per_host, sources, incidents):
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    counts = [F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("windows", "incidents", "sources")]
+    return rows.groupBy("host_ip").agg(
+        *[F.min(c).alias(c) for c in ("host_name", "site", "monitored")], *counts,
+        F.max("last_alert_at").alias("last_alert_at"), F.max("main_attack").alias("main_attack"))

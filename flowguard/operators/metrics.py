@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowguard.config import BENIGN
+from flowguard.config import BENIGN, VOTE_COLUMNS, Thresholds
+from flowguard.operators.rules import rule_label
 
 
 def confusion_matrix(scored: DataFrame, actual: str = "label",
@@ -82,3 +83,22 @@ def attack_coverage(flows: DataFrame, outcomes: DataFrame, labels: DataFrame) ->
     )
     wanted = labels.where(F.col("label") != BENIGN).select("label").distinct()
     return wanted.join(counts, "label", "left").na.fill(0)
+
+
+def detector_outcomes(windows: DataFrame, labels: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Windows of each true label, and how many of them the rules alert on with and without votes.
+
+    ``windows`` has the counters and ``true_labels``, the distinct labels of its flows. A
+    window counts for each attack label it has, and for BENIGN if it has no other.
+    ``labels`` lists the labels to report, each any number of times.
+    """
+    judged = windows.withColumn("alerted", rule_label(thresholds) != BENIGN).withColumns(
+        {c: F.lit(0) for c in VOTE_COLUMNS}).withColumn("volume_alerted", rule_label(thresholds) != BENIGN)
+    attacks = F.array_remove("true_labels", BENIGN)
+    counted = judged.select(
+        F.explode(F.when(F.size(attacks) > 0, attacks).otherwise(F.col("true_labels"))).alias("label"),
+        F.lit(1).alias("windows"), F.col("alerted").cast("int"), F.col("volume_alerted").cast("int"))
+    wanted = labels.where(F.col("label").isNotNull()).select("label").distinct().select(
+        "label", *[F.lit(0).alias(c) for c in ("windows", "alerted", "volume_alerted")])
+    return wanted.unionByName(counted).groupBy("label").agg(
+        *[F.sum(c).alias(c) for c in ("windows", "alerted", "volume_alerted")])

@@ -67,20 +67,32 @@ def build_pipeline(features: Sequence[str] = MODEL_FEATURES, label_col: str = "l
     return Pipeline(stages=[indexer, assembler, scaler, forest])
 
 
+def deal_rows(rows: DataFrame, partitions: int) -> DataFrame:
+    """The rows spread and ordered by their values, and equal ones by a number of their own.
+
+    Equal rows are counted and written out again, so the many equal flows of a flood
+    spread over all partitions, whatever the layout of the input.
+    """
+    values = rows.columns
+    numbered = rows.groupBy(*values).agg(F.count(F.lit(1)).alias("_n")).select(
+        *values, F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_copy"))
+    return numbered.repartition(partitions, *values, "_copy").sortWithinPartitions(*values, "_copy").select(*values)
+
+
 def train_classifier(df: DataFrame, features: Sequence[str] = MODEL_FEATURES,
                      label_col: str = "label", params: ForestParams = ForestParams()) -> PipelineModel:
     """Fit the recipe; non-finite and NULL feature values count as 0.
 
     The cleaned rows are read by every stage's fit and by each level of the
     forest, so they are persisted for the fit. The forest draws its samples per
-    partition, so the rows are dealt and ordered by their own values into a number
+    partition, so the rows are dealt by their own values into a number
     of partitions that follows from their count: the same rows give the same model
     on any cluster and from any file layout.
     """
     require_features(df, features)
     clean = prepare_features(df, features).select(label_col, *features)
     partitions = max(8, -(-clean.count() // ROWS_PER_PARTITION))
-    clean = clean.repartition(partitions, *clean.columns).sortWithinPartitions(*clean.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = deal_rows(clean, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return build_pipeline(features, label_col, params).fit(clean)
     finally:

@@ -6,6 +6,8 @@ absorbed by the partial (map-side) aggregate before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +54,10 @@ def distinct_ports(mode: str) -> Column:
 
 def summarize_windows(df: DataFrame, *, window: str = "10 seconds", distinct: str = "exact",
                       prediction: str | None = "attack_name", votes: bool = True,
-                      ts: str = "ts") -> DataFrame:
+                      ts: str = "ts", more: Sequence[Column] = ()) -> DataFrame:
     """Thirteen counters per tumbling, epoch-aligned, half-open window and host pair.
 
-    A NULL source forms its own group. Vote columns are 0 when ``prediction``
+    ``more`` aggregates are added as they are. A NULL source forms its own group. Vote columns are 0 when ``prediction``
     is None (model-free detection) and omitted when ``votes`` is False.
     """
     inputs = rule_inputs(df, prediction)
@@ -69,7 +71,7 @@ def summarize_windows(df: DataFrame, *, window: str = "10 seconds", distinct: st
     if votes and prediction:
         for counter, _ in VOTE_COUNTERS:
             aggs.append(F.count_if(F.col(f"_{counter}")).alias(counter))
-    grouped = inputs.groupBy(F.window(ts, window).alias("_w"), "src_ip", "dst_ip").agg(*aggs)
+    grouped = inputs.groupBy(F.window(ts, window).alias("_w"), "src_ip", "dst_ip").agg(*aggs, *more)
     out = grouped.select(
         F.col("_w.start").alias("window_start"),
         F.col("_w.end").alias("window_end"),

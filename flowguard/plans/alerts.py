@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowguard.operators import alerts as ops
 from flowguard.plans.detection import label_rule_alerts
-from flowguard.session import ensure_utc, new_run_dir, table
+from flowguard.session import ensure_utc, new_run_dir, stored, table
 from flowguard.sources.alerts import AlertTarget, read_alerts, write_alerts as store_alerts
 
 # The lookups below are the access paths operators use most; these are their
@@ -82,9 +82,20 @@ def alert_incidents(spark: SparkSession, base: str) -> DataFrame:
     return ops.alert_incidents(ops.latest_alerts(log), 300)
 
 
+def alert_report(spark: SparkSession, base: str, csv: str | None = None) -> DataFrame:
+    """Alerts and incidents per protected or attacked host, also exported as CSV with a header
+    to ``csv``, by default a new folder under the shared one."""
+    log = _log(spark, base).select("id", "batch_id", "window_start", "window_end", "src_ip", "dst_ip",
+                                   "rule_attack_name", "rule_label_id", "flow_count", "pkt_count")
+    current = stored(ops.latest_alerts(log), "current-alerts")
+    report = stored(ops.alert_report(current, table(spark, base, "protected_hosts")), "alert-report")
+    report.write.option("header", True).csv(csv or new_run_dir(spark, "alert-report-csv"))
+    return report
+
+
 def write_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Store the label-driven alerts as batch 0 of a new table and read them back."""
     target = AlertTarget(path=new_run_dir(spark, "alert-table"))
     store_alerts(label_rule_alerts(spark, base), target, batch_id=0)
-    stored = read_alerts(spark, target)
-    return stored.select(*[c for c in stored.columns if c != "inserted_at"])
+    written = read_alerts(spark, target)
+    return written.select(*[c for c in written.columns if c != "inserted_at"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowguard.config import VOTE_COUNTERS, Thresholds
 from flowguard.functions import parse_event_time
-from flowguard.operators import metrics
+from flowguard.operators import hunting, metrics
 from flowguard.operators.detect import timed_targets
 from flowguard.operators.prepare import packet_total, service_flags as flag_services
 from flowguard.operators.rules import alerting_windows, apply_rules, select_alerts, set_aside_alerts
@@ -90,6 +90,18 @@ def attack_coverage(spark: SparkSession, base: str) -> DataFrame:
         table(spark, base, "labeled_flows"))
 
 
+def stealth_scans(spark: SparkSession, base: str) -> DataFrame:
+    """Slow or spread port scans: 50 endpoints in a session without 300 s of silence."""
+    return hunting.stealth_scans(timed_target_flows(spark, base))
+
+
+def threshold_tradeoffs(spark: SparkSession, base: str) -> DataFrame:
+    """Attacked windows caught and false alarms raised by every threshold of the volume rules."""
+    attacked = F.coalesce(F.bool_or(F.col("attack_name") != "BENIGN"), F.lit(False)).alias("attacked")
+    windows = summarize_windows(labelled_target_flows(spark, base), more=[attacked])
+    return hunting.threshold_tradeoffs(windows.where(F.col("src_ip").isNotNull()))
+
+
 def parse_flow_times(spark: SparkSession, base: str) -> DataFrame:
     """Flows whose event-time text is readable, with the parsed ``ts``."""
     ensure_utc(spark)

@@ -144,3 +144,21 @@ def test_model_without_assembler_is_rejected(spark, tmp_path):
     ml.save_classifier(model, str(tmp_path / "m"))
     with pytest.raises(ValueError, match="assembler"):
         ml.load_classifier(str(tmp_path / "m"))
+
+
+def test_equal_training_rows_spread_over_all_partitions(spark):
+    rows = spark.range(40_000).selectExpr("'DDoS' AS label", "1.5D AS x", "IF(id < 3, CAST(NULL AS double), 0D) AS y")
+    dealt = ml.deal_rows(rows, 8)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 6_000 and sum(sizes) == 40_000
+    assert dealt.where("y IS NULL").count() == 3
+
+
+def test_detector_outcomes_by_true_label(spark):
+    counters = "0 web_bf_votes, 0 web_xss_votes, 0 web_sql_votes, 0 infiltration_votes, 0 heartbleed_votes, 1 pkt_count"
+    windows = spark.createDataFrame(
+        [(["BENIGN"], 0, 1, 1), (["BENIGN"], 5, 1, 1), (["BENIGN", "Bot"], 5, 1, 1), (["Bot", "PortScan"], 0, 60, 60)],
+        "true_labels array<string>, bot_votes int, unique_dst_ports int, flow_count int").selectExpr("*", *counters.split(", "))
+    labels = spark.createDataFrame([("BENIGN",), ("Bot",), ("Bot",), ("PortScan",), ("DDoS",), (None,)], "label string")
+    found = {tuple(r) for r in metrics.detector_outcomes(windows, labels).collect()}
+    assert found == {("BENIGN", 2, 1, 0), ("Bot", 2, 2, 1), ("PortScan", 1, 1, 1), ("DDoS", 0, 0, 0)}
