@@ -2,8 +2,10 @@
 
 Decoding bytes is the one step with no built-in Spark expression, so it runs
 as Python over Arrow batches (``mapInArrow``), one capture file per input row,
-in parallel across files. Each file also yields one status row, so a file that
-cannot be decoded is reported instead of failing the job.
+in parallel across files. Headers are read column by column for thousands of
+packets at once. Each file also yields one status row, so a file that cannot be
+decoded is reported instead of failing the job. ``capture_files`` reads large
+files from a folder in parts.
 
 Supported: classic pcap in either byte order with micro- or nanosecond
 timestamps, Ethernet frames with at most one VLAN tag, IPv4 and IPv6, TCP and
@@ -16,8 +18,8 @@ from __future__ import annotations
 import ipaddress
 import struct
 from collections.abc import Iterator
-from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +36,11 @@ PCAP_MAGIC: dict[bytes, tuple[str, bool]] = {
     bytes.fromhex("a1b23c4d"): (">", True),
 }
 ETH_IPV4, ETH_IPV6, ETH_VLAN, ETH_QINQ = 0x0800, 0x86DD, 0x8100, 0x88A8
-IPV6_EXTENSIONS = {0, 43, 60}  # hop-by-hop, routing, destination options
+IPV6_EXTENSIONS = (0, 43, 60)  # hop-by-hop, routing, destination options
 IPV6_FRAGMENT = 44
-BATCH_ROWS = 20_000
+TCP, UDP = 6, 17
+FILE_HEADER, RECORD_HEADER = 24, 16
+BLOCK_BYTES = 4 << 20
 
 PACKET_FIELDS = (
     ("path", pa.string()), ("packet_id", pa.int64()), ("ts_us", pa.int64()),
@@ -58,126 +62,136 @@ SPARK_SCHEMA = T.StructType([
 PACKET_COLUMNS = tuple(name for name, _ in PACKET_FIELDS[:-1])
 
 
-def _ip_payload(frame: bytes) -> tuple[int, int] | None:
-    """(ethertype, offset of the IP header) after Ethernet and one VLAN tag."""
-    if len(frame) < 14:
-        return None
-    eth_type = int.from_bytes(frame[12:14], "big")
-    offset = 14
-    if eth_type in (ETH_VLAN, ETH_QINQ):
-        if len(frame) < 18:
-            return None
-        eth_type = int.from_bytes(frame[16:18], "big")
-        offset = 18
-    return eth_type, offset
-
-
-def decode_frame(frame: bytes) -> tuple | None:
-    """(src_ip, dst_ip, src_port, dst_port, protocol, header_len, payload_len,
-    tcp_flags, tcp_window) for a TCP or UDP frame, else None."""
-    found = _ip_payload(frame)
-    if found is None:
-        return None
-    eth_type, off = found
-    if eth_type == ETH_IPV4:
-        if len(frame) < off + 20 or frame[off] >> 4 != 4:
-            return None
-        ihl = (frame[off] & 0x0F) * 4
-        total = int.from_bytes(frame[off + 2:off + 4], "big")
-        if int.from_bytes(frame[off + 6:off + 8], "big") & 0x1FFF:
-            return None  # a later fragment carries no transport header
-        proto = frame[off + 9]
-        src = str(ipaddress.IPv4Address(frame[off + 12:off + 16]))
-        dst = str(ipaddress.IPv4Address(frame[off + 16:off + 20]))
-        l4 = off + ihl
-        ip_payload = total - ihl
-    elif eth_type == ETH_IPV6:
-        if len(frame) < off + 40 or frame[off] >> 4 != 6:
-            return None
-        ip_payload = int.from_bytes(frame[off + 4:off + 6], "big")
-        proto = frame[off + 6]
-        src = ipaddress.IPv6Address(frame[off + 8:off + 24]).compressed
-        dst = ipaddress.IPv6Address(frame[off + 24:off + 40]).compressed
-        l4 = off + 40
-        while proto in IPV6_EXTENSIONS or proto == IPV6_FRAGMENT:
-            if len(frame) < l4 + 8:
-                return None
-            if proto == IPV6_FRAGMENT:
-                if int.from_bytes(frame[l4 + 2:l4 + 4], "big") & 0xFFF8:
-                    return None
-                ext = 8
-            else:
-                ext = (frame[l4 + 1] + 1) * 8
-            proto = frame[l4]
-            l4 += ext
-            ip_payload -= ext
-    else:
-        return None
-    if proto == 6:
-        if len(frame) < l4 + 16:
-            return None
-        sport, dport = struct.unpack_from(">HH", frame, l4)
-        hdr = (frame[l4 + 12] >> 4) * 4
-        flags = frame[l4 + 13]
-        window = int.from_bytes(frame[l4 + 14:l4 + 16], "big")
-        return src, dst, sport, dport, 6, hdr, ip_payload - hdr, flags, window
-    if proto == 17:
-        if len(frame) < l4 + 4:
-            return None
-        sport, dport = struct.unpack_from(">HH", frame, l4)
-        return src, dst, sport, dport, 17, 8, ip_payload - 8, 0, None
-    return None
-
-
-def _records(content: bytes) -> Iterator[tuple[int, int, int]]:
-    """(time in microseconds, first byte, end) of every complete record."""
-    kind = PCAP_MAGIC.get(bytes(content[:4]))
-    if kind is None:
-        return
-    order, nanos = kind
-    header = struct.Struct(order + "IIII")
-    pos = 24
-    while pos + 16 <= len(content):
-        sec, frac, kept, _ = header.unpack_from(content, pos)
-        start, pos = pos + 16, pos + 16 + kept
-        if pos > len(content):
-            return  # the last record was cut short
-        yield sec * 1_000_000 + (frac // 1000 if nanos else frac), start, pos
-
-
-def capture_status(content: bytes) -> str:
-    """'failed' for an unknown magic number, 'empty' without a complete record, else 'ok'."""
-    if bytes(content[:4]) not in PCAP_MAGIC:
-        return "failed"
-    return "empty" if next(_records(content), None) is None else "ok"
-
-
-def capture_packets(content: bytes) -> Iterator[tuple]:
-    """(packet_id, ts_us, *decode_frame fields) of each TCP and UDP packet of one file.
-
-    packet_id is the record's position, counted over all records.
+class Block:
+    """Some bytes of a capture file and the places in them where complete records begin."""
+
+    def __init__(self, data: pa.Buffer, records: list[int], order: str, nanos: bool):
+        self.data = np.frombuffer(data, np.uint8)
+        self.records = np.array(records, np.int64)
+        self.order, self.nanos = order, nanos
+
+    def byte(self, place: np.ndarray) -> np.ndarray:
+        """The bytes at these places; places after the end give the last byte."""
+        return self.data[np.minimum(place, len(self.data) - 1)].astype(np.int64)
+
+    def short(self, place: np.ndarray) -> np.ndarray:
+        """Two bytes each, in network order."""
+        return self.byte(place) << 8 | self.byte(place + 1)
+
+    def header(self, field: int) -> np.ndarray:
+        """One of the four numbers in front of every record."""
+        raw = self.data[self.records[:, None] + np.arange(4 * field, 4 * field + 4)]
+        return raw.view(f"{self.order}u4").ravel().astype(np.int64)
+
+    def addresses(self, place: np.ndarray, short: np.ndarray) -> pa.Array:
+        """Addresses as text, IPv4 where ``short`` holds; each distinct one is formatted once."""
+        texts = np.empty(len(place), object)
+        for rows, size, kind in ((short, 4, ipaddress.IPv4Address), (~short, 16, ipaddress.IPv6Address)):
+            raw = self.data[place[rows, None] + np.arange(size)]
+            found, which = np.unique(raw.view(f"V{size}").ravel(), return_inverse=True)
+            texts[rows] = np.array([kind(x.tobytes()).compressed for x in found], object)[which]
+        return pa.array(texts, pa.string())
+
+    def packets(self) -> tuple[np.ndarray, list[pa.Array]]:
+        """The records that are TCP or UDP packets, and their columns from ts_us to tcp_window."""
+        frame = self.records + RECORD_HEADER
+        end = np.minimum(frame + self.header(2), len(self.data))
+        kind = self.short(frame + 12)
+        tagged = np.isin(kind, (ETH_VLAN, ETH_QINQ))
+        kind = np.where(tagged, self.short(frame + 16), kind)
+        ip = frame + np.where(tagged, 18, 14)
+        version = self.byte(ip) >> 4
+        first_fragment = self.short(ip + 6) & 0x1FFF == 0  # later ones carry no transport header
+        v4 = (kind == ETH_IPV4) & (version == 4) & (end >= ip + 20) & first_fragment
+        v6 = (kind == ETH_IPV6) & (version == 6) & (end >= ip + 40)
+        header = np.where(v4, (self.byte(ip) & 15) * 4, 40)
+        protocol = self.byte(ip + np.where(v4, 9, 6))
+        length = np.where(v4, self.short(ip + 2) - header, self.short(ip + 4))
+        transport = ip + header
+        while len(rows := np.flatnonzero(v6 & np.isin(protocol, (*IPV6_EXTENSIONS, IPV6_FRAGMENT)))):
+            here, fragment = transport[rows], protocol[rows] == IPV6_FRAGMENT
+            v6[rows] = (end[rows] >= here + 8) & ~(fragment & (self.short(here + 2) & 0xFFF8 != 0))
+            size = np.where(fragment, 8, (self.byte(here + 1) + 1) * 8)
+            protocol[rows] = self.byte(here)
+            transport[rows] += size
+            length[rows] -= size
+        whole = ((protocol == TCP) & (end >= transport + 16)) | ((protocol == UDP) & (end >= transport + 4))
+        kept = np.flatnonzero((v4 | v6) & whole)
+        ip, transport, protocol, v4 = ip[kept], transport[kept], protocol[kept], v4[kept]
+        tcp = protocol == TCP
+        own = np.where(tcp, (self.byte(transport + 12) >> 4) * 4, 8)
+        time = self.header(0) * 1_000_000 + self.header(1) // (1000 if self.nanos else 1)
+        return kept, [
+            pa.array(time[kept]), self.addresses(ip + np.where(v4, 12, 8), v4),
+            self.addresses(ip + np.where(v4, 16, 24), v4),
+            *[pa.array(x, pa.int32()) for x in (
+                self.short(transport), self.short(transport + 2), protocol, own, length[kept] - own,
+                np.where(tcp, self.byte(transport + 13), 0))],
+            pa.array(self.short(transport + 14), pa.int32(), mask=~tcp)]
+
+
+def file_kind(file: pa.NativeFile) -> tuple[str, bool] | None:
+    """Byte order and whether times are in nanoseconds; None if the file is no classic capture."""
+    file.seek(0)
+    return PCAP_MAGIC.get(file.read(4))
+
+
+def read_blocks(file: pa.NativeFile, kind: tuple[str, bool], start: int, stop: int) -> Iterator[tuple[Block, int]]:
+    """The records that begin from ``start`` and before ``stop``, and where the next block begins.
+
+    ``start`` must be the place of a record. The file's end is given as the next place after
+    the last complete record. Of a record longer than a block, only the beginning is read.
     """
-    for index, (ts_us, start, end) in enumerate(_records(content)):
-        decoded = decode_frame(bytes(content[start:end]))
-        if decoded is not None:
-            yield (index, ts_us, *decoded)
+    kept, size = struct.Struct(f"{kind[0]}I"), file.size()
+    while start < stop and start + RECORD_HEADER <= size:
+        file.seek(start)
+        data = file.read_buffer(BLOCK_BYTES)
+        records, place, cut = [], 0, False
+        while place + RECORD_HEADER <= len(data) and start + place < stop:
+            follows = place + RECORD_HEADER + kept.unpack_from(data, place + 8)[0]
+            cut = start + follows > size
+            if cut or (follows > len(data) and records):
+                break
+            records.append(place)
+            place = follows
+        start = size if cut else start + place
+        yield Block(data, records, *kind), start
+
+
+def _rows(path: str | None, count: int, **columns: pa.Array) -> pa.RecordBatch:
+    """A batch of decoded rows, NULL in all columns that are not given."""
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(pa.scalar(path, t), count) if name == "path" else columns.get(name, pa.nulls(count, t))
+         for name, t in PACKET_FIELDS], schema=ARROW_SCHEMA)
+
+
+def packet_rows(path: str | None, block: Block, before: int) -> pa.RecordBatch:
+    """The packets of a block as rows; ``before`` records precede it."""
+    kept, columns = block.packets()
+    return _rows(path, len(kept), packet_id=pa.array(kept + before), **dict(zip(PACKET_COLUMNS[2:], columns)))
+
+
+def status_row(path: str | None, status: str) -> pa.RecordBatch:
+    """'failed' for an unknown magic number, 'empty' without a complete record, else 'ok'."""
+    return _rows(path, 1, status=pa.array([status]))
 
 
-def _file_rows(path: str | None, content: pa.BinaryScalar) -> Iterator[tuple]:
-    """One status row, then the packets."""
-    data = memoryview(content.as_buffer()) if content.is_valid else b""
-    yield (path, *([None] * 11), capture_status(data))
-    for row in capture_packets(data):
-        yield (path, *row, None)
+def _file_rows(path: str | None, file: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    """The packets, then one status row. packet_id counts all records of the file."""
+    kind, records = file_kind(file), 0
+    if kind is not None:
+        for block, _ in read_blocks(file, kind, FILE_HEADER, file.size()):
+            if len(block.records):
+                yield packet_rows(path, block, records)
+                records += len(block.records)
+    yield status_row(path, "failed" if kind is None else "ok" if records else "empty")
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packets leave in batches of bounded size, however many a file holds."""
     for batch in batches:
-        rows = chain.from_iterable(map(_file_rows, batch.column("path").to_pylist(), batch.column("content")))
-        while part := list(islice(rows, BATCH_ROWS)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=t) for c, (_, t) in zip(zip(*part), PACKET_FIELDS)], schema=ARROW_SCHEMA)
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            yield from _file_rows(path, pa.BufferReader(content.as_buffer() if content.is_valid else b""))
 
 
 def decode_captures(chunks: DataFrame) -> DataFrame:

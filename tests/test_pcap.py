@@ -1,18 +1,25 @@
 """pcap decoding: hand-written bytes and a round trip through encoded captures."""
 
 import ipaddress
+import random
 import struct
 
 import pyarrow as pa
+import pytest
 
 from flowguard.sources import pcap as decoder
-from flowguard.sources.pcap import capture_packets, capture_report, capture_status, read_packets
+from flowguard.sources.capture_files import decode_capture_files
+from flowguard.sources.pcap import capture_report, decode_captures, read_packets
 
 from conftest import DATA_DIR
+from one_packet import decode_frame
 
 
 def decode_pcap(content):
-    return capture_status(content), list(capture_packets(content))
+    """Status and packets of one file, by the function that decodes batches of files."""
+    files = pa.RecordBatch.from_pydict({"path": ["a"], "content": pa.array([content], pa.binary())})
+    rows = [tuple(r.values()) for b in decoder._decode_batches(iter([files])) for r in b.to_pylist()]
+    return rows[-1][-1], [r[1:-1] for r in rows[:-1]]
 
 
 def ip_bytes(addr):
@@ -91,12 +98,59 @@ def test_bad_magic_and_header_only():
     assert decode_pcap(b"") == ("failed", [])
 
 
-def test_large_files_leave_in_batches_of_bounded_size():
-    content = pcap([(i, frame("10.0.0.1", "10.0.0.2", 1000, 80)) for i in range(2 * decoder.BATCH_ROWS)])
+def test_large_files_leave_in_batches_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(decoder, "BLOCK_BYTES", 1000)
+    content = pcap([(i, frame("10.0.0.1", "10.0.0.2", 1000, 80)) for i in range(500)])
     files = pa.RecordBatch.from_pydict({"path": ["a", "b", None], "content": [content, b"", None]})
     out = list(decoder._decode_batches(iter([files])))
-    assert [x.num_rows for x in out] == [decoder.BATCH_ROWS, decoder.BATCH_ROWS, 3]
-    assert out[0].column("status")[0].as_py() == "ok" and out[2].column("status").to_pylist()[1:] == ["failed"] * 2
+    assert max(x.num_rows for x in out) <= 12
+    rows = pa.Table.from_batches(out)
+    assert rows.column("packet_id").to_pylist() == [*range(500), None, None, None]
+    assert rows.column("status").to_pylist()[500:] == ["ok", "failed", "failed"]
+
+
+def odd_frames(seed, count):
+    """Made-up frames, most of them with a few bytes changed or cut off."""
+    dice = random.Random(seed)
+    for _ in range(count):
+        v6 = dice.random() < 0.5
+        ends = ["fd00::1", "fd00::2:0"] if v6 else ["10.0.0.1", "10.0.0.0"]
+        data = bytearray(frame(*ends, dice.randrange(65536), 80, dice.choice([6, 17, 44, 0]), dice.randrange(60),
+                               vlan=dice.random() < 0.3))
+        for _ in range(dice.randrange(4)):
+            data[dice.randrange(12, min(len(data), 70))] = dice.choice([0, 1, 6, 17, 43, 44, 60, 69, 96, 255])
+        yield bytes(data[:dice.randrange(len(data)) if dice.random() < 0.3 else None])
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_equals_decoding_packet_by_packet(monkeypatch, seed):
+    monkeypatch.setattr(decoder, "BLOCK_BYTES", 5000)
+    frames = list(odd_frames(seed, 2000))
+    expected = [(i, i, *found) for i, data in enumerate(frames) if (found := decode_frame(data)) is not None]
+    assert len(expected) > 300
+    assert decode_pcap(pcap(list(enumerate(frames)), snap=65535)) == ("ok", expected)
+
+
+def rows_of(decoded):
+    return sorted(map(repr, decoded.collect()))
+
+
+@pytest.mark.parametrize("part_bytes", [700, 5_000, 1 << 20])
+def test_parts_of_files_give_the_rows_of_whole_files(spark, tmp_path, part_bytes):
+    """Also where a payload looks like records, where it holds zeros, and where the last record is cut short."""
+    start = 1_700_000_000_000_000
+    usual = [(start + i, frame("10.0.0.1", "10.0.0.2", i, 80, payload=i % 90)) for i in range(300)]
+    inner = pcap([(start, frame("10.9.9.9", "10.0.0.2", 1, 1, payload=0))] * 60)
+    carrying = [(start + i, frame("10.0.0.1", "10.0.0.2", i, 80) + inner + bytes(500)) for i in range(9)]
+    files = {"usual": pcap(usual), "big-endian": pcap(usual, ">", nanos=True), "cut": pcap(usual, cut_last=True),
+             "carrying": pcap(carrying, snap=65535), "bad": b"no capture" * 200, "nothing": b"", "header": pcap([])}
+    (tmp_path / "more").mkdir()
+    for name, content in files.items():
+        (tmp_path / "more" / f"{name}.pcap").write_bytes(content)
+    (tmp_path / "notes.txt").write_text("not read")
+    whole = spark.createDataFrame([(f"{tmp_path}/more/{name}.pcap", content) for name, content in files.items()],
+                                  "path string, content binary")
+    assert rows_of(decode_capture_files(spark, str(tmp_path), part_bytes)) == rows_of(decode_captures(whole))
 
 
 def test_report_keeps_going_past_bad_files(spark):
