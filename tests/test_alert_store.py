@@ -49,6 +49,19 @@ def test_parquet_replay_is_idempotent(spark, tmp_path):
     assert has_alerts(spark, target)
 
 
+@pytest.mark.parametrize("column", ["src_ip", "dst_ip"])
+def test_lookup_of_one_host_skips_other_rows(spark, tmp_path, column):
+    """Addresses between the smallest and the largest one of every file, so that only its filters can tell."""
+    target = AlertTarget(path=str(tmp_path / "alerts"))
+    for batch in range(4):
+        host = F.concat(F.lit("10."), (F.monotonically_increasing_id() * 4 + batch).cast("string"))
+        write_alerts(alert_rows(spark, 200).coalesce(1).withColumn(column, host), target, batch)
+    found = read_alerts(spark, target).where(F.col(column) == "10.402")
+    assert [r.batch_id for r in found.collect()] == [2]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 200
+
+
 def test_null_source_is_set_aside_not_written(spark, tmp_path):
     valid, rejected = split_valid(alert_rows(spark, null_source=True))
     assert (valid.count(), rejected.count()) == (2, 1)
