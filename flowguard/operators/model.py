@@ -24,7 +24,9 @@ from flowguard.schema import MODEL_FEATURES
 
 
 #: Training rows that one partition holds on average, from eight partitions on.
-ROWS_PER_PARTITION = 50_000
+#: Each partition sends its own sums for every node of the forest, so small partitions
+#: cost more in sums than they save in rows.
+ROWS_PER_PARTITION = 350_000
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,11 @@ def build_pipeline(features: Sequence[str] = MODEL_FEATURES, label_col: str = "l
     return Pipeline(stages=[indexer, assembler, scaler, forest])
 
 
+def training_partitions(rows: int) -> int:
+    """Partitions for that many training rows, the same on any cluster."""
+    return max(8, -(-rows // ROWS_PER_PARTITION))
+
+
 def deal_rows(rows: DataFrame, partitions: int) -> DataFrame:
     """The rows spread and ordered by their values, and equal ones by a number of their own.
 
@@ -91,8 +98,7 @@ def train_classifier(df: DataFrame, features: Sequence[str] = MODEL_FEATURES,
     """
     require_features(df, features)
     clean = prepare_features(df, features).select(label_col, *features)
-    partitions = max(8, -(-clean.count() // ROWS_PER_PARTITION))
-    clean = deal_rows(clean, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = deal_rows(clean, training_partitions(clean.count())).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return build_pipeline(features, label_col, params).fit(clean)
     finally:

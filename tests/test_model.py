@@ -162,3 +162,7 @@ def test_detector_outcomes_by_true_label(spark):
     labels = spark.createDataFrame([("BENIGN",), ("Bot",), ("Bot",), ("PortScan",), ("DDoS",), (None,)], "label string")
     found = {tuple(r) for r in metrics.detector_outcomes(windows, labels).collect()}
     assert found == {("BENIGN", 2, 1, 0), ("Bot", 2, 2, 1), ("PortScan", 1, 1, 1), ("DDoS", 0, 0, 0)}
+
+
+def test_large_training_tables_take_few_partitions():
+    assert [ml.training_partitions(n) for n in (0, 400_000, 4_200_000)] == [8, 8, 12]
