@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowguard.config import ALERT_COLUMNS
 from flowguard.operators import alerts as ops
 from flowguard.streaming import __main__ as command_line
+from flowguard.sources import alerts as alert_store
 from flowguard.sources.alerts import AlertTarget, has_alerts, read_alerts, split_valid, write_alerts
 
 UTC = dt.timezone.utc
@@ -164,3 +165,16 @@ def test_range_lookup_prunes_date_partitions(spark, tmp_path):
         df.explain()
     pruning = [ln for ln in buf.getvalue().splitlines() if "PartitionFilters: [" in ln]
     assert pruning and all("alert_date" in ln for ln in pruning)
+
+
+def test_stored_batch_does_not_carry_the_plan_that_made_it(spark, tmp_path, monkeypatch):
+    plans, stamp_alerts = [], alert_store.stamp_alerts
+
+    def stamp(alerts, batch_id):
+        plans.append(alerts._jdf.queryExecution().executedPlan().toString())
+        return stamp_alerts(alerts, batch_id)
+
+    monkeypatch.setattr(alert_store, "stamp_alerts", stamp)
+    grouped = alert_rows(spark).dropDuplicates()
+    assert write_alerts(grouped, AlertTarget(path=str(tmp_path / "alerts")), 0) == 3
+    assert plans and "Aggregate" not in plans[0]
