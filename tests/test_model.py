@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowguard.config import UNKNOWN
-from flowguard.operators import metrics
+from flowguard.operators import forest, metrics
 from flowguard.operators import model as ml
 from flowguard.operators.prepare import prepare_features
 from flowguard.schema import MODEL_FEATURES, SNAKE_NAMES
@@ -166,3 +166,14 @@ def test_detector_outcomes_by_true_label(spark):
 
 def test_large_training_tables_take_few_partitions():
     assert [ml.training_partitions(n) for n in (0, 400_000, 4_200_000)] == [8, 8, 12]
+
+
+def test_forest_scores_equal_those_of_the_pipeline(spark, fitted):
+    model, _, test = fitted
+    rows = prepare_features(test).withColumn("flow_duration", F.when(F.rand(1) < 0.5, 0.0).otherwise(F.col("flow_duration")))
+    rows = rows.limit(5_000).localCheckpoint()
+    fast, usual = forest.transform(rows, model), model.transform(rows)
+    assert fast.columns == usual.columns
+    wanted = ["features", "rawPrediction", "probability", "prediction"]
+    assert fast.select(wanted).collect() == usual.select(wanted).collect()
+    assert forest.transform(rows.limit(0), model).collect() == []
