@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowguard.config import BENIGN, VOTE_COLUMNS, Thresholds
 from flowguard.operators.rules import rule_label
+from flowguard.session import stored
 
 
 def confusion_matrix(scored: DataFrame, actual: str = "label",
@@ -26,8 +27,9 @@ def class_metrics(confusion: DataFrame, labels: DataFrame) -> DataFrame:
     for every label in ``labels`` (a ``label`` column), zero divisors giving 0.
 
     Works from the confusion table, whose size is bounded by the number of
-    classes squared, so no evaluated row is touched twice.
+    classes squared. It is stored first, so no evaluated row is scored twice.
     """
+    confusion = stored(confusion, "confusion")
     tp = confusion.where(F.col("actual") == F.col("predicted")).select(
         F.col("actual").alias("label"), F.col("flows").alias("tp"))
     by_actual = confusion.groupBy(F.col("actual").alias("label")).agg(F.sum("flows").alias("_act"))

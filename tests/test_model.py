@@ -177,3 +177,17 @@ def test_forest_scores_equal_those_of_the_pipeline(spark, fitted):
     wanted = ["features", "rawPrediction", "probability", "prediction"]
     assert fast.select(wanted).collect() == usual.select(wanted).collect()
     assert forest.transform(rows.limit(0), model).collect() == []
+
+
+def test_class_metrics_compute_the_scores_once(spark):
+    scorings = spark.sparkContext.accumulator(0)
+
+    def scored(name):
+        scorings.add(1)
+        return name
+
+    rows = spark.range(0, 60, 1, 2).selectExpr("IF(id % 3 = 0, 'Bot', 'BENIGN') AS label").withColumn(
+        "attack_name", F.udf(scored, "string")("label"))
+    found = metrics.class_metrics(metrics.confusion_matrix(rows), rows.select("label")).collect()
+    assert {(r.label, r.tp, r.fp) for r in found} == {("Bot", 20, 0), ("BENIGN", 40, 0)}
+    assert scorings.value == 60
