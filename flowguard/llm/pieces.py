@@ -21,6 +21,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from flowguard.llm.word_cache import WordCache, portions
@@ -29,6 +30,10 @@ SPACE = "▁"
 CHUNK = 16_384
 UNITS = re.compile(r" *[^ ]+| +$")
 HARD = re.compile(f"(?<=[^{SPACE}]){SPACE}")
+# Words and pairs of pieces that each Python worker remembers. A task may hold two workers at
+# once, one that encodes and one that decodes, so both limits are kept low.
+KNOWN_WORDS = 250_000
+KNOWN_PAIRS = 1 << 16
 
 
 class PieceEncoder:
@@ -49,8 +54,8 @@ class PieceEncoder:
         self.texts = [model.id_to_piece(i).encode() if not model.is_control(i) else b"" for i in ids]
         for value, i in self.byte_ids.items():
             self.texts[i] = bytes([value])
-        self.words = WordCache(self._words)
-        self.fits = lru_cache(1 << 18)(lambda a, b: self.merged(a + b) == [x for x in (a, b) if x])
+        self.words = WordCache(self._words, KNOWN_WORDS)
+        self.fits = lru_cache(KNOWN_PAIRS)(lambda a, b: self.merged(a + b) == [x for x in (a, b) if x])
 
     def _words(self, words: list[str]) -> list[bytes]:
         return [array("I", x if w else [self.ids[SPACE]]).tobytes()
@@ -170,10 +175,11 @@ def _short(model_path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(model_path)
         for batch in batches:
-            texts = batch.column("text").fill_null("").to_pylist()
-            for low, high in portions(texts):
+            texts = batch.column("text").fill_null("")
+            for low, high in portions(pc.utf8_length(texts).to_pylist()):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[low:high], _array(encoder.encode(texts[low:high]))], ["doc_id", "ids"])
+                    [batch.column("doc_id")[low:high], _array(encoder.encode(texts[low:high].to_pylist()))],
+                    ["doc_id", "ids"])
     return encode
 
 
@@ -266,9 +272,10 @@ def _decoded(model_path: str):
             ids = batch.column("ids")
             values = ids.values.to_numpy(zero_copy_only=False)
             ends = ids.offsets.to_numpy()
-            texts = [encoder.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             [*batch.schema.names, "text"])
+            for low, high in portions(np.diff(ends).tolist()):
+                texts = [encoder.decode(values[a:b]) for a, b in zip(ends[low:high], ends[low + 1:high + 1])]
+                yield pa.RecordBatch.from_arrays([*batch[low:high].columns, pa.array(texts, pa.string())],
+                                                 [*batch.schema.names, "text"])
     return decode
 
 

@@ -26,12 +26,12 @@ class WordCache:
         return [b"".join(map(found, words)) for words in texts]
 
 
-def portions(texts: list[str], characters: int = 1 << 18) -> list[tuple[int, int]]:
-    """Ranges of rows with about so many characters each, one row at least."""
+def portions(lengths: list[int], characters: int = 1 << 18) -> list[tuple[int, int]]:
+    """Ranges of texts with about so many characters each, one text at least, from the texts' lengths."""
     out, start, total = [], 0, 0
-    for row, text in enumerate(texts):
-        total += len(text)
+    for row, length in enumerate(lengths):
+        total += length
         if total >= characters:
             out.append((start, row + 1))
             start, total = row + 1, 0
-    return out + [(start, len(texts))] * (start < len(texts))
+    return out + [(start, len(lengths))] * (start < len(lengths))

@@ -396,3 +396,13 @@ def test_operators_take_empty_tables(spark):
     path = new_run_dir(spark, "t")
     token_files.write_token_files(none, path, jobs.tokenizer_file("byte_bpe_50k.json"), end_id=2)
     assert token_files.token_file_digests(spark, path).count() == 0
+
+
+def test_pieces_are_decoded_in_portions():
+    model = jobs.tokenizer_file("piece_bpe_32k.model")
+    texts = ["a b " * 75_000] * 3 + ["last"]
+    ids = pieces._array(pieces.PieceEncoder(model).encode(texts))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4)), ids], ["doc_id", "ids"])
+    found = list(pieces._decoded(model)(iter([batch])))
+    assert [x.num_rows for x in found] == [2, 2]
+    assert pa.Table.from_batches(found)["text"].to_pylist() == texts
