@@ -69,16 +69,20 @@ def _signed(size: int, trees: int, length: int):
     return sign
 
 
-def _place(text_key: str, doc_id: str) -> Column:
+def _place(text_key: str | Column, doc_id: str | Column) -> Column:
     """The bit that stands for one copy of a text."""
     return F.pmod(F.xxhash64(text_key, doc_id), F.lit(FILTER_BITS))
 
 
+def _bit_words(places: DataFrame) -> DataFrame:
+    """The bits at ``place``, 64 to a row: word and bits. There are at most FILTER_BITS / 64 rows."""
+    return places.select(F.floor(F.col("place") / 64).alias("word"), (F.col("place") % 64).cast("int").alias("bit")).groupBy(
+        "word").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))).alias("bits"))
+
+
 def _key_bits(copies: DataFrame) -> np.ndarray:
     """A bitmap of FILTER_BITS bits with one bit set for each (text_key, doc_id); its size is fixed."""
-    place = _place("text_key", "doc_id")
-    words = copies.select(F.floor(place / 64).alias("word"), (place % 64).cast("int").alias("bit")).groupBy("word").agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))).alias("bits")).toPandas()
+    words = _bit_words(copies.select(_place("text_key", "doc_id").alias("place"))).toPandas()
     out = np.zeros(FILTER_BITS // 64, np.int64)
     out[words["word"].to_numpy(np.int64)] = words["bits"]
     return out.view(np.uint64)
@@ -253,6 +257,20 @@ def _classed(docs: DataFrame, folder: str, threshold: float = 0.8, size: int = 5
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+def _split_marked(docs: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` in two parts: rows that no mark (marked_id, marked_key) fits, and all others.
+
+    The second part holds every marked row and few more. A bitmap of fixed size tells them
+    apart where they are read, so the texts of the first part need not be shuffled.
+    """
+    words = F.broadcast(_bit_words(marks.select(_place("marked_key", "marked_id").alias("place"))))
+    place = _place(F.unhex(F.md5(docs["text"])), docs["doc_id"])
+    met = docs.join(words, F.floor(place / 64) == words["word"], "left")
+    hit = F.coalesce(F.getbit(words["bits"], (place % 64).cast("int")), F.lit(0)) == 1
+    columns = [docs[c] for c in docs.columns]
+    return met.filter(~hit).select(columns), met.filter(hit).select(columns)
+
+
 def one_of_each(docs: DataFrame, folder: str, **options) -> DataFrame:
     """The documents with one of each class of similar texts left: that of the smallest doc_id.
 
@@ -265,6 +283,8 @@ def one_of_each(docs: DataFrame, folder: str, **options) -> DataFrame:
             F.col("class_key") == F.col("text_key"))).alias("stays"))
     marks.filter("n > 1 OR NOT stays").write.parquet(f"{folder}/marks")
     marks = docs.sparkSession.read.parquet(f"{folder}/marks")
-    same = (docs["doc_id"] == marks["marked_id"]) & (F.unhex(F.md5(docs["text"])) == marks["marked_key"])
-    repeated = docs.join(marks.filter("stays"), same, "left_semi")
-    return docs.join(marks, same, "left_anti").unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+    unmarked, others = _split_marked(docs, marks)
+    same = (others["doc_id"] == marks["marked_id"]) & (F.unhex(F.md5(others["text"])) == marks["marked_key"])
+    repeated = others.join(marks.filter("stays"), same, "left_semi")
+    return unmarked.unionByName(others.join(marks, same, "left_anti")).unionByName(
+        repeated.dropDuplicates(["doc_id", "text"]))

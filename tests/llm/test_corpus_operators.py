@@ -167,6 +167,17 @@ def test_one_of_each_with_repeated_ids(spark):
     assert found == sorted([(1, a[:60]), (2, b[:60]), (4, c[:60]), (0, a[:60]), (5, ""), (5, "")])
 
 
+def test_only_marked_texts_and_few_more_are_compared_with_the_marks(spark):
+    docs = made_up_docs(spark, [f"text {i}" for i in range(2000)] + [None])
+    marks = docs.filter("doc_id % 10 = 0 AND text IS NOT NULL").select(
+        F.col("doc_id").alias("marked_id"), F.unhex(F.md5("text")).alias("marked_key"))
+    unmarked, others = similar_texts._split_marked(docs, marks)
+    assert unmarked.columns == others.columns == docs.columns
+    left, met = [[r["doc_id"] for r in x.collect()] for x in (unmarked, others)]
+    assert sorted(left + met) == list(range(2001))
+    assert set(range(0, 2000, 10)) <= set(met) and len(met) <= 210
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a int, b int")
     found = {r["node"]: r["root"] for r in components(edges, new_run_dir(spark, "t")).collect()}
