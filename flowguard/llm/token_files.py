@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 RAGGED = r"[\t-\r\x1c- \x{85}\p{Z}] "
 #: Words joined into one text for the tokenizer.
 JOINED_WORDS = 50_000
+#: Words whose ids each Python worker remembers; a batch that goes beyond leaves only its own.
+KNOWN_WORDS = 600_000
 
 
 class ByteLevelEncoder:
     """Encodes texts with a byte-level BPE file of the tokenizers library, word by word.
 
     Such a tokenizer never joins a space to what stands before it, so each distinct word
-    is encoded with its leading space, once. Texts with runs of white space, or with one of the
+    is encoded with its leading space, once, and remembered for the next texts. Texts with runs of white space, or with one of the
     tokenizer's added tokens (such as an end mark) in them, are encoded whole.
     """
 
@@ -42,6 +44,7 @@ class ByteLevelEncoder:
         self.whole = "|".join([RAGGED, *added])
         pieces = (self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size()))
         self.begins = np.array([piece.startswith("Ġ") for piece in pieces])
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def _ids(self, texts: list[str]) -> pa.ListArray:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -56,6 +59,29 @@ class ByteLevelEncoder:
         first = np.flatnonzero(self.begins[ids.to_numpy()])
         return pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)), pa.int32()), ids)
 
+    def _new_ids(self, words: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+        """The distinct ``words`` in another order, and the ids of each with its leading space."""
+        names = words.to_pylist()
+        # Words with white space at an end could merge with their neighbours and are encoded alone.
+        plain = np.array([w != "" and w == w.strip() for w in names], bool)
+        order = np.argsort(~plain, kind="stable")
+        names = [names[i] for i in order]
+        joined, alone = names[:plain.sum()], names[plain.sum():]
+        return words.take(pa.array(order)), pa.concat_arrays([
+            *(self._spaced(joined[i:i + JOINED_WORDS]) for i in range(0, len(joined), JOINED_WORDS)),
+            self._ids([" " + w for w in alone])])
+
+    def _word_ids(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """Ids of words, and the place of each of the distinct ``words`` among them."""
+        words = words.cast(pa.string())
+        new, new_ids = self._new_ids(words.filter(pc.is_null(pc.index_in(words, value_set=self.known))))
+        known, ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.known_ids, new_ids])
+        place = pc.index_in(words, value_set=known)
+        if len(known) > KNOWN_WORDS:
+            known, ids, place = words, ids.take(place), pa.array(np.arange(len(words)))
+        self.known, self.known_ids = known, ids
+        return ids, place.to_numpy()
+
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """Ids of each text (none of them NULL), with ``end_id`` after them."""
         ragged = pc.match_substring_regex(texts, self.whole)
@@ -63,18 +89,10 @@ class ByteLevelEncoder:
         starts = split.offsets.to_numpy()
         heads = pc.if_else(ragged, texts, split.values.take(split.offsets[:-1]))
         words = split.values.dictionary_encode()
-        names = words.dictionary.to_pylist()
-        # Words with white space at an end could merge with their neighbours and are encoded alone.
-        plain = np.array([w != "" and w == w.strip() for w in names], bool)
-        order = np.argsort(~plain, kind="stable")
-        names = [names[i] for i in order]
-        joined, alone = names[:plain.sum()], names[plain.sum():]
-        known = pa.concat_arrays([
-            *(self._spaced(joined[i:i + JOINED_WORDS]) for i in range(0, len(joined), JOINED_WORDS)),
-            self._ids([" " + w for w in alone]), self._ids(heads.to_pylist()),
-            pa.array([[end_id]], pa.list_(pa.int32()))])
-        place = np.argsort(order)[words.indices.to_numpy()]
-        place[starts[:-1]] = len(names) + np.arange(len(texts))
+        ids, place = self._word_ids(words.dictionary)
+        known = pa.concat_arrays([ids, self._ids(heads.to_pylist()), pa.array([[end_id]], pa.list_(pa.int32()))])
+        place = place[words.indices.to_numpy()]
+        place[starts[:-1]] = len(ids) + np.arange(len(texts))
         place = np.insert(place, starts[1:], len(known) - 1)
         ids = known.take(pa.array(place))
         return pa.ListArray.from_arrays(ids.offsets.take(pa.array(starts + np.arange(len(starts)))), ids.values)

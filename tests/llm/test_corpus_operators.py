@@ -87,6 +87,19 @@ def test_token_ids_equal_those_of_the_library(spark):
     assert token_files.ByteLevelEncoder(file).encode(pa.array(texts), 2).to_pylist() == expected
 
 
+@pytest.mark.parametrize("limit", [3, 1000])
+def test_words_of_earlier_texts_are_not_encoded_again(monkeypatch, limit):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", limit)
+    encoder, seen = token_files.ByteLevelEncoder(jobs.tokenizer_file("byte_bpe_50k.json")), []
+    spaced = encoder._spaced
+    monkeypatch.setattr(encoder, "_spaced", lambda words: seen.extend(words) or spaced(words))
+    for texts in (["first some words"], ["then some words", "and more of them"], ["again more of them", "", "first some"]):
+        assert encoder.encode(pa.array(texts), 2).to_pylist() == [
+            encoder.tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    if limit == 1000:
+        assert len(seen) == len(set(seen))
+
+
 def test_token_files_hold_all_ids_in_order(spark, odd_docs):
     path, file = new_run_dir(spark, "t"), jobs.tokenizer_file("byte_bpe_50k.json")
     token_files.write_token_files(odd_docs.repartition(5), path, file, end_id=2)
