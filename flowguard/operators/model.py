@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,23 +87,35 @@ def deal_rows(rows: DataFrame, partitions: int) -> DataFrame:
     return numbered.repartition(partitions, *values, "_copy").sortWithinPartitions(*values, "_copy").select(*values)
 
 
+def training_vectors(df: DataFrame, features: Sequence[str] = MODEL_FEATURES, label_col: str = "label") -> DataFrame:
+    """Label and ``features_raw`` vector of every row, dealt by their values (see ``deal_rows``).
+
+    The number of partitions follows from that of the rows. Grouping, sorting and storing
+    one array take less than half the time that they take over so many columns.
+    """
+    rows = prepare_features(df, features).select(label_col, F.array(*features).alias("_values"))
+    return deal_rows(rows, training_partitions(rows.count())).select(
+        label_col, array_to_vector("_values").alias("features_raw"))
+
+
 def train_classifier(df: DataFrame, features: Sequence[str] = MODEL_FEATURES,
                      label_col: str = "label", params: ForestParams = ForestParams()) -> PipelineModel:
     """Fit the recipe; non-finite and NULL feature values count as 0.
 
-    The cleaned rows are read by every stage's fit and by each level of the
-    forest, so they are persisted for the fit. The forest draws its samples per
-    partition, so the rows are dealt by their own values into a number
-    of partitions that follows from their count: the same rows give the same model
-    on any cluster and from any file layout.
+    The training vectors are read by every stage's fit, so they are persisted for
+    the fit. They equal the assembler's output, so it has nothing to do here. The forest
+    draws its samples per partition, and the vectors are dealt by their own values:
+    the same rows give the same model on any cluster and from any file layout.
     """
     require_features(df, features)
-    clean = prepare_features(df, features).select(label_col, *features)
-    clean = deal_rows(clean, training_partitions(clean.count())).persist(StorageLevel.MEMORY_AND_DISK)
+    indexer, assembler, scaler, classifier = build_pipeline(features, label_col, params).getStages()
+    vectors = training_vectors(df, features, label_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return build_pipeline(features, label_col, params).fit(clean)
+        labels, scales = indexer.fit(vectors), scaler.fit(vectors)
+        trees = classifier.fit(scales.transform(labels.transform(vectors)))
     finally:
-        clean.unpersist()
+        vectors.unpersist()
+    return PipelineModel([labels, assembler, scales, trees])
 
 
 def save_classifier(model: PipelineModel, path: str) -> None:

@@ -154,6 +154,20 @@ def test_equal_training_rows_spread_over_all_partitions(spark):
     assert dealt.where("y IS NULL").count() == 3
 
 
+def test_training_vectors_hold_what_the_assembler_makes(spark):
+    rows = spark.range(600).selectExpr(
+        "IF(id % 3 = 0, 'Bot', 'BENIGN') AS label", "CAST(id % 7 AS double) AS x",
+        "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN double('NaN') WHEN 2 THEN double('-Infinity') ELSE 2.5D END AS y")
+    vectors = ml.training_vectors(rows, ["x", "y"])
+    assert vectors.columns == ["label", "features_raw"]
+    assembled = ml.build_pipeline(["x", "y"]).getStages()[1].transform(prepare_features(rows, ["x", "y"]))
+    found, wanted = (sorted((r.label, *r.features_raw.toArray()) for r in df.select("label", "features_raw").collect())
+                     for df in (vectors, assembled))
+    assert found == wanted and len(found) == 600
+    # The same rows from other files lie in the same places.
+    assert ml.training_vectors(rows.repartition(5), ["x", "y"]).collect() == vectors.collect()
+
+
 def test_detector_outcomes_by_true_label(spark):
     counters = "0 web_bf_votes, 0 web_xss_votes, 0 web_sql_votes, 0 infiltration_votes, 0 heartbleed_votes, 1 pkt_count"
     windows = spark.createDataFrame(
